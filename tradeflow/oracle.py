@@ -1,0 +1,11 @@
+"""SQL statements of what the table jobs return, for checking them.
+
+Each constant is plain SQL over the stored tables registered as views under
+their own names (DuckDB dialect).  Tests run them beside the Spark jobs.
+"""
+
+from __future__ import annotations
+
+
+def oracle_queries() -> dict[str, str]:
+    return {}
