@@ -108,3 +108,96 @@ def investor_security_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unmapped_trade_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TT.unmapped_trade_units(trades(spark, tables_dir), unit_map(spark, tables_dir))
+
+
+# What the jobs above return, stated in SQL over the stored tables (DuckDB
+# dialect; one side of each product is widened so it cannot overflow).
+_ENRICHED_SQL = """
+  SELECT t.*, a.value AS bookUnit, b.value AS counterpartyBookUnit,
+         CAST(CAST(t.tradePrice AS DECIMAL(19,2)) * t.tradeVolume AS DECIMAL(35,4)) AS clearNet
+  FROM trade_detail t
+  LEFT JOIN unit_params a ON a.key = 'tradeUnit:' || t.tradeUnit
+  LEFT JOIN unit_params b ON b.key = 'tradeUnit:' || t.counterpartyTradeUnit"""
+
+_LEGS_SQL = f"""
+  SELECT 'own' AS side, id, securityId, investorId, tradeUnit, tradePrice, tradeVolume,
+         tradeType, tradeTime, tradedate, bookUnit, clearNet FROM ({_ENRICHED_SQL}) e
+  UNION ALL
+  SELECT 'counterparty', id, securityId, counterpartyInvestorId, counterpartyTradeUnit,
+         tradePrice, -tradeVolume, tradeType, tradeTime, tradedate, counterpartyBookUnit,
+         -clearNet FROM ({_ENRICHED_SQL}) e"""
+
+TRADE_ENRICH_SQL = f"""
+SELECT id, securityId, investorId, tradeUnit, counterpartyInvestorId, counterpartyTradeUnit,
+       tradePrice, tradeVolume, tradeType, tradeTime, tradedate, bookUnit,
+       counterpartyBookUnit, clearNet
+FROM ({_ENRICHED_SQL}) e"""
+
+CLEARING_SUMMARY_SQL = f"""
+SELECT securityId,
+       CAST(sum(tradeVolume) AS DECIMAL(27,2)) AS total_transaction_amount,
+       CAST(sum(clearNet) AS DECIMAL(38,4)) AS total_clear_net,
+       count(*) FILTER (WHERE bookUnit IS NULL OR counterpartyBookUnit IS NULL) AS unmapped_trades
+FROM ({_ENRICHED_SQL}) e GROUP BY securityId"""
+
+TRADE_CLEAR_NET_SQL = """
+SELECT id, CAST(CAST(tradePrice AS DECIMAL(19,2)) * tradeVolume AS DECIMAL(35,4)) AS clearNet
+FROM trade_detail"""
+
+OWN_LEGS_SQL = f"""
+SELECT id, securityId, investorId, tradeUnit, tradePrice, tradeVolume, tradeType,
+       tradeTime, tradedate, bookUnit, clearNet FROM ({_LEGS_SQL}) l WHERE side = 'own'"""
+
+COUNTERPARTY_LEGS_SQL = f"""
+SELECT id, securityId, investorId, tradeUnit, tradePrice, tradeVolume, tradeType,
+       tradeTime, tradedate, bookUnit, clearNet FROM ({_LEGS_SQL}) l
+WHERE side = 'counterparty'"""
+
+CLEARING_LEGS_SQL = f"SELECT * FROM ({_LEGS_SQL}) l"
+
+UNIT_LOOKUP_SQL = """
+SELECT t.id, t.tradeUnit, a.value AS bookUnit
+FROM trade_detail t LEFT JOIN unit_params a ON a.key = 'tradeUnit:' || t.tradeUnit"""
+
+BOOK_UNIT_ATTACH_SQL = f"""
+SELECT id, tradeUnit, bookUnit, counterpartyTradeUnit, counterpartyBookUnit
+FROM ({_ENRICHED_SQL}) e"""
+
+UNIT_LOOKUP_FALLBACK_SQL = """
+SELECT t.id, t.tradeUnit, a.value AS bookUnit, false AS fell_back
+FROM trade_detail t LEFT JOIN unit_params a ON a.key = 'tradeUnit:' || t.tradeUnit"""
+
+PREFIXED_UNIT_KEY_SQL = """
+SELECT id, 'tradeUnit:' || tradeUnit AS unit_key,
+       'tradeUnit:' || counterpartyTradeUnit AS counterparty_unit_key
+FROM trade_detail"""
+
+VOLUME_BY_SECURITY_SQL = """
+SELECT securityId, CAST(sum(tradeVolume) AS DECIMAL(27,2)) AS total_transaction_amount
+FROM trade_detail GROUP BY securityId"""
+
+DAILY_SECURITY_VOLUME_SQL = """
+SELECT tradedate, securityId, CAST(sum(tradeVolume) AS DECIMAL(27,2)) AS volume,
+       CAST(sum(CAST(tradePrice AS DECIMAL(19,2)) * tradeVolume) AS DECIMAL(38,4)) AS clear_net,
+       count(*) AS trades
+FROM trade_detail GROUP BY tradedate, securityId"""
+
+NET_POSITION_BY_BOOK_UNIT_SQL = f"""
+SELECT bookUnit, securityId, CAST(sum(tradeVolume) AS DECIMAL(27,2)) AS net_volume,
+       CAST(sum(clearNet) AS DECIMAL(38,4)) AS net_clear_net, count(*) AS legs
+FROM ({_LEGS_SQL}) l GROUP BY bookUnit, securityId"""
+
+INVESTOR_SECURITY_TOTALS_SQL = f"""
+SELECT investorId, bookUnit, securityId, CAST(sum(tradeVolume) AS DECIMAL(27,2)) AS net_volume,
+       CAST(sum(abs(tradeVolume)) AS DECIMAL(27,2)) AS gross_volume, count(*) AS legs
+FROM ({_LEGS_SQL}) l GROUP BY investorId, bookUnit, securityId"""
+
+UNMAPPED_TRADE_UNITS_SQL = """
+WITH uses AS (
+  SELECT tradeUnit AS unit, 1 AS own, 0 AS cp FROM trade_detail
+  UNION ALL
+  SELECT counterpartyTradeUnit, 0, 1 FROM trade_detail)
+SELECT unit, CAST(sum(own) AS BIGINT) AS own_trades, CAST(sum(cp) AS BIGINT) AS counterparty_trades
+FROM uses WHERE unit IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM unit_params p WHERE p.key = 'tradeUnit:' || uses.unit)
+GROUP BY unit"""

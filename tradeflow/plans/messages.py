@@ -61,3 +61,70 @@ def book_detail_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched trade messages encoded as keyed JSON messages."""
     detail = book_detail(topic(spark, tables_dir, TRADE_TOPIC), unit_map(spark, tables_dir))
     return book_detail_messages(detail)
+
+
+# What the jobs above return, stated in SQL over the stored tables (DuckDB).
+MESSAGE_DECODE_SQL = """
+SELECT topic, "partition", "offset", decode(key) AS key, decode(value) AS value, "timestamp"
+FROM topic_log"""
+
+PEOPLE_MESSAGE_PARSE_SQL = """
+WITH m AS (
+  SELECT "partition", "offset", decode(value) AS v FROM topic_log WHERE topic = 'testtopic2'),
+p AS (SELECT *, CASE WHEN v <> '' AND json_valid(v) THEN json_type(v) = 'OBJECT' ELSE false END AS ok
+      FROM m)
+SELECT "partition", "offset",
+       CASE WHEN ok THEN json_extract_string(v, '$.name') END AS name,
+       CASE WHEN ok THEN json_extract_string(v, '$.age') END AS age,
+       CASE WHEN ok THEN json_extract_string(v, '$.sex') END AS sex
+FROM p"""
+
+CORRUPT_TRADE_MESSAGES_SQL = """
+WITH m AS (
+  SELECT "partition", "offset", "timestamp", decode(value) AS raw
+  FROM topic_log WHERE topic = 'tradeDetail')
+SELECT "partition", "offset", "timestamp",
+       CASE WHEN raw IS NULL THEN 'null' WHEN raw = '' THEN 'empty' ELSE 'malformed' END AS reason,
+       raw
+FROM m
+WHERE raw IS NULL OR raw = ''
+   OR NOT CASE WHEN json_valid(raw) THEN json_type(raw) = 'OBJECT' ELSE false END"""
+
+MESSAGE_CHUNKS_SQL = """
+WITH r AS (
+  SELECT topic, "partition", "offset",
+         row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS rk,
+         count(*) OVER (PARTITION BY topic, "partition") AS n
+  FROM topic_log)
+SELECT topic, "partition", "offset", CAST((rk - 1) // 10 AS BIGINT) AS chunk_no,
+       ((rk - 1) // 10) < (n // 10) AS complete
+FROM r"""
+
+_TOPIC_COLUMNS_SQL = 'key, value, topic, "partition", "offset", "timestamp", timestampType'
+
+TOPIC_READ_SQL = f"SELECT {_TOPIC_COLUMNS_SQL} FROM topic_log WHERE topic = 'tradeDetail'"
+
+TOPICS_READ_SQL = (f"SELECT {_TOPIC_COLUMNS_SQL} FROM topic_log "
+                   "WHERE topic IN ('tradeDetail', 'testtopic')")
+
+TOPIC_PATTERN_READ_SQL = (f"SELECT {_TOPIC_COLUMNS_SQL} FROM topic_log "
+                          "WHERE regexp_full_match(topic, 'trad.*Detail')")
+
+TOPIC_READ_WITH_HEADERS_SQL = (f"SELECT {_TOPIC_COLUMNS_SQL}, headers FROM topic_log "
+                               "WHERE topic = 'tradeDetail'")
+
+TRADE_MESSAGE_DEDUP_SQL = """
+WITH m AS (
+  SELECT "partition", "offset", "timestamp", decode(value) AS v
+  FROM topic_log WHERE topic = 'tradeDetail'),
+o AS (
+  SELECT *, CASE WHEN v <> '' AND json_valid(v) THEN json_type(v) = 'OBJECT' ELSE false END AS ok
+  FROM m),
+p AS (
+  SELECT *, CASE WHEN ok THEN TRY_CAST(json_extract_string(v, '$.id') AS BIGINT) END AS id
+  FROM o)
+SELECT id,
+       arg_min("partition", ("timestamp", "partition", "offset")) AS first_partition,
+       arg_min("offset", ("timestamp", "partition", "offset")) AS first_offset,
+       count(*) AS deliveries
+FROM p WHERE id IS NOT NULL GROUP BY id"""

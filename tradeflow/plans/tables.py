@@ -112,3 +112,187 @@ def position_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Position keys whose recorded change differs from their legs."""
     return P.reconcile_positions(_legs(spark, tables_dir),
                                  V.loadable_positions(positions(spark, tables_dir)))
+
+
+# What the jobs above return, stated in SQL over the stored tables (DuckDB).
+TRADE_TABLE_SCAN_SQL = """
+SELECT id, securityId, investorId, tradeUnit, counterpartyInvestorId, counterpartyTradeUnit,
+       tradePrice, tradeVolume, tradeType, tradeTime, tradedate FROM trade_detail"""
+
+POSITION_TABLE_SCAN_SQL = """
+SELECT securityId, investorId, stockBookUnit, remainingBalance, remainingBalanceBefore,
+       transactionFlag, bookdate FROM book_positions"""
+
+_CHECKED_LOADS_SQL = r"""
+WITH l AS (
+  SELECT *, (id IS NOT NULL AND id <> '') AS has_id,
+         CASE WHEN id IS NOT NULL AND id <> '' AND regexp_full_match(id, '[0-9]+')
+              THEN TRY_CAST(id AS BIGINT) END AS idv
+  FROM trade_loads),
+h AS (SELECT idv, count(*) AS holders FROM l WHERE idv IS NOT NULL GROUP BY idv),
+e AS (SELECT DISTINCT id AS idv FROM trade_detail),
+c AS (
+  SELECT l.load_line, l.source_file, l.line_no, l.idv AS id,
+    (NOT l.has_id OR (l.idv IS NOT NULL AND e.idv IS NULL AND h.holders = 1)) AS ok_id,
+    CASE WHEN securityId IS NULL THEN ' ' ELSE rtrim(securityId, ' ') END AS securityId,
+    CASE WHEN investorId IS NULL THEN ' ' ELSE rtrim(investorId, ' ') END AS investorId,
+    CASE WHEN tradeUnit IS NULL THEN ' ' ELSE rtrim(tradeUnit, ' ') END AS tradeUnit,
+    CASE WHEN counterpartyInvestorId IS NULL THEN ' '
+         ELSE rtrim(counterpartyInvestorId, ' ') END AS counterpartyInvestorId,
+    CASE WHEN counterpartyTradeUnit IS NULL THEN ' '
+         ELSE rtrim(counterpartyTradeUnit, ' ') END AS counterpartyTradeUnit,
+    CASE WHEN tradeType IS NULL THEN ' ' ELSE rtrim(tradeType, ' ') END AS tradeType,
+    tradePrice AS rawPrice, tradeVolume AS rawVolume, tradeTime AS rawTime, tradedate AS rawDate
+  FROM l LEFT JOIN h ON h.idv = l.idv LEFT JOIN e ON e.idv = l.idv),
+m AS (
+  SELECT c.*,
+    CASE WHEN rawPrice IS NULL THEN CAST(0 AS DECIMAL(17,2))
+         WHEN regexp_full_match(trim(rawPrice, ' '), '-?[0-9]+(\.[0-9]{1,2})?')
+         THEN TRY_CAST(trim(rawPrice, ' ') AS DECIMAL(17,2)) END AS tradePrice,
+    CASE WHEN rawVolume IS NULL THEN CAST(0 AS DECIMAL(17,2))
+         WHEN regexp_full_match(trim(rawVolume, ' '), '-?[0-9]+(\.[0-9]{1,2})?')
+         THEN TRY_CAST(trim(rawVolume, ' ') AS DECIMAL(17,2)) END AS tradeVolume,
+    CASE WHEN rawTime IS NULL OR rawTime = 'None' THEN NULL
+         WHEN regexp_full_match(rawTime, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+         THEN TRY_CAST(rawTime AS TIMESTAMP) END AS tradeTime,
+    CASE WHEN rawDate IS NULL OR rawDate = 'None' THEN NULL
+         WHEN regexp_full_match(rawDate, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN TRY_CAST(rawDate AS DATE) END AS tradedate
+  FROM c),
+r AS (
+  SELECT m.*,
+    CASE WHEN NOT coalesce(ok_id, false) THEN 'id'
+         WHEN length(securityId) > 8 THEN 'securityId'
+         WHEN length(investorId) > 20 THEN 'investorId'
+         WHEN length(tradeUnit) > 8 THEN 'tradeUnit'
+         WHEN length(counterpartyInvestorId) > 20 THEN 'counterpartyInvestorId'
+         WHEN length(counterpartyTradeUnit) > 8 THEN 'counterpartyTradeUnit'
+         WHEN tradePrice IS NULL THEN 'tradePrice'
+         WHEN tradeVolume IS NULL THEN 'tradeVolume'
+         WHEN length(tradeType) > 20 THEN 'tradeType'
+         WHEN NOT (rawTime IS NULL OR rawTime = 'None') AND tradeTime IS NULL THEN 'tradeTime'
+         WHEN NOT (rawDate IS NULL OR rawDate = 'None') AND tradedate IS NULL THEN 'tradedate'
+    END AS reason
+  FROM m)"""
+
+TRADE_LOAD_CONFORM_SQL = _CHECKED_LOADS_SQL + """
+SELECT load_line, id, securityId, investorId, tradeUnit, counterpartyInvestorId,
+       counterpartyTradeUnit, tradePrice, tradeVolume, tradeType, tradeTime, tradedate
+FROM r WHERE reason IS NULL"""
+
+TRADE_LOAD_REJECTS_SQL = _CHECKED_LOADS_SQL + """
+SELECT load_line, source_file, line_no, reason FROM r WHERE reason IS NOT NULL"""
+
+TRADE_TABLE_LOAD_SQL = _CHECKED_LOADS_SQL + """,
+a AS (SELECT * FROM r WHERE reason IS NULL),
+top AS (SELECT greatest(coalesce((SELECT max(id) FROM trade_detail), 0),
+                        coalesce((SELECT max(id) FROM a), 0)) AS m)
+SELECT load_line,
+       coalesce(id, (SELECT m FROM top)
+                + row_number() OVER (PARTITION BY id IS NULL
+                                     ORDER BY source_file, line_no, load_line)) AS id,
+       securityId, investorId, tradeUnit, counterpartyInvestorId, counterpartyTradeUnit,
+       tradePrice, tradeVolume, tradeType, tradeTime, tradedate
+FROM a"""
+
+TRADE_ID_ASSIGN_SQL = """
+SELECT load_line,
+       (SELECT coalesce(max(id), 0) FROM trade_detail)
+       + row_number() OVER (ORDER BY source_file, line_no, load_line) AS new_id
+FROM trade_loads"""
+
+TRADE_ID_VIOLATIONS_SQL = """
+WITH d AS (
+  SELECT id, count(*) AS n FROM trade_detail
+  GROUP BY id, securityId, investorId, tradeUnit, counterpartyInvestorId, counterpartyTradeUnit,
+           tradePrice, tradeVolume, tradeType, tradeTime, tradedate)
+SELECT id, CAST(sum(n) AS BIGINT) AS "rows", count(*) AS distinct_rows
+FROM d GROUP BY id HAVING sum(n) > 1"""
+
+_TRIMMED_BOOK_SQL = """
+  SELECT rtrim(securityId, ' ') AS securityId, rtrim(investorId, ' ') AS investorId,
+         rtrim(stockBookUnit, ' ') AS stockBookUnit, remainingBalance, remainingBalanceBefore,
+         rtrim(transactionFlag, ' ') AS transactionFlag, bookdate
+  FROM book_positions"""
+
+_BOOK_GROUPS_SQL = f"""
+  SELECT securityId, investorId, stockBookUnit, CAST(sum(n) AS BIGINT) AS "rows",
+         count(*) AS distinct_rows,
+         any_value(remainingBalance) AS remainingBalance,
+         any_value(remainingBalanceBefore) AS remainingBalanceBefore,
+         any_value(transactionFlag) AS transactionFlag, any_value(bookdate) AS bookdate
+  FROM (SELECT securityId, investorId, stockBookUnit, remainingBalance, remainingBalanceBefore,
+               transactionFlag, bookdate, count(*) AS n
+        FROM ({_TRIMMED_BOOK_SQL}) t
+        GROUP BY ALL) d
+  GROUP BY securityId, investorId, stockBookUnit"""
+
+POSITION_KEY_VIOLATIONS_SQL = f"""
+SELECT securityId, investorId, stockBookUnit, "rows", distinct_rows
+FROM ({_BOOK_GROUPS_SQL}) g WHERE "rows" > 1"""
+
+_LOADED_BOOK_SQL = f"""
+  SELECT securityId, investorId, stockBookUnit, remainingBalance, remainingBalanceBefore,
+         transactionFlag, bookdate
+  FROM ({_BOOK_GROUPS_SQL}) g WHERE distinct_rows = 1"""
+
+STOCK_BOOK_LOAD_SQL = f"SELECT * FROM ({_LOADED_BOOK_SQL}) b"
+
+POSITION_FLAG_CHECK_SQL = """
+SELECT securityId, investorId, stockBookUnit, transactionFlag, expected FROM (
+  SELECT *, CASE WHEN remainingBalance > remainingBalanceBefore THEN 'B'
+                 WHEN remainingBalance < remainingBalanceBefore THEN 'S' END AS expected
+  FROM book_positions) b
+WHERE (expected IS NULL AND rtrim(transactionFlag, ' ') <> '')
+   OR (expected IS NOT NULL AND rtrim(transactionFlag, ' ') IS DISTINCT FROM expected)"""
+
+UNIT_MAP_UPSERT_SQL = """
+WITH latest AS (
+  SELECT key, arg_max(value, (updated_at, seq)) AS value FROM unit_updates GROUP BY key)
+SELECT coalesce(l.key, p.key) AS key, coalesce(l.value, p.value) AS value
+FROM unit_params p FULL OUTER JOIN latest l ON p.key = l.key"""
+
+_MOVES_SQL = """
+  SELECT rtrim(securityId, ' ') AS securityId, rtrim(investorId, ' ') AS investorId,
+         rtrim(bookUnit, ' ') AS stockBookUnit, CAST(sum(tradeVolume) AS DECIMAL(27,2)) AS movement
+  FROM ({legs}) l WHERE bookUnit IS NOT NULL GROUP BY ALL"""
+
+POSITION_BOOKING_SQL = """
+WITH mv AS ({moves}), op AS ({loaded})
+SELECT coalesce(mv.securityId, op.securityId) AS securityId,
+       coalesce(mv.investorId, op.investorId) AS investorId,
+       coalesce(mv.stockBookUnit, op.stockBookUnit) AS stockBookUnit,
+       CAST(coalesce(op.remainingBalance, 0) AS DECIMAL(17,2)) AS remainingBalanceBefore,
+       CAST(coalesce(mv.movement, 0) AS DECIMAL(27,2)) AS movement,
+       CAST(coalesce(op.remainingBalance, 0) + coalesce(mv.movement, 0) AS DECIMAL(28,2))
+         AS remainingBalance,
+       CASE WHEN coalesce(mv.movement, 0) > 0 THEN 'B'
+            WHEN coalesce(mv.movement, 0) < 0 THEN 'S' ELSE ' ' END AS transactionFlag
+FROM mv FULL OUTER JOIN op
+  ON mv.securityId = op.securityId AND mv.investorId = op.investorId
+ AND mv.stockBookUnit = op.stockBookUnit"""
+
+POSITION_RECONCILIATION_SQL = """
+WITH mv AS ({moves}), op AS ({loaded}),
+j AS (
+  SELECT coalesce(mv.securityId, op.securityId) AS securityId,
+         coalesce(mv.investorId, op.investorId) AS investorId,
+         coalesce(mv.stockBookUnit, op.stockBookUnit) AS stockBookUnit,
+         CAST(coalesce(op.remainingBalance - op.remainingBalanceBefore, 0) AS DECIMAL(18,2))
+           AS recorded,
+         CAST(coalesce(mv.movement, 0) AS DECIMAL(27,2)) AS implied
+  FROM mv FULL OUTER JOIN op
+    ON mv.securityId = op.securityId AND mv.investorId = op.investorId
+   AND mv.stockBookUnit = op.stockBookUnit)
+SELECT securityId, investorId, stockBookUnit, recorded, implied,
+       CAST(recorded - implied AS DECIMAL(28,2)) AS difference
+FROM j WHERE recorded <> implied"""
+
+
+def _with_legs(template: str) -> str:
+    from tradeflow.plans.clearing import _LEGS_SQL
+    return template.format(moves=_MOVES_SQL.format(legs=_LEGS_SQL), loaded=_LOADED_BOOK_SQL)
+
+
+POSITION_BOOKING_SQL = _with_legs(POSITION_BOOKING_SQL)
+POSITION_RECONCILIATION_SQL = _with_legs(POSITION_RECONCILIATION_SQL)

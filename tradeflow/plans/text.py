@@ -49,3 +49,44 @@ def safe_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average score per person for every score row, 0.0 when undefined."""
     scores = read_table(spark, tables_dir, "scores")
     return scores.select("id", _safe_average("total_score", "total_people").alias("avg_score"))
+
+
+# What the jobs above return, stated in SQL over the stored tables (DuckDB).
+_TOKENS_SQL = """
+  SELECT line_id, arrived_at, CAST(i AS INTEGER) AS pos, parts[i] AS token
+  FROM (SELECT line_id, arrived_at, string_split(value, ' ') AS parts FROM text_lines) s,
+       range(1, len(parts) + 1) AS r(i)"""
+
+LINE_TOKENS_SQL = f"SELECT line_id, pos, token FROM ({_TOKENS_SQL}) t"
+
+LINES_WITH_NEEDLE_SQL = """
+SELECT line_id, value FROM text_lines WHERE contains(value, 'a')"""
+
+LINE_NEEDLE_COUNTS_SQL = """
+SELECT 'a' AS needle, count(*) FILTER (WHERE contains(value, 'a')) AS lines FROM text_lines
+UNION ALL
+SELECT 'b', count(*) FILTER (WHERE contains(value, 'b')) FROM text_lines"""
+
+SORTED_PAIRS_SQL = f"SELECT token AS word, 1 AS one FROM ({_TOKENS_SQL}) t ORDER BY word"
+
+WORD_COUNT_PER_TRIGGER_SQL = f"""
+SELECT date_trunc('second', arrived_at) AS batch_start, token AS word, count(*) AS count
+FROM ({_TOKENS_SQL}) t GROUP BY ALL"""
+
+STREAMING_WORD_COUNT_SQL = f"""
+SELECT token AS word, count(*) AS count FROM ({_TOKENS_SQL}) t GROUP BY token"""
+
+LINE_STREAM_READ_SQL = "SELECT value FROM text_lines"
+
+TEXT_FILE_READ_SQL = """
+SELECT line_no, value FROM text_lines
+WHERE source = (SELECT arg_min(source, line_id) FROM text_lines) ORDER BY line_no"""
+
+SAFE_AVERAGE_SQL = r"""
+SELECT id,
+  CASE WHEN regexp_full_match(trim(total_score, ' '), '[+-]?[0-9]+')
+        AND regexp_full_match(trim(total_people, ' '), '[+-]?[0-9]+')
+        AND CAST(trim(total_people, ' ') AS DOUBLE) <> 0
+       THEN CAST(trim(total_score, ' ') AS DOUBLE) / CAST(trim(total_people, ' ') AS DOUBLE)
+       ELSE 0.0 END AS avg_score
+FROM scores"""
