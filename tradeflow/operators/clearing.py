@@ -32,48 +32,50 @@ def enrich_trades(trades: DataFrame, unit_map: DataFrame,
                                             max_broadcast_rows=max_broadcast_rows))
 
 
-def _own(carry: Sequence[str]) -> list:
-    return [F.col(c) for c in carry] + [
-        F.lit("own").alias("side"),
-        *[F.col(c) for c in ("id", "securityId", "investorId", "tradeUnit",
-                             "tradePrice", "tradeVolume", "tradeType",
-                             "tradeTime", "tradedate")],
-        F.col("bookUnit"), F.col("clearNet")]
-
-
-def _counterparty(carry: Sequence[str]) -> list:
-    return [F.col(c) for c in carry] + [
-        F.lit("counterparty").alias("side"),
-        F.col("id"), F.col("securityId"),
-        F.col("counterpartyInvestorId").alias("investorId"),
-        F.col("counterpartyTradeUnit").alias("tradeUnit"),
-        F.col("tradePrice"),
-        negate("tradeVolume").alias("tradeVolume"),
-        F.col("tradeType"), F.col("tradeTime"), F.col("tradedate"),
-        F.col("counterpartyBookUnit").alias("bookUnit"),
-        negate("clearNet").alias("clearNet")]
-
-
-def own_legs(enriched: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def _leg_expr(side: str, column: str):
+    """Expression of one leg column for ``side`` ('own' or 'counterparty')."""
+    if side == "own":
+        return F.col(column)
+    swapped = {"investorId": "counterpartyInvestorId",
+               "tradeUnit": "counterpartyTradeUnit",
+               "bookUnit": "counterpartyBookUnit"}
+    if column in swapped:
+        return F.col(swapped[column])
+    if column in ("tradeVolume", "clearNet"):
+        return negate(column)
+    return F.col(column)
+
+
+def _leg(side: str, columns: Sequence[str], carry: Sequence[str]) -> list:
+    return ([F.col(c) for c in carry] + [F.lit(side).alias("side")]
+            + [_leg_expr(side, c).alias(c) for c in columns])
+
+
+def own_legs(enriched: DataFrame, carry: Sequence[str] = (),
+             columns: Sequence[str] = LEG_COLUMNS) -> DataFrame:
     """The own party's leg of each enriched trade."""
-    return enriched.select(*_own(carry)).drop("side")
+    return enriched.select(*_leg("own", columns, carry)).drop("side")
 
 
-def counterparty_legs(enriched: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def counterparty_legs(enriched: DataFrame, carry: Sequence[str] = (),
+                      columns: Sequence[str] = LEG_COLUMNS) -> DataFrame:
     """The counterparty's leg of each enriched trade, signs reversed."""
-    return enriched.select(*_counterparty(carry)).drop("side")
+    return enriched.select(*_leg("counterparty", columns, carry)).drop("side")
 
 
-def clearing_legs(enriched: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def clearing_legs(enriched: DataFrame, carry: Sequence[str] = (),
+                  columns: Sequence[str] = LEG_COLUMNS) -> DataFrame:
     """Both legs of every trade in one pass, marked by ``side``.
 
     The same rows as the union of :func:`own_legs` and
     :func:`counterparty_legs`, but each trade is read once and expanded by a
     generator inside the same code-generated stage.  ``carry`` names extra
-    columns (such as a message's partition and offset) kept on both legs.
+    columns (such as a message's partition and offset) kept on both legs;
+    ``columns`` limits the leg columns, so an aggregate over a few of them
+    lets the scan read only what it needs.
     """
-    own = F.struct(*_own(carry))
-    other = F.struct(*_counterparty(carry))
+    own = F.struct(*_leg("own", columns, carry))
+    other = F.struct(*_leg("counterparty", columns, carry))
     return enriched.select(F.inline(F.array(own, other)))
 
 

@@ -29,12 +29,37 @@ def bounded_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(small) if small.count() <= max_rows else small
 
 
-def unique_map(unit_map: DataFrame) -> DataFrame:
-    """One value per key, so a lookup can never multiply rows.
+class DuplicateKeyError(ValueError):
+    """A lookup map holds a key more than once, so a join would multiply rows."""
+
+
+def checked_map(unit_map: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+                verify_unique: bool = False) -> DataFrame:
+    """The map ready for lookups: ``key`` and ``value`` only, broadcast when
+    its row count is within ``max_broadcast_rows`` and joined by shuffle
+    otherwise.
 
-    The stored map already has unique keys; this guards against a map read
-    from a source that does not.
+    Keys must be unique (the stored map and :func:`upsert_map` guarantee
+    it).  With ``verify_unique`` a map with repeated keys is refused rather
+    than silently multiplying the rows it is joined to.
     """
+    m = unit_map.select("key", "value")
+    if verify_unique:
+        stats = m.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("key").alias("k"),
+                      F.count("key").alias("nn")).first()
+        if stats["k"] != stats["nn"]:
+            raise DuplicateKeyError(
+                f"lookup map has {stats['nn'] - stats['k']} repeated keys; "
+                "apply upsert_map or latest_writes first")
+        n = stats["n"]
+    else:
+        n = m.count()
+    return F.broadcast(m) if n <= max_broadcast_rows else m
+
+
+def unique_map(unit_map: DataFrame) -> DataFrame:
+    """One value per key (the greatest), for maps read from a source that
+    does not guarantee unique keys."""
     return unit_map.groupBy("key").agg(F.max("value").alias("value"))
 
 
@@ -43,12 +68,13 @@ def lookup(df: DataFrame, unit_col: str, unit_map: DataFrame, out_col: str,
     """Add ``out_col``: the map value for ``prefix + df[unit_col]``, compared
     exactly (no trimming, case-sensitive), NULL on a miss.
 
-    ``checked`` means ``unit_map`` is already de-duplicated and sized.
+    ``checked`` means ``unit_map`` already went through :func:`checked_map`.
     """
-    m = unit_map if checked else bounded_broadcast(unique_map(unit_map))
-    m = m.select(F.col("key").alias("_mkey"), F.col("value").alias(out_col))
-    return (df.join(m, prefixed_key(F.col(unit_col), prefix) == F.col("_mkey"), "left")
-            .drop("_mkey"))
+    m = (unit_map if checked else checked_map(unit_map)).alias(f"_m_{out_col}")
+    joined = df.join(m, prefixed_key(F.col(unit_col), prefix)
+                     == F.col(f"_m_{out_col}.key"), "left")
+    return joined.select(*[df[c] for c in df.columns],
+                         F.col(f"_m_{out_col}.value").alias(out_col))
 
 
 def attach_book_units(trades: DataFrame, unit_map: DataFrame,
@@ -57,9 +83,9 @@ def attach_book_units(trades: DataFrame, unit_map: DataFrame,
     """Look up both parties independently: ``bookUnit`` from ``tradeUnit``
     and ``counterpartyBookUnit`` from ``counterpartyTradeUnit``.
 
-    Both joins share one broadcast of the checked map.
+    The map is checked once and both joins reuse the same broadcast.
     """
-    m = bounded_broadcast(unique_map(unit_map), max_broadcast_rows)
+    m = checked_map(unit_map, max_broadcast_rows)
     out = trades
     for unit_col, out_col in sides:
         out = lookup(out, unit_col, m, out_col, checked=True)
@@ -159,7 +185,7 @@ def units_as_of(requests: DataFrame, unit_map: DataFrame, updates: DataFrame,
                .where(F.col("_k") == 0)
                .select("key", "_day", "_earlier"))
 
-    base = unique_map(unit_map).select("key", F.col("value").alias("_base"))
+    base = checked_map(unit_map).select("key", F.col("value").alias("_base"))
     out = (filled.join(carried, ["key", "_day"], "left")
            .join(base, "key", "left"))
     value = F.coalesce(F.col("_same_day"), F.col("_earlier"), F.col("_base"))

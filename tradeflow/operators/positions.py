@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, functions as F
 from tradeflow.functions.codes import rtrim_spaces
 from tradeflow.schemas import MONEY
 
-ZERO = F.lit(0).cast(MONEY)
+
+
+def _zero(dtype: str | None = None):
+    return F.lit(0).cast(dtype or MONEY)
 
 
 def leg_movements(legs: DataFrame) -> DataFrame:
@@ -32,8 +35,8 @@ def book_positions(legs: DataFrame, opening: DataFrame) -> DataFrame:
     moves = leg_movements(legs)
     opened = opening.select(*key, F.col("remainingBalance").alias("_open"))
     joined = moves.join(opened, key, "full_outer")
-    before = F.coalesce(F.col("_open"), ZERO)
-    movement = F.coalesce(F.col("movement"), ZERO.cast("decimal(27,2)"))
+    before = F.coalesce(F.col("_open"), _zero())
+    movement = F.coalesce(F.col("movement"), _zero("decimal(27,2)"))
     flag = F.when(movement > 0, F.lit("B")).when(movement < 0, F.lit("S")).otherwise(F.lit(" "))
     return joined.select(*key, before.alias("remainingBalanceBefore"),
                          movement.alias("movement"),
@@ -49,8 +52,8 @@ def reconcile_positions(legs: DataFrame, positions: DataFrame) -> DataFrame:
     recorded = positions.select(
         *key, (F.col("remainingBalance") - F.col("remainingBalanceBefore")).alias("_rec"))
     joined = recorded.join(moves, key, "full_outer")
-    rec = F.coalesce(F.col("_rec"), ZERO.cast("decimal(18,2)"))
-    imp = F.coalesce(F.col("movement"), ZERO.cast("decimal(27,2)"))
+    rec = F.coalesce(F.col("_rec"), _zero("decimal(18,2)"))
+    imp = F.coalesce(F.col("movement"), _zero("decimal(27,2)"))
     return (joined.select(*key, rec.alias("recorded"), imp.alias("implied"),
                           (rec - imp).alias("difference"))
             .where(F.col("recorded") != F.col("implied")))

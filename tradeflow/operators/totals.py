@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from tradeflow.functions.money import clear_net
-from tradeflow.operators.lookup import bounded_broadcast, unique_map
+from tradeflow.operators.lookup import checked_map
 from tradeflow.schemas import UNIT_KEY_PREFIX
 
 
@@ -78,6 +78,6 @@ def unmapped_trade_units(trades: DataFrame, unit_map: DataFrame,
     counted = (uses.where(F.col("unit").isNotNull()).groupBy("unit")
                .agg(F.sum("own").cast("long").alias("own_trades"),
                     F.sum("cp").cast("long").alias("counterparty_trades")))
-    keys = bounded_broadcast(unique_map(unit_map).select("key"))
+    keys = checked_map(unit_map).select("key")
     return counted.join(keys, F.concat(F.lit(prefix), F.col("unit")) == F.col("key"),
                         "left_anti")

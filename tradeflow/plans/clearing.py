@@ -99,11 +99,15 @@ def daily_security_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def net_position_by_book_unit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return TT.net_position_by_book_unit(C.clearing_legs(enriched(spark, tables_dir)))
+    legs = C.clearing_legs(enriched(spark, tables_dir),
+                           columns=["bookUnit", "securityId", "tradeVolume", "clearNet"])
+    return TT.net_position_by_book_unit(legs)
 
 
 def investor_security_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return TT.investor_security_totals(C.clearing_legs(enriched(spark, tables_dir)))
+    legs = C.clearing_legs(enriched(spark, tables_dir),
+                           columns=["investorId", "bookUnit", "securityId", "tradeVolume"])
+    return TT.investor_security_totals(legs)
 
 
 def unmapped_trade_units(spark: SparkSession, tables_dir: str) -> DataFrame:

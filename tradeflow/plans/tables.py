@@ -99,7 +99,8 @@ def stock_book_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _legs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.clearing_legs(enriched(spark, tables_dir))
+    return C.clearing_legs(enriched(spark, tables_dir),
+                           columns=["securityId", "investorId", "bookUnit", "tradeVolume"])
 
 
 def position_booking(spark: SparkSession, tables_dir: str) -> DataFrame:
