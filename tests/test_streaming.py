@@ -157,3 +157,19 @@ def test_paced_schedule_batches(spark, tiny_dir):
     assert list(sizes.index) == list(range(len(sizes)))
     assert (sizes.iloc[:-1] == 7).all() and 1 <= sizes.iloc[-1] <= 7
     assert len(rows) == pq.read_metadata(f"{tiny_dir}/trade_detail.parquet").num_rows
+
+
+def test_live_paced_replay_releases_rows_in_bounded_batches(spark, scratch):
+    from tradeflow.streaming.pacing import stage_numbered, start_paced_replay, wait_for_batches
+    rows = spark.range(23).select(F.col("id"), (F.col("id") % 5).alias("g"))
+    total = stage_numbered(rows, f"{scratch}/staged", ["id"], F.floor(F.col("id") / 8))
+    assert total == 23
+    q, batches = start_paced_replay(
+        spark, f"{scratch}/staged", total, 10,
+        lambda b, i: b.write.mode("overwrite").parquet(f"{scratch}/out/batch={i}"),
+        f"{scratch}/ck")
+    wait_for_batches(q, batches, timeout=120)
+    out = spark.read.parquet(f"{scratch}/out")
+    sizes = {r.batch_id: r["count"] for r in out.groupBy("batch_id").count().collect()}
+    assert sizes == {0: 10, 1: 10, 2: 3}
+    assert sorted(r.id for r in out.collect()) == list(range(23))
