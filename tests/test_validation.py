@@ -113,3 +113,11 @@ def test_flag_check(spark):
     got = {r.securityId: r.expected for r in
            V.position_flag_mismatches(spark.createDataFrame(rows, STOCK_BOOK)).collect()}
     assert got == {"b": "B", "e": None, "f": "S"}
+
+
+def test_sequence_numbers_keep_rows_with_null_order_keys(spark):
+    df = spark.createDataFrame([(None, 1, 1), ("a", None, 2), ("a", 3, 3), (None, None, 4)],
+                               "source_file string, line_no bigint, load_line bigint")
+    got = sequence_numbers(df, [], ["source_file", "line_no", "load_line"],
+                           [F.col("source_file"), F.floor(F.col("line_no") / 2)], "k")
+    assert sorted((r.load_line, r.k) for r in got.collect()) == [(1, 2), (2, 3), (3, 4), (4, 1)]

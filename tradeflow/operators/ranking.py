@@ -43,6 +43,11 @@ def sequence_numbers(df: DataFrame, group_cols: Sequence[str],
     if total_name:
         counts = counts.withColumn(
             total_name, F.sum("_n").over(Window.partitionBy(*group_cols)))
-    out = local.join(counts.drop("_n"), [*group_cols, *bucket_names], "inner")
+    # Null-safe join back: a NULL group or bucket value is a bucket too.
+    keys = [*group_cols, *bucket_names]
+    c = counts.drop("_n").select(*[F.col(k).alias(f"_c_{k}") for k in keys], "_before",
+                                 *([total_name] if total_name else []))
+    cond = [local[k].eqNullSafe(c[f"_c_{k}"]) for k in keys]
+    out = local.join(c, cond, "inner").drop(*[f"_c_{k}" for k in keys])
     out = out.withColumn(name, (F.col("_before") + F.col("_local")).cast("long"))
     return out.drop("_local", "_before", *bucket_names)
