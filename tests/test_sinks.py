@@ -95,3 +95,43 @@ def test_jdbc_scan_split_by_id_ranges(spark, tiny_dir):
                               num_partitions=5)
     assert scanned.rdd.getNumPartitions() == 5
     assert scanned.exceptAll(stored).count() == 0 and stored.exceptAll(scanned).count() == 0
+
+
+def test_tables_created_once_with_their_types(spark, scratch):
+    ST.create_tables(spark, "clearing_test", f"{scratch}/warehouse")
+    ST.create_tables(spark, "clearing_test", f"{scratch}/warehouse")
+    cols = {c.name: c.dataType for c in spark.table("clearing_test.trade_detail").schema}
+    assert cols["tradePrice"] == "decimal(17,2)" or str(cols["tradePrice"]).startswith("Decimal")
+    assert spark.table("clearing_test.book_positions").count() == 0
+
+
+def test_generated_unit_map_and_scalar_function(spark):
+    from tradeflow.functions.generate import build_unit_map
+    from tradeflow.functions.udf import apply_scalar
+    m = {r.key: r.value for r in build_unit_map(spark).collect()}
+    assert len(m) == 10000 and m["tradeUnit:000000"] == "600000"
+    assert m["tradeUnit:009999"] == "609999"
+    df = spark.createDataFrame([(1, 2.0), (2, None)], "id bigint, x double")
+    vec = apply_scalar(df, lambda s: s * 2, "double", ["x"], "y")
+    row = apply_scalar(df, lambda v: None if v is None else v * 2, "double", ["x"], "y",
+                       vectorized=False)
+    assert {r.id: r.y for r in vec.collect()} == {r.id: r.y for r in row.collect()} == {1: 4.0, 2: None}
+
+
+def test_word_count_per_batch_stream_carries_nothing_over(spark, scratch):
+    import os
+    from tradeflow.streaming.clearing import start_word_count_per_batch
+    from tradeflow.streaming.runner import drain
+    src = f"{scratch}/lines"
+    os.makedirs(src)
+    for i, text in enumerate(["a b a", "b  c"]):
+        with open(f"{src}/f{i}.txt", "w") as fh:
+            fh.write(text + "\n")
+    lines = spark.readStream.option("maxFilesPerTrigger", "1").text(src)
+    drain([start_word_count_per_batch(lines, f"{scratch}/out", f"{scratch}/ck",
+                                      trigger="available_now")])
+    per_batch = {}
+    for r in spark.read.parquet(f"{scratch}/out").collect():
+        per_batch.setdefault(r.batch, {})[r.word] = r["count"]
+    assert sorted(per_batch) == [0, 1]
+    assert sorted(per_batch.values(), key=len) == [{"a": 2, "b": 1}, {"b": 1, "": 1, "c": 1}]

@@ -15,6 +15,35 @@ from tradeflow.operators import validation as V
 from tradeflow.schemas import STOCK_BOOK_KEY
 
 
+TRADE_TABLE_DDL = """
+CREATE TABLE IF NOT EXISTS {name} (
+  id BIGINT, securityId STRING, investorId STRING, tradeUnit STRING,
+  counterpartyInvestorId STRING, counterpartyTradeUnit STRING,
+  tradePrice DECIMAL(17,2), tradeVolume DECIMAL(17,2), tradeType STRING,
+  tradeTime TIMESTAMP_NTZ, tradedate DATE)
+USING parquet PARTITIONED BY (tradedate) LOCATION '{location}'"""
+
+STOCK_BOOK_DDL = """
+CREATE TABLE IF NOT EXISTS {name} (
+  securityId STRING, investorId STRING, stockBookUnit STRING,
+  remainingBalance DECIMAL(17,2), remainingBalanceBefore DECIMAL(17,2),
+  transactionFlag STRING, bookdate DATE)
+USING parquet LOCATION '{location}'"""
+
+
+def create_tables(spark: SparkSession, database: str, location: str) -> None:
+    """Create the database and the typed trade table (partitioned by trade
+    date) and stock book if they are absent.  Codes are ``STRING``: a
+    fixed-width char column would come back space-padded and break exact
+    lookups.  Column rules are enforced by the loaders, not the tables."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    root = location.rstrip("/")
+    spark.sql(TRADE_TABLE_DDL.format(name=f"{database}.trade_detail",
+                                     location=f"{root}/trade_detail"))
+    spark.sql(STOCK_BOOK_DDL.format(name=f"{database}.book_positions",
+                                    location=f"{root}/book_positions"))
+
+
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append to a Parquet table, creating it on first write."""
     w = df.write.mode("append")

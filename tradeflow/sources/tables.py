@@ -10,6 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def from_rows(spark: SparkSession, rows: list, schema) -> DataFrame:
+    """A small local collection as a DataFrame with a declared schema."""
+    return spark.createDataFrame(rows, schema)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
