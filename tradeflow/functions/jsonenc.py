@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-# Nulls are written, never dropped; times and dates use the feed's layouts.
+# Nulls are written, never dropped; trade times and dates use the feed's
+# layouts; instants keep their microseconds so a value reads back unchanged.
 JSON_WRITE_OPTIONS = {
     "ignoreNullFields": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "dateFormat": "yyyy-MM-dd",
 }

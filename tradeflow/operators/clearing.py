@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, functions as F
 
 from tradeflow.functions.money import clear_net, negate
-from tradeflow.operators.lookup import MAX_BROADCAST_ROWS, attach_book_units
+from tradeflow.operators.lookup import attach_book_units
 from tradeflow.schemas import LEG_COLUMNS, TRADE_COLUMNS
 
 
@@ -23,7 +23,7 @@ def with_clear_net(trades: DataFrame) -> DataFrame:
 
 
 def enrich_trades(trades: DataFrame, unit_map: DataFrame,
-                  max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                  max_broadcast_rows: int | None = None) -> DataFrame:
     """Trades with ``bookUnit``, ``counterpartyBookUnit`` and ``clearNet``.
 
     Row count is unchanged: lookups are left joins on a unique-key map.

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from tradeflow.functions.codes import prefixed_key
 from tradeflow.schemas import UNIT_KEY_PREFIX
 
-# Largest map broadcast to every task (rows); ~100 bytes a row.
+# Largest map marked for broadcast when a caller asks for a counted bound.
 MAX_BROADCAST_ROWS = 2_000_000
 
 # (trading-unit column, booking-unit column) of each party of a trade.
@@ -24,26 +24,24 @@ TRADE_SIDES = (("tradeUnit", "bookUnit"),
                ("counterpartyTradeUnit", "counterpartyBookUnit"))
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``small`` marked for broadcast when it has at most ``max_rows`` rows."""
-    return F.broadcast(small) if small.count() <= max_rows else small
-
-
 class DuplicateKeyError(ValueError):
     """A lookup map holds a key more than once, so a join would multiply rows."""
 
 
-def checked_map(unit_map: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+def checked_map(unit_map: DataFrame, max_broadcast_rows: int | None = None,
                 verify_unique: bool = False) -> DataFrame:
-    """The map ready for lookups: ``key`` and ``value`` only, broadcast when
-    its row count is within ``max_broadcast_rows`` and joined by shuffle
-    otherwise.
-
-    Keys must be unique (the stored map and :func:`upsert_map` guarantee
-    it).  With ``verify_unique`` a map with repeated keys is refused rather
-    than silently multiplying the rows it is joined to.
+    """The map ready for lookups: ``key`` and ``value`` only.
+
+    By default no hint is given: Spark broadcasts the map when its size
+    estimate is under ``spark.sql.autoBroadcastJoinThreshold`` and joins by
+    shuffle otherwise, and adaptive execution re-checks with the real size.
+    With ``max_broadcast_rows`` the map's rows are counted and it is marked
+    for broadcast only within that bound.  Keys must be unique (the stored
+    map and :func:`upsert_map` guarantee it); with ``verify_unique`` a map
+    with repeated keys is refused rather than silently multiplying rows.
     """
     m = unit_map.select("key", "value")
+    n = None
     if verify_unique:
         stats = m.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("key").alias("k"),
                       F.count("key").alias("nn")).first()
@@ -52,7 +50,9 @@ def checked_map(unit_map: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROW
                 f"lookup map has {stats['nn'] - stats['k']} repeated keys; "
                 "apply upsert_map or latest_writes first")
         n = stats["n"]
-    else:
+    if max_broadcast_rows is None:
+        return m
+    if n is None:
         n = m.count()
     return F.broadcast(m) if n <= max_broadcast_rows else m
 
@@ -79,11 +79,11 @@ def lookup(df: DataFrame, unit_col: str, unit_map: DataFrame, out_col: str,
 
 def attach_book_units(trades: DataFrame, unit_map: DataFrame,
                       sides: Sequence[tuple[str, str]] = TRADE_SIDES,
-                      max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                      max_broadcast_rows: int | None = None) -> DataFrame:
     """Look up both parties independently: ``bookUnit`` from ``tradeUnit``
     and ``counterpartyBookUnit`` from ``counterpartyTradeUnit``.
 
-    The map is checked once and both joins reuse the same broadcast.
+    Both joins read the same map; a broadcast of it is built once and reused.
     """
     m = checked_map(unit_map, max_broadcast_rows)
     out = trades

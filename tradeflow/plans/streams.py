@@ -45,9 +45,7 @@ def clearing_book_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
                         f"{run}/checkpoint", log_dir=f"{run}/topics",
                         detail_dir=f"{run}/detail", with_legs=False)
     drain([q])
-    schema = SC.book_detail(read_topic_log(spark, tables_dir, topic=TRADE_TOPIC),
-                            unit_map(spark, tables_dir)).schema
-    return _read_batches(spark, f"{run}/detail", schema).select(*SC.DETAIL_COLUMNS)
+    return _read_batches(spark, f"{run}/detail", SC.DETAIL_SCHEMA).select(*SC.DETAIL_COLUMNS)
 
 
 def clearing_detail_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,9 +55,7 @@ def clearing_detail_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
                         f"{run}/checkpoint", log_dir=f"{run}/topics",
                         legs_dir=f"{run}/legs")
     drain([q])
-    schema = SC.detail_legs(SC.book_detail(
-        read_topic_log(spark, tables_dir, topic=TRADE_TOPIC), unit_map(spark, tables_dir))).schema
-    return _read_batches(spark, f"{run}/legs", schema).select(*SC.LEG_OUTPUT_COLUMNS)
+    return _read_batches(spark, f"{run}/legs", SC.LEG_SCHEMA).select(*SC.LEG_OUTPUT_COLUMNS)
 
 
 def clearing_security_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

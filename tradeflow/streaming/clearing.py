@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tradeflow.functions.jsonenc import json_value
@@ -24,14 +24,21 @@ from tradeflow.operators.clearing import clearing_legs, enrich_trades
 from tradeflow.operators.messages import parse_trade_messages
 from tradeflow.operators.totals import amount_by_card_type, volume_by_security
 from tradeflow.schemas import (BOOK_DETAIL_TOPIC, BOOK_SUM_TOPIC, CARD_TOTALS_TOPIC,
-                               CLEAR_DETAIL_TOPIC, ENRICHED_COLUMNS, LEG_COLUMNS)
+                               CLEAR_DETAIL_TOPIC, ENRICHED, ENRICHED_COLUMNS,
+                               LEG_COLUMNS)
 from tradeflow.sinks.topics import encode_messages, publish
 from tradeflow.streaming.runner import start_batches, write_batch
 
-DETAIL_COLUMNS = ["partition", "offset"] + [
-    c for c in ENRICHED_COLUMNS]
-LEG_OUTPUT_COLUMNS = ["partition", "offset", "side"] + [
-    c for c in LEG_COLUMNS[:-2]] + ["timestamp", "bookUnit", "clearNet"]
+DETAIL_COLUMNS = ["partition", "offset"] + ENRICHED_COLUMNS
+LEG_OUTPUT_COLUMNS = ["partition", "offset", "side"] + LEG_COLUMNS[:-2] + [
+    "timestamp", "bookUnit", "clearNet"]
+
+_POSITION = [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType())]
+DETAIL_SCHEMA = T.StructType(_POSITION + ENRICHED.fields)
+LEG_SCHEMA = T.StructType(
+    _POSITION + [T.StructField("side", T.StringType())]
+    + [ENRICHED[c] for c in LEG_COLUMNS[:-2]]
+    + [ENRICHED["timestamp"], ENRICHED["bookUnit"], ENRICHED["clearNet"]])
 
 
 def book_detail(records: DataFrame, unit_map: DataFrame) -> DataFrame:
