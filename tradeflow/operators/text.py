@@ -52,10 +52,17 @@ def word_count_per_second(lines: DataFrame, time_col: str = "arrived_at") -> Dat
             .groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("count")))
 
 
-def sorted_pairs(lines: DataFrame) -> DataFrame:
+def sorted_pairs(lines: DataFrame, id_col: str = "line_id") -> DataFrame:
     """Every token paired with 1, sorted by token in code-point order
-    (a distributed range sort; duplicates kept)."""
-    return words(lines).select("word", F.lit(1).alias("one")).orderBy("word")
+    (a distributed range sort; duplicates kept).
+
+    Equal words are ordered by a hash of their position, so the range
+    partitioner can split a very frequent word over several tasks instead of
+    sending all its occurrences to one.
+    """
+    occ = lines.select(id_col, F.posexplode(tokens("value")).alias("_p", "word"))
+    return (occ.orderBy("word", F.xxhash64(id_col, "_p"))
+            .select("word", F.lit(1).alias("one")))
 
 
 def capitalized_lines(lines: DataFrame, id_col: str = "line_id") -> DataFrame:

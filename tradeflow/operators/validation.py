@@ -57,12 +57,18 @@ def check_trade_loads(loads: DataFrame, trade_ids: DataFrame) -> DataFrame:
     id_value = F.when(has_id & raw_id.rlike("^[0-9]+$"), raw_id.try_cast("bigint"))
     lines = loads.withColumn("_id", id_value).withColumn("_has_id", has_id)
 
-    explicit = lines.where(F.col("_id").isNotNull()).select("_id")
+    # Only lines with an explicit id meet the id checks; the others (most
+    # lines) skip the joins instead of hashing their NULL ids to one task.
+    with_id = lines.where(F.col("_id").isNotNull())
+    explicit = with_id.select("_id")
     held = explicit.groupBy("_id").agg(F.count(F.lit(1)).alias("_holders"))
     in_table = (trade_ids.select(F.col("id").alias("_id"))
                 .join(explicit.distinct(), "_id", "left_semi").distinct()
                 .withColumn("_in_table", F.lit(True)))
-    lines = (lines.join(held, "_id", "left").join(in_table, "_id", "left"))
+    lines = (with_id.join(held, "_id", "left").join(in_table, "_id", "left")
+             .unionByName(lines.where(F.col("_id").isNull())
+                          .withColumns({"_holders": F.lit(None).cast("long"),
+                                        "_in_table": F.lit(None).cast("boolean")})))
     id_ok = ~F.col("_has_id") | (
         F.col("_id").isNotNull() & F.col("_in_table").isNull()
         & (F.col("_holders") == 1))
@@ -131,10 +137,11 @@ def trade_id_violations(trades: DataFrame) -> DataFrame:
     """Ids held by more than one row, with the number of rows and of
     distinct rows (all eleven columns, NULLs equal).
 
-    One shuffle: rows are hash-partitioned by id, which already groups both
-    the per-row count and the per-id count.
+    Both counts aggregate partially before their shuffle, so exact repeats
+    collapse map-side and an id held by very many rows never reaches one
+    task as raw rows.
     """
-    return (trades.select(*TRADE_COLUMNS).repartition("id")
+    return (trades.select(*TRADE_COLUMNS)
             .groupBy(*TRADE_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
             .groupBy("id").agg(F.sum("_n").alias("rows"),
                                F.count(F.lit(1)).alias("distinct_rows"))
@@ -149,8 +156,9 @@ def trimmed_positions(book: DataFrame) -> DataFrame:
 
 def position_groups(book: DataFrame) -> DataFrame:
     """Per trimmed key: rows, distinct rows and the values of a key whose
-    rows all agree.  One shuffle, on the key."""
-    distinct = (trimmed_positions(book).repartition(*STOCK_BOOK_KEY)
+    rows all agree.  Both levels aggregate partially before shuffling, so a
+    key held by very many rows is combined map-side."""
+    distinct = (trimmed_positions(book)
                 .groupBy(*STOCK_BOOK_COLUMNS).agg(F.count(F.lit(1)).alias("_n")))
     others = [c for c in STOCK_BOOK_COLUMNS if c not in STOCK_BOOK_KEY]
     return distinct.groupBy(*STOCK_BOOK_KEY).agg(
