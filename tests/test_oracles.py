@@ -38,6 +38,7 @@ CASES = [
     (PT.unit_map_upsert, PT.UNIT_MAP_UPSERT_SQL),
     (PT.position_booking, PT.POSITION_BOOKING_SQL),
     (PT.position_reconciliation, PT.POSITION_RECONCILIATION_SQL),
+    (PT.position_movement_by_day, PT.POSITION_MOVEMENT_BY_DAY_SQL),
     (PX.line_tokens, PX.LINE_TOKENS_SQL),
     (PX.lines_with_needle, PX.LINES_WITH_NEEDLE_SQL),
     (PX.line_needle_counts, PX.LINE_NEEDLE_COUNTS_SQL),

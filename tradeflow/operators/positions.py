@@ -29,6 +29,20 @@ def leg_movements(legs: DataFrame) -> DataFrame:
             .agg(F.sum("tradeVolume").alias("movement")))
 
 
+def daily_movements(legs: DataFrame) -> DataFrame:
+    """Net leg volume and leg count per trimmed booking key and trade date,
+    the movements a day-by-day posting of the stock book applies; legs
+    without a booking unit cannot be posted and are left out."""
+    return (legs.where(F.col("bookUnit").isNotNull())
+            .select(rtrim_spaces("securityId").alias("securityId"),
+                    rtrim_spaces("investorId").alias("investorId"),
+                    rtrim_spaces("bookUnit").alias("stockBookUnit"),
+                    "tradedate", "tradeVolume")
+            .groupBy("securityId", "investorId", "stockBookUnit", "tradedate")
+            .agg(F.sum("tradeVolume").alias("movement"),
+                 F.count(F.lit(1)).alias("legs")))
+
+
 def book_positions(legs: DataFrame, opening: DataFrame) -> DataFrame:
     """Closing balance per key in either input, with its rise/fall flag."""
     key = ["securityId", "investorId", "stockBookUnit"]

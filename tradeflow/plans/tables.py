@@ -109,6 +109,14 @@ def position_booking(spark: SparkSession, tables_dir: str) -> DataFrame:
                             V.loadable_positions(positions(spark, tables_dir)))
 
 
+def position_movement_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net signed leg volume per booking key and trade date."""
+    legs = C.clearing_legs(enriched(spark, tables_dir),
+                           columns=["securityId", "investorId", "bookUnit", "tradedate",
+                                    "tradeVolume"])
+    return P.daily_movements(legs)
+
+
 def position_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Position keys whose recorded change differs from their legs."""
     return P.reconcile_positions(_legs(spark, tables_dir),
@@ -273,6 +281,12 @@ FROM mv FULL OUTER JOIN op
   ON mv.securityId = op.securityId AND mv.investorId = op.investorId
  AND mv.stockBookUnit = op.stockBookUnit"""
 
+POSITION_MOVEMENT_BY_DAY_SQL = """
+SELECT rtrim(securityId, ' ') AS securityId, rtrim(investorId, ' ') AS investorId,
+       rtrim(bookUnit, ' ') AS stockBookUnit, tradedate,
+       CAST(sum(tradeVolume) AS DECIMAL(27,2)) AS movement, count(*) AS legs
+FROM ({legs}) l WHERE bookUnit IS NOT NULL GROUP BY ALL"""
+
 POSITION_RECONCILIATION_SQL = """
 WITH mv AS ({moves}), op AS ({loaded}),
 j AS (
@@ -292,8 +306,10 @@ FROM j WHERE recorded <> implied"""
 
 def _with_legs(template: str) -> str:
     from tradeflow.plans.clearing import _LEGS_SQL
-    return template.format(moves=_MOVES_SQL.format(legs=_LEGS_SQL), loaded=_LOADED_BOOK_SQL)
+    return template.format(moves=_MOVES_SQL.format(legs=_LEGS_SQL), loaded=_LOADED_BOOK_SQL,
+                           legs=_LEGS_SQL)
 
 
 POSITION_BOOKING_SQL = _with_legs(POSITION_BOOKING_SQL)
+POSITION_MOVEMENT_BY_DAY_SQL = _with_legs(POSITION_MOVEMENT_BY_DAY_SQL)
 POSITION_RECONCILIATION_SQL = _with_legs(POSITION_RECONCILIATION_SQL)
