@@ -173,3 +173,30 @@ def test_live_paced_replay_releases_rows_in_bounded_batches(spark, scratch):
     sizes = {r.batch_id: r["count"] for r in out.groupBy("batch_id").count().collect()}
     assert sizes == {0: 10, 1: 10, 2: 3}
     assert sorted(r.id for r in out.collect()) == list(range(23))
+
+
+def test_single_read_clearing_carries_totals_across_batches_and_restart(spark, odd_dir, scratch):
+    src = f"{scratch}/log"
+    split_log(odd_dir, f"{scratch}/all", 3)
+    os.makedirs(src)
+    units = lambda: spark.read.parquet(f"{odd_dir}/unit_params.parquet")
+    os.link(f"{scratch}/all/part-000.parquet", f"{src}/part-000.parquet")
+    drain([SC.start_single_read_clearing(stream_log(spark, src), units, f"{scratch}/ck",
+                                         f"{scratch}/out")])
+    for i in (1, 2):
+        os.link(f"{scratch}/all/part-{i:03d}.parquet", f"{src}/part-{i:03d}.parquet")
+    drain([SC.start_single_read_clearing(stream_log(spark, src), units, f"{scratch}/ck",
+                                         f"{scratch}/out")])
+    totals = spark.read.parquet(f"{scratch}/out/totals")
+    last = totals.where(F.col("batch") == 2).drop("batch")
+    want = TT.volume_by_security(M.parse_trade_messages(
+        spark.read.parquet(f"{scratch}/all").where(F.col("topic") == TRADE_TOPIC)))
+    assert sorted(last.collect(), key=str) == sorted(want.collect(), key=str)
+    counts = {r.output: r.messages for r in SC.published_counts(spark, f"{scratch}/out").collect()}
+    n = len(brute.topic_rows(odd_dir, TRADE_TOPIC))
+    assert counts["bookDetail"] == n and counts["clearDetail"] == 2 * n
+    # the last published total of each security equals the batch answer
+    sums = latest_per_key(spark.read.parquet(f"{scratch}/out/bookSum"), ["key"])
+    schema = "securityId string, total_transaction_amount decimal(27,2)"
+    got = sums.select(F.from_json("value", schema).alias("v")).select("v.*")
+    assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)

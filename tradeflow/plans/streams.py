@@ -220,54 +220,14 @@ def book_unit_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clearing_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detail, legs and security totals from one read of the trade stream.
 
-    One query reads the stream; each micro-batch is enriched once and feeds
-    three outputs (bookDetail, clearDetail, bookSum), each written per batch
-    id so a replayed batch overwrites rather than repeats.  Running totals
-    carry from one batch's output to the next.  Returns the row count
-    published to each output.
+    Returns the number of messages published to each output.
     """
     run = new_run_folder(spark, "clearing_run")
-    out = f"{run}/topics"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        detail = SC.book_detail(batch, unit_map(spark, tables_dir)).persist()
-        try:
-            write_batch(SC.book_detail_messages(detail), f"{out}/bookDetail", batch_id)
-            write_batch(SC.leg_messages(SC.detail_legs(detail)), f"{out}/clearDetail", batch_id)
-            moved = detail.groupBy("securityId").agg(
-                F.sum("tradeVolume").alias("total_transaction_amount"))
-            if batch_id > 0:
-                prev = spark.read.parquet(f"{run}/totals/batch={batch_id - 1}")
-                changed = moved.select("securityId").distinct()
-                moved = (prev.unionByName(moved).groupBy("securityId")
-                         .agg(F.sum("total_transaction_amount")
-                              .cast("decimal(27,2)").alias("total_transaction_amount")))
-            else:
-                changed = moved.select("securityId").distinct()
-            totals = moved.persist()
-            write_batch(totals, f"{run}/totals", batch_id)
-            write_batch(SC.totals_messages(
-                totals.join(changed, totals.securityId.eqNullSafe(changed.securityId),
-                            "left_semi"), "securityId"),
-                f"{out}/bookSum", batch_id)
-            totals.unpersist()
-        finally:
-            detail.unpersist()
-
-    q = start_batches(_trade_stream(spark, tables_dir), handle, f"{run}/checkpoint")
+    q = SC.start_single_read_clearing(_trade_stream(spark, tables_dir),
+                                      lambda: unit_map(spark, tables_dir),
+                                      f"{run}/checkpoint", f"{run}/out")
     drain([q])
-    parts = []
-    for name in ("bookDetail", "clearDetail", "bookSum"):
-        try:
-            n = spark.read.parquet(f"{out}/{name}").select(
-                F.lit(name).alias("output"), F.count(F.lit(1)).alias("messages"))
-        except Exception:
-            n = spark.createDataFrame([(name, 0)], "output string, messages bigint")
-        parts.append(n)
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    return SC.published_counts(spark, f"{run}/out")
 
 
 def paced_schedule(rows: DataFrame, per_trigger: int, order_cols: list[str],

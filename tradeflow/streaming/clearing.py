@@ -163,3 +163,68 @@ def start_word_count_per_batch(lines: DataFrame, folder: str, checkpoint: str, *
         write_batch(word_count(batch), folder, batch_id)
 
     return start_batches(lines, handle, checkpoint, trigger=trigger)
+
+
+SINGLE_READ_OUTPUTS = (BOOK_DETAIL_TOPIC, CLEAR_DETAIL_TOPIC, BOOK_SUM_TOPIC)
+
+
+def start_single_read_clearing(records: DataFrame, load_map: Callable[[], DataFrame],
+                               checkpoint: str, out_dir: str, *,
+                               trigger: str | None = "available_now") -> StreamingQuery:
+    """Detail, legs and security totals from one read of the trade stream.
+
+    One query reads the stream; each micro-batch is parsed and enriched
+    once and feeds three outputs (``bookDetail``, ``clearDetail`` and
+    ``bookSum``), each written to its own ``<out_dir>/<topic>/batch=<id>``
+    folder so a replayed batch overwrites rather than repeats.  Running
+    totals (one row per security) are kept as ``<out_dir>/totals/batch=<id>``
+    and carried from each batch to the next; ``bookSum`` receives the totals
+    that changed in the batch.
+    """
+    out = out_dir.rstrip("/")
+    spark = records.sparkSession
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        detail = book_detail(batch, load_map()).persist()
+        try:
+            write_batch(book_detail_messages(detail), f"{out}/{BOOK_DETAIL_TOPIC}", batch_id)
+            write_batch(leg_messages(detail_legs(detail)), f"{out}/{CLEAR_DETAIL_TOPIC}",
+                        batch_id)
+            moved = detail.groupBy("securityId").agg(
+                F.sum("tradeVolume").alias("total_transaction_amount"))
+            changed = moved.select("securityId")
+            if batch_id > 0:
+                prev = spark.read.parquet(f"{out}/totals/batch={batch_id - 1}")
+                moved = (prev.unionByName(moved).groupBy("securityId")
+                         .agg(F.sum("total_transaction_amount")
+                              .cast("decimal(27,2)").alias("total_transaction_amount")))
+            totals = moved.persist()
+            try:
+                write_batch(totals, f"{out}/totals", batch_id)
+                touched = totals.join(
+                    changed, totals["securityId"].eqNullSafe(changed["securityId"]),
+                    "left_semi")
+                write_batch(totals_messages(touched, "securityId"),
+                            f"{out}/{BOOK_SUM_TOPIC}", batch_id)
+            finally:
+                totals.unpersist()
+        finally:
+            detail.unpersist()
+
+    return start_batches(records, handle, checkpoint, trigger=trigger)
+
+
+def published_counts(spark, out_dir: str) -> DataFrame:
+    """Messages published to each output of :func:`start_single_read_clearing`."""
+    parts = []
+    for name in SINGLE_READ_OUTPUTS:
+        try:
+            n = spark.read.parquet(f"{out_dir.rstrip('/')}/{name}").select(
+                F.lit(name).alias("output"), F.count(F.lit(1)).alias("messages"))
+        except Exception:
+            n = spark.createDataFrame([(name, 0)], "output string, messages bigint")
+        parts.append(n)
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
