@@ -18,10 +18,5 @@ def rtrim_spaces(code: Column | str) -> Column:
     return F.rtrim(_col(code))
 
 
-def strip_code(code: Column | str) -> Column:
-    """Alias kept for readability at call sites that normalise codes."""
-    return rtrim_spaces(code)
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
