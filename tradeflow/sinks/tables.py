@@ -82,7 +82,11 @@ def load_trades(spark: SparkSession, loads: DataFrame, trade_table: str,
         loads = loads.join(done, ["source_file", "line_no"], "left_anti")
     checked = V.check_trade_loads(loads, trades.select("id")).checkpoint()
     accepted = V.loads_with_ids(checked, trades.select("id")).checkpoint()
-    append_table(accepted.drop("load_line"), trade_table, ["tradedate"])
+    # Sorted inside each date partition so row-group statistics let readers
+    # skip data when filtering by security or investor.
+    append_table(accepted.drop("load_line").repartition("tradedate")
+                 .sortWithinPartitions("securityId", "investorId"),
+                 trade_table, ["tradedate"])
     rejected = V.rejected_loads(checked)
     append_table(rejected, quarantine)
     append_table(checked.select("source_file", "line_no", "load_line"), ledger)
