@@ -200,3 +200,22 @@ def test_single_read_clearing_carries_totals_across_batches_and_restart(spark, o
     schema = "securityId string, total_transaction_amount decimal(27,2)"
     got = sums.select(F.from_json("value", schema).alias("v")).select("v.*")
     assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+
+
+def test_first_arrivals_emit_each_id_once(spark, odd_dir, scratch):
+    split_log(odd_dir, f"{scratch}/log", 3)
+    from tradeflow.streaming.runner import start_files
+    firsts = M.first_arrivals(M.parse_trade_messages(stream_log(spark, f"{scratch}/log")))
+    drain([start_files(firsts.select("id", "partition", "offset"), f"{scratch}/out",
+                       f"{scratch}/ck")])
+    out = spark.read.parquet(f"{scratch}/out")
+    ids = M.parse_trade_messages(spark.read.parquet(f"{scratch}/log")
+                                 .where(F.col("topic") == TRADE_TOPIC)) \
+        .where(F.col("id").isNotNull()).select("id").distinct().count()
+    assert out.count() == ids == out.select("id").distinct().count()
+
+
+def test_totals_can_share_one_key(spark):
+    df = spark.createDataFrame([("A", 1), ("B", 2)], "securityId string, total_transaction_amount int")
+    keys = {r.key for r in SC.totals_messages(df, "securityId", constant_key="100").collect()}
+    assert keys == {"100"}

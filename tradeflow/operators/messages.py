@@ -175,3 +175,14 @@ def kept_deliveries(trades: DataFrame) -> DataFrame:
         F.col("first_partition").alias("partition"),
         F.col("first_offset").alias("offset"))
     return trades.join(firsts, ["partition", "offset"], "left_semi")
+
+
+def first_arrivals(trades: DataFrame) -> DataFrame:
+    """On a stream: each trade id once, the first delivery to arrive.
+
+    The seen ids are kept in the state store, so an id is emitted exactly
+    once however often the producer retries it.  Arrival order can differ
+    from broker-time order for late deliveries; :func:`first_deliveries`
+    gives the earliest by broker time instead.
+    """
+    return trades.where(F.col("id").isNotNull()).dropDuplicates(["id"])

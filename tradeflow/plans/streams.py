@@ -19,6 +19,7 @@ from tradeflow.operators.ranking import DEFAULT_BUCKET_SPAN, sequence_numbers
 from tradeflow.plans.clearing import trades, unit_map
 from tradeflow.schemas import CARD_TOPIC, TRADE_COLUMNS, TRADE_TOPIC
 from tradeflow.session import new_run_folder
+from tradeflow.sinks.tables import path_exists
 from tradeflow.sinks.topics import latest_per_key
 from tradeflow.sources.tables import read_table, stream_table
 from tradeflow.sources.topics import read_topic_log
@@ -28,10 +29,10 @@ from tradeflow.streaming.runner import drain, start_batches, start_files, write_
 
 def _read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Per-batch outputs of a query (empty when the stream had no rows)."""
-    try:
+    if path_exists(spark, folder):
         return spark.read.parquet(folder)
-    except Exception:
-        return spark.createDataFrame([], schema.add("batch", T.IntegerType()))
+    return spark.createDataFrame(
+        [], T.StructType(schema.fields + [T.StructField("batch", T.IntegerType())]))
 
 
 def _trade_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,6 +143,8 @@ def _stream_to_files(spark: SparkSession, stream: DataFrame, job: str) -> DataFr
     run = new_run_folder(spark, job)
     q = start_files(stream, f"{run}/out", f"{run}/checkpoint")
     drain([q])
+    if not path_exists(spark, f"{run}/out"):
+        return spark.createDataFrame([], stream.schema)
     return spark.read.schema(stream.schema).parquet(f"{run}/out")
 
 

@@ -52,7 +52,8 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     w.parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -75,9 +76,9 @@ def load_trades(spark: SparkSession, loads: DataFrame, trade_table: str,
     ``ledger`` records the (source_file, line_no) of every line already
     handled, so running the same load again appends nothing.
     """
-    trades = (spark.read.parquet(trade_table) if _exists(spark, trade_table)
+    trades = (spark.read.parquet(trade_table) if path_exists(spark, trade_table)
               else spark.createDataFrame([], "id bigint"))
-    if _exists(spark, ledger):
+    if path_exists(spark, ledger):
         done = spark.read.parquet(ledger).select("source_file", "line_no")
         loads = loads.join(done, ["source_file", "line_no"], "left_anti")
     checked = V.check_trade_loads(loads, trades.select("id")).checkpoint()

@@ -67,10 +67,15 @@ def leg_messages(legs: DataFrame) -> DataFrame:
         key=F.col("id").cast("string"), keep=("partition", "offset"))
 
 
-def totals_messages(totals: DataFrame, group: str) -> DataFrame:
-    """Totals keyed by their group, value JSON {group, total}."""
-    return encode_messages(totals, json_value(group, "total_transaction_amount"),
-                           key=F.col(group))
+def totals_messages(totals: DataFrame, group: str, constant_key: str | None = None) -> DataFrame:
+    """Totals keyed by their group, value JSON {group, total}.
+
+    Keying by group spreads totals over the topic's partitions and lets a
+    compacted topic keep the latest total per group; ``constant_key`` sends
+    every total under one key instead (one partition, strict order).
+    """
+    key = F.col(group) if constant_key is None else F.lit(constant_key)
+    return encode_messages(totals, json_value(group, "total_transaction_amount"), key=key)
 
 
 def start_detail(records: DataFrame, load_map: Callable[[], DataFrame],
@@ -216,12 +221,14 @@ def start_single_read_clearing(records: DataFrame, load_map: Callable[[], DataFr
 
 def published_counts(spark, out_dir: str) -> DataFrame:
     """Messages published to each output of :func:`start_single_read_clearing`."""
+    from tradeflow.sinks.tables import path_exists
     parts = []
     for name in SINGLE_READ_OUTPUTS:
-        try:
-            n = spark.read.parquet(f"{out_dir.rstrip('/')}/{name}").select(
+        folder = f"{out_dir.rstrip('/')}/{name}"
+        if path_exists(spark, folder):
+            n = spark.read.parquet(folder).select(
                 F.lit(name).alias("output"), F.count(F.lit(1)).alias("messages"))
-        except Exception:
+        else:
             n = spark.createDataFrame([(name, 0)], "output string, messages bigint")
         parts.append(n)
     result = parts[0]
