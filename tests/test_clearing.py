@@ -14,8 +14,9 @@ from tradeflow.schemas import TRADE
 
 
 def seed_trades(spark):
-    """Sixteen trades: four securities, price 100.5, volume 8000; units
-    000001 x8, 000002 x4, 000003 x4; counterparty unit always 000002."""
+    """Sixteen trades made up for the test: four securities, price 100.5,
+    volume 8000; units 000001 x8, 000002 x4, 000003 x4; counterparty unit
+    always 000002."""
     units = ["000001"] * 8 + ["000002"] * 4 + ["000003"] * 4
     t = dt.datetime(2022, 1, 17, 10, 0)
     rows = [(i + 1, f"00000{i % 4 + 1}", "1000000001", units[i], "2000000001", "000002",

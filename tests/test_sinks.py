@@ -49,6 +49,7 @@ def test_map_versions_replace_as_a_whole(spark, tiny_dir, scratch):
 
 
 def test_topic_log_keeps_latest_per_key_and_overwrites_a_replayed_batch(spark, scratch):
+    # messages made up for the test
     m1 = spark.createDataFrame([("a", "1"), ("b", "1")], "key string, value string")
     m2 = spark.createDataFrame([("a", "2")], "key string, value string")
     publish(m1, "bookSum", log_dir=scratch, batch_id=0)

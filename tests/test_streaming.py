@@ -135,6 +135,7 @@ def test_as_of_with_writes_on_the_request_day(spark):
     import datetime as dt
     utc = dt.timezone.utc
     t = lambda d, h: dt.datetime(2026, 9, d, h, tzinfo=utc)
+    # map writes and lookups made up for the test
     base = spark.createDataFrame([("tradeUnit:000001", "B0")], "key string, value string")
     upd = spark.createDataFrame(
         [(1, "tradeUnit:000001", "U1", t(1, 10)), (2, "tradeUnit:000001", "U2", t(3, 12)),

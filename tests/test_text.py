@@ -8,6 +8,7 @@ from tradeflow.plans import text as PX
 
 
 def lines(spark, values):
+    """Text lines made up for the test."""
     return spark.createDataFrame([(i, v) for i, v in enumerate(values)],
                                  "line_id bigint, value string")
 

@@ -12,6 +12,7 @@ ALPHABET = ["a", "B", " ", " ", "\t", ".", ",", "ß", "ﬁ", "é", "Ω", "ŉ", "
 
 
 def _strings(n, seed):
+    """Random strings made up for the test."""
     rnd = random.Random(seed)
     out = [None, "", " ", "  "]
     for _ in range(n):

@@ -14,6 +14,7 @@ LOAD_COLS = ["load_line", "source_file", "line_no"] + TRADE_COLUMNS
 
 
 def load_line(n, **over):
+    """A load line made up for the test, with ``over`` replacing fields."""
     base = dict(load_line=n, source_file="f1.csv", line_no=n, id=None, securityId="000001",
                 investorId="1000000001", tradeUnit="000001", counterpartyInvestorId="2000000001",
                 counterpartyTradeUnit="000002", tradePrice="10.50", tradeVolume="100",
