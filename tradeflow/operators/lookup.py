@@ -154,7 +154,10 @@ def units_as_of(requests: DataFrame, unit_map: DataFrame, updates: DataFrame,
     unmatched = all_req.where(F.col("key").isNull() | F.col("t").isNull()) \
         .select("_rid", F.lit(None).cast("string").alias("value"))
     req = all_req.where(F.col("key").isNotNull() & F.col("t").isNotNull())
-    upd = updates.select("key", F.col("updated_at").alias("t"), "seq", "value")
+    # Only writes for keys some request uses can matter; a micro-batch then
+    # windows over its own units' writes, not the whole write history.
+    upd = (updates.select("key", F.col("updated_at").alias("t"), "seq", "value")
+           .join(req.select("key").distinct(), "key", "left_semi"))
     day = F.to_date(F.col("t"))
 
     merged = (
