@@ -134,17 +134,19 @@ def upsert_map(current: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def units_as_of(requests: DataFrame, unit_map: DataFrame, updates: DataFrame,
-                prefix: str = UNIT_KEY_PREFIX) -> DataFrame:
+                prefix: str = UNIT_KEY_PREFIX, bucket: str = "hour") -> DataFrame:
     """Booking unit in effect for each (``_rid``, ``unit``, ``at``) request.
 
     The value in effect for unit u at time t is the write with key
     ``prefix + u`` and the greatest (``updated_at``, ``seq``) not after t;
     without one, the base map's value; else NULL.
 
-    Exact and skew-safe: requests and writes are merged per (key, day) and
-    forward-filled there, so a hot unit is spread over its days.  A request
-    with no write earlier on its own day takes the last write of an earlier
-    day, found on the small per-(key, day) table.
+    Exact and skew-safe: requests and writes are merged per (key, time
+    bucket) and forward-filled there, so a hot unit is spread over its
+    buckets (``bucket`` is a ``date_trunc`` unit, an hour by default).  A
+    request with no write earlier in its own bucket takes the last write of
+    an earlier bucket, found on the per-(key, bucket) table, whose size is
+    bounded by units x buckets.
     """
     all_req = requests.select(
         "_rid", prefixed_key(F.col("unit"), prefix).alias("key"),
@@ -158,7 +160,7 @@ def units_as_of(requests: DataFrame, unit_map: DataFrame, updates: DataFrame,
     # windows over its own units' writes, not the whole write history.
     upd = (updates.select("key", F.col("updated_at").alias("t"), "seq", "value")
            .join(req.select("key").distinct(), "key", "left_semi"))
-    day = F.to_date(F.col("t"))
+    day = F.date_trunc(bucket, F.col("t"))
 
     merged = (
         req.select("_rid", "key", "t", F.lit(1).alias("_kind"),
@@ -174,13 +176,14 @@ def units_as_of(requests: DataFrame, unit_map: DataFrame, updates: DataFrame,
               .withColumn("_same_day", F.last("value", ignorenulls=True).over(same_day))
               .where(F.col("_kind") == 1))
 
-    # Last write of each (key, day), carried to later days of the key.
+    # Last write of each (key, bucket), carried to later buckets of the key.
     day_last = (upd.withColumn("_day", day).groupBy("key", "_day")
                 .agg(F.max_by("value", F.struct("t", "seq")).alias("_dv")))
     req_days = filled.select("key", "_day").distinct()
     carry_w = Window.partitionBy("key").orderBy("_day", "_k") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    # A request day sorts before that day's writes, so only earlier days count.
+    # A request bucket sorts before that bucket's writes, so only earlier
+    # buckets count.
     carried = (day_last.select("key", "_day", F.lit(1).alias("_k"), "_dv")
                .unionByName(req_days.select("key", "_day", F.lit(0).alias("_k"),
                                             F.lit(None).cast("string").alias("_dv")))
