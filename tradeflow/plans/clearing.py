@@ -43,10 +43,12 @@ def trade_clear_net(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def own_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The own party's leg of every stored trade."""
     return C.own_legs(enriched(spark, tables_dir))
 
 
 def counterparty_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The counterparty's leg of every stored trade, signs reversed."""
     return C.counterparty_legs(enriched(spark, tables_dir))
 
 
@@ -84,6 +86,7 @@ def prefixed_unit_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def volume_by_security(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time traded volume per security over the stored trades."""
     return TT.volume_by_security(trades(spark, tables_dir))
 
 
@@ -95,22 +98,26 @@ def totals_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_security_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume, clearing amount and trade count per trade date and security."""
     return TT.daily_security_volume(trades(spark, tables_dir))
 
 
 def net_position_by_book_unit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net signed volume and clearing amount per booking unit and security."""
     legs = C.clearing_legs(enriched(spark, tables_dir),
                            columns=["bookUnit", "securityId", "tradeVolume", "clearNet"])
     return TT.net_position_by_book_unit(legs)
 
 
 def investor_security_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net and gross volume per investor, booking unit and security."""
     legs = C.clearing_legs(enriched(spark, tables_dir),
                            columns=["investorId", "bookUnit", "securityId", "tradeVolume"])
     return TT.investor_security_totals(legs)
 
 
 def unmapped_trade_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trading units without a booking unit, with their use on each side."""
     return TT.unmapped_trade_units(trades(spark, tables_dir), unit_map(spark, tables_dir))
 
 

@@ -29,16 +29,19 @@ def trade_message_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def card_payment_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Card payment messages as typed payment columns."""
     return M.parse_card_payments(topic(spark, tables_dir, CARD_TOPIC)).drop(
         "corrupt_reason", "corrupt_record")
 
 
 def people_message_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Person messages as flat name, age and sex columns."""
     return M.parse_people(topic(spark, tables_dir, PEOPLE_TOPIC)).drop(
         "corrupt_reason", "corrupt_record")
 
 
 def stock_book_message_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Position messages as typed stock book columns."""
     return M.parse_stock_book_messages(topic(spark, tables_dir, STOCK_BOOK_TOPIC)).drop(
         "corrupt_reason", "corrupt_record")
 
@@ -54,6 +57,7 @@ def corrupt_trade_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def message_chunks(spark: SparkSession, tables_dir: str, size: int = 10) -> DataFrame:
+    """Log records grouped into chunks of ``size`` per topic partition."""
     return M.message_chunks(read_topic_log(spark, tables_dir), size)
 
 

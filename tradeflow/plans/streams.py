@@ -162,18 +162,21 @@ def topic_read(spark: SparkSession, tables_dir: str, topic: str = TRADE_TOPIC) -
 
 def topics_read(spark: SparkSession, tables_dir: str,
                 topics: tuple[str, ...] = (TRADE_TOPIC, CARD_TOPIC)) -> DataFrame:
+    """Several topics of the log as one stream, from the earliest record."""
     s = read_topic_log(spark, tables_dir, stream=True, topics=list(topics))
     return _stream_to_files(spark, s, "topics_read")
 
 
 def topic_pattern_read(spark: SparkSession, tables_dir: str,
                        pattern: str = "trad.*Detail") -> DataFrame:
+    """Every topic whose whole name matches ``pattern``, streamed."""
     s = read_topic_log(spark, tables_dir, stream=True, pattern=pattern)
     return _stream_to_files(spark, s, "topic_pattern_read")
 
 
 def topic_read_with_headers(spark: SparkSession, tables_dir: str,
                             topic: str = TRADE_TOPIC) -> DataFrame:
+    """One topic streamed with its record headers."""
     s = read_topic_log(spark, tables_dir, stream=True, topic=topic, headers=True)
     return _stream_to_files(spark, s, "topic_read_with_headers")
 

@@ -30,6 +30,7 @@ def trade_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def position_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored stock book row, unchanged."""
     return positions(spark, tables_dir).select(*STOCK_BOOK_COLUMNS)
 
 
@@ -62,10 +63,12 @@ def trade_id_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trade_id_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trade ids held by more than one row, telling repeats from conflicts."""
     return V.trade_id_violations(trades(spark, tables_dir))
 
 
 def position_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock book keys held by more than one row, after trimming pad spaces."""
     return V.position_key_violations(positions(spark, tables_dir))
 
 
@@ -75,6 +78,7 @@ def stock_book_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def position_flag_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock book rows whose rise/fall flag contradicts their balances."""
     return V.position_flag_mismatches(positions(spark, tables_dir))
 
 
@@ -93,6 +97,8 @@ def trade_table_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stock_book_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One unkeyed JSON message per stock book row, as published to the
+    position topic."""
     return positions(spark, tables_dir).select(
         F.lit(None).cast("binary").alias("key"),
         json_value(*STOCK_BOOK_COLUMNS).cast("binary").alias("value"))

@@ -14,23 +14,28 @@ def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def line_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every token of every stored line with its position."""
     return X.line_tokens(lines(spark, tables_dir))
 
 
 def capitalize_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored line with each word's first letter upper-cased."""
     return X.capitalized_lines(lines(spark, tables_dir))
 
 
 def lines_with_needle(spark: SparkSession, tables_dir: str, needle: str = "a") -> DataFrame:
+    """Stored lines containing ``needle`` literally."""
     return X.lines_with_needle(lines(spark, tables_dir), needle).select("line_id", "value")
 
 
 def line_needle_counts(spark: SparkSession, tables_dir: str,
                        needles: tuple[str, ...] = ("a", "b")) -> DataFrame:
+    """Number of stored lines containing each needle, in one pass."""
     return X.line_needle_counts(lines(spark, tables_dir), needles)
 
 
 def sorted_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every token occurrence paired with 1, sorted by token."""
     return X.sorted_pairs(lines(spark, tables_dir))
 
 
