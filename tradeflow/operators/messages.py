@@ -58,14 +58,19 @@ def _convert(kind: str, c: Column) -> Column:
     raise ValueError(kind)
 
 
-def corrupt_reason(text: Column, corrupt: Column) -> Column:
+def corrupt_reason(text: Column, parsed: Column, corrupt: Column) -> Column:
     """'null', 'empty' or 'malformed' for a value that is not a readable JSON
-    object, else NULL.  A field that fails its type does not make the record
-    malformed; only text that is not a whole JSON object does."""
+    object, else NULL.
+
+    A field that fails its type does not make the record malformed; only
+    text that is not a whole JSON object does (truncated text, an array, a
+    bare number or ``null``).  The object check re-reads only values the
+    parser already flagged or could not turn into a record.
+    """
+    suspect = corrupt.isNotNull() | parsed.isNull() | ~text.rlike(r"^\s*\{")
     return (F.when(text.isNull(), F.lit("null"))
             .when(text == "", F.lit("empty"))
-            .when(corrupt.isNotNull() & F.json_object_keys(text).isNull(),
-                  F.lit("malformed")))
+            .when(suspect & F.json_object_keys(text).isNull(), F.lit("malformed")))
 
 
 def parse_fields(records: DataFrame, fields: list[tuple[str, str]],
@@ -85,7 +90,8 @@ def parse_fields(records: DataFrame, fields: list[tuple[str, str]],
         F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT,
                                    "mode": "PERMISSIVE"}).alias("_r"))
     parsed = parsed.withColumn(
-        "corrupt_reason", corrupt_reason(F.col("_text"), F.col(f"_r.{CORRUPT}")))
+        "corrupt_reason",
+        corrupt_reason(F.col("_text"), F.col("_r"), F.col(f"_r.{CORRUPT}")))
     ok = F.col("corrupt_reason").isNull()
     return parsed.select(
         *keep,
@@ -124,8 +130,9 @@ def corrupt_messages(records: DataFrame) -> DataFrame:
                         {"columnNameOfCorruptRecord": CORRUPT})
     return (records
             .select("partition", "offset", "timestamp", text.alias("raw"),
-                    probe.getField(CORRUPT).alias("_c"))
-            .withColumn("reason", corrupt_reason(F.col("raw"), F.col("_c")))
+                    probe.alias("_p"))
+            .withColumn("reason", corrupt_reason(F.col("raw"), F.col("_p"),
+                                                 F.col(f"_p.{CORRUPT}")))
             .where(F.col("reason").isNotNull())
             .select("partition", "offset", "timestamp", "reason", "raw"))
 
