@@ -183,23 +183,24 @@ def topic_read_with_headers(spark: SparkSession, tables_dir: str,
 
 def as_of_units(batch: DataFrame, base_map: DataFrame, updates: DataFrame) -> DataFrame:
     """Booking units of both parties of each trade message in effect at its
-    broker time."""
+    broker time.  Each message is parsed once; its two lookups carry the
+    message's position and id, so the answers regroup without a join."""
     trades_ = M.parse_trade_messages(batch)
-    requests = trades_.select(F.inline(F.array(
-        F.struct(F.struct("partition", "offset", F.lit(0).alias("side")).alias("_rid"),
-                 F.col("tradeUnit").alias("unit"), F.col("timestamp").alias("at")),
-        F.struct(F.struct("partition", "offset", F.lit(1).alias("side")).alias("_rid"),
-                 F.col("counterpartyTradeUnit").alias("unit"),
-                 F.col("timestamp").alias("at")))))
+
+    def request(side: int, unit: str):
+        rid = F.struct("partition", "offset", F.lit(side).alias("side"), "id")
+        return F.struct(rid.alias("_rid"), F.col(unit).alias("unit"),
+                        F.col("timestamp").alias("at"))
+
+    requests = trades_.select(F.inline(F.array(request(0, "tradeUnit"),
+                                               request(1, "counterpartyTradeUnit"))))
     values = units_as_of(requests, base_map, updates)
-    ids = trades_.select("partition", "offset", "id")
-    pivot = (values.groupBy(F.col("_rid.partition").alias("partition"),
-                            F.col("_rid.offset").alias("offset"))
-             .agg(F.max(F.when(F.col("_rid.side") == 0, F.col("value"))).alias("bookUnit"),
-                  F.max(F.when(F.col("_rid.side") == 1, F.col("value")))
-                  .alias("counterpartyBookUnit")))
-    return ids.join(pivot, ["partition", "offset"], "left").select(
-        "partition", "offset", "id", "bookUnit", "counterpartyBookUnit")
+    return (values.groupBy(F.col("_rid.partition").alias("partition"),
+                           F.col("_rid.offset").alias("offset"))
+            .agg(F.max("_rid.id").alias("id"),
+                 F.max(F.when(F.col("_rid.side") == 0, F.col("value"))).alias("bookUnit"),
+                 F.max(F.when(F.col("_rid.side") == 1, F.col("value")))
+                 .alias("counterpartyBookUnit")))
 
 
 def book_unit_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
