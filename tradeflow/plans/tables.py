@@ -50,8 +50,13 @@ def trade_load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trade_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted load lines with the trade ids they are appended under."""
-    return V.loads_with_ids(_checked(spark, tables_dir),
+    """Accepted load lines with the trade ids they are appended under.
+
+    The checked lines are used three times (explicit ids, new ids and the
+    largest accepted id), so they are computed once and checkpointed to the
+    shared checkpoint folder.
+    """
+    return V.loads_with_ids(_checked(spark, tables_dir).checkpoint(),
                             trades(spark, tables_dir).select("id"))
 
 
