@@ -52,12 +52,13 @@ def test_needles_are_literal_and_case_sensitive(spark):
 
 def test_safe_average_rules(spark):
     rows = [(1, "2", "3"), (2, " 7 ", "2"), (3, "7.9", "1"), (4, "5", "0"), (5, None, "1"),
-            (6, "", "1"), (7, "abc", "1"), (8, "1e3", "1"), (9, "-6", "+4"), (10, "5", " -0 ")]
+            (6, "", "1"), (7, "abc", "1"), (8, "1e3", "1"), (9, "-6", "+4"), (10, "5", " -0 "),
+            (11, "7\n", "1")]
     df = spark.createDataFrame(rows, "id bigint, total_score string, total_people string")
     got = {r.id: r.a for r in df.select("id", safe_average("total_score", "total_people")
                                         .alias("a")).collect()}
     assert got[1] == 2 / 3 and got[2] == 3.5 and got[9] == -1.5
-    assert all(got[i] == 0.0 for i in (3, 4, 5, 6, 7, 8, 10))
+    assert all(got[i] == 0.0 for i in (3, 4, 5, 6, 7, 8, 10, 11))
 
 
 def test_per_second_counts_add_up_to_cumulative_counts(spark, odd_dir):

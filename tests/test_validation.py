@@ -40,6 +40,9 @@ def test_load_rules_and_first_failing_column(spark):
         load_line(14, tradeType="t" * 21, tradePrice="12345678901234567.5"),
         load_line(15, tradePrice="1234567890123456"),
         load_line(16, investorId="1000000001          ", id="88"),
+        load_line(17, tradePrice="12.50\n"),
+        load_line(18, id="99\n"),
+        load_line(19, tradeTime="2026-09-01 10:00:00\n"),
     ]
     loads = spark.createDataFrame(lines, ", ".join(f"{c} {'bigint' if c in ('load_line', 'line_no') else 'string'}" for c in LOAD_COLS))
     table_ids = spark.createDataFrame([(55,), (60,)], "id bigint")
@@ -47,7 +50,8 @@ def test_load_rules_and_first_failing_column(spark):
     reasons = {k: r.reason for k, r in checked.items()}
     assert reasons == {1: None, 2: None, 3: "securityId", 4: "tradePrice", 5: "tradeVolume",
                        6: None, 7: "tradeTime", 8: "tradedate", 9: "id", 10: "id", 11: "id",
-                       12: "id", 13: "investorId", 14: "tradePrice", 15: "tradePrice", 16: None}
+                       12: "id", 13: "investorId", 14: "tradePrice", 15: "tradePrice", 16: None,
+                       17: "tradePrice", 18: "id", 19: "tradeTime"}
     assert checked[2].securityId == " " and checked[2].tradePrice == Decimal("0.00")
     assert checked[2].tradeTime is None and checked[6].tradeVolume == Decimal("-5.50")
     assert checked[16].investorId == "1000000001" and checked[16].id == 88

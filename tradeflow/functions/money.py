@@ -8,7 +8,7 @@ from tradeflow.schemas import CLEAR_NET, MONEY
 
 # Money text as the trade table accepts it: optional minus, digits and at
 # most two decimals.  Range is checked separately by the cast.
-MONEY_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+MONEY_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def clear_net(price: Column | str = "tradePrice",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 # Whole-number text: optional sign and decimal digits.
-WHOLE_NUMBER_TEXT = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def safe_average(score: Column | str, people: Column | str) -> Column:

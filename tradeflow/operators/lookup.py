@@ -2,9 +2,10 @@
 
 The map holds keys ``tradeUnit:<unit>`` and booking units as values.  A
 lookup is a many-to-one left equi-join on the prefixed key, so a miss keeps
-the row with NULL.  The map is broadcast only after its row count has been
-checked against a limit; a larger map falls back to a shuffle join, which
-adaptive execution may still turn into a broadcast at run time.
+the row with NULL.  The map is broadcast only when its size is known to be
+small: by Spark's size estimate against ``spark.sql.autoBroadcastJoinThreshold``
+(re-checked at run time by adaptive execution), or by a counted row bound
+when the caller gives one.  A larger map is joined by shuffle.
 """
 
 from __future__ import annotations
@@ -71,7 +72,7 @@ def lookup(df: DataFrame, unit_col: str, unit_map: DataFrame, out_col: str,
     ``checked`` means ``unit_map`` already went through :func:`checked_map`.
     """
     m = (unit_map if checked else checked_map(unit_map)).alias(f"_m_{out_col}")
-    joined = df.join(m, prefixed_key(F.col(unit_col), prefix)
+    joined = df.join(m, prefixed_key(df[unit_col], prefix)
                      == F.col(f"_m_{out_col}.key"), "left")
     return joined.select(*[df[c] for c in df.columns],
                          F.col(f"_m_{out_col}.value").alias(out_col))

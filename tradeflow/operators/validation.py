@@ -54,7 +54,7 @@ def check_trade_loads(loads: DataFrame, trade_ids: DataFrame) -> DataFrame:
     """
     raw_id = F.col("id")
     has_id = raw_id.isNotNull() & (raw_id != "")
-    id_value = F.when(has_id & raw_id.rlike("^[0-9]+$"), raw_id.try_cast("bigint"))
+    id_value = F.when(has_id & raw_id.rlike(r"^[0-9]+\z"), raw_id.try_cast("bigint"))
     lines = loads.withColumn("_id", id_value).withColumn("_has_id", has_id)
 
     # Only lines with an explicit id meet the id checks; the others (most

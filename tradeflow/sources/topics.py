@@ -52,7 +52,7 @@ def topic_filter(topic: str | None = None, topics: Sequence[str] | None = None,
     if topics is not None:
         return F.col("topic").isin(list(topics))
     if pattern is not None:
-        return F.col("topic").rlike(f"^(?:{pattern})$")
+        return F.col("topic").rlike(f"^(?:{pattern})\\z")
     return None
 
 
