@@ -45,7 +45,7 @@ def money(v):
 
 def bigint(v):
     s = text(v)
-    if s is None or not re.fullmatch(r"\s*[+-]?[0-9]+\s*", s):
+    if s is None or not re.fullmatch(r"-?[0-9]+", s):
         return None
     n = int(s)
     return n if -(2 ** 63) <= n < 2 ** 63 else None

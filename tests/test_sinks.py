@@ -10,24 +10,44 @@ from tradeflow.sources.tables import id_range_predicates, read_jdbc_table
 
 
 def test_trade_load_appends_once_and_quarantines(spark, tiny_dir, scratch):
-    table, quarantine, ledger = f"{scratch}/trades", f"{scratch}/rejects", f"{scratch}/ledger"
+    table, quarantine = f"{scratch}/trades", f"{scratch}/rejects"
     stored = spark.read.parquet(f"{tiny_dir}/trade_detail.parquet")
-    ST.append_table(stored, table, ["tradedate"])
+    ST.append_table(stored.withColumn("load_id", F.lit("initial")), table,
+                    ["tradedate", "load_id"])
     loads = spark.read.parquet(f"{tiny_dir}/trade_loads.parquet")
-    first = ST.load_trades(spark, loads, table, quarantine, ledger)
-    expect = PT.trade_table_load(spark, tiny_dir).count()
-    assert first["accepted"] == expect
+    first = ST.load_trades(spark, loads, table, quarantine)
+    expect = PT.trade_table_load(spark, tiny_dir)
+    assert first["accepted"] == expect.count()
     assert first["accepted"] + first["rejected"] == loads.count()
     after = spark.read.parquet(table)
-    assert after.count() == stored.count() + expect
-    assert after.groupBy("id").count().where("count > 1").count() == \
-        stored.groupBy("id").count().where("count > 1").count()
-    second = ST.load_trades(spark, loads, table, quarantine, ledger)
-    assert second == {"accepted": 0, "rejected": 0}
-    assert spark.read.parquet(table).count() == after.count()
+    after_rows = after.collect()
+    assert len(after_rows) == stored.count() + expect.count()
+    loaded_ids = after.where(F.col("load_id") != "initial").select("id")
+    assert sorted(loaded_ids.collect()) == sorted(expect.select("id").collect())
+    # the same load again rewrites the same rows: nothing is appended twice
+    second = ST.load_trades(spark, loads, table, quarantine)
+    assert (second["accepted"], second["rejected"]) == (first["accepted"], first["rejected"])
+    again = spark.read.parquet(table).collect()
+    assert sorted(again, key=str) == sorted(after_rows, key=str)
     assert spark.read.parquet(quarantine).count() == first["rejected"]
 
 
+def test_trade_load_recovers_from_a_partial_write(spark, tiny_dir, scratch):
+    table, quarantine = f"{scratch}/trades", f"{scratch}/rejects"
+    stored = spark.read.parquet(f"{tiny_dir}/trade_detail.parquet")
+    ST.append_table(stored.withColumn("load_id", F.lit("initial")), table,
+                    ["tradedate", "load_id"])
+    loads = spark.read.parquet(f"{tiny_dir}/trade_loads.parquet")
+    load_id = ST.load_identity(loads)
+    # a run that died after writing part of its rows (made up for the test)
+    partial = (PT.trade_table_load(spark, tiny_dir).drop("load_line").limit(5)
+               .withColumn("load_id", F.lit(load_id)))
+    partial.write.mode("append").partitionBy("tradedate", "load_id").parquet(table)
+    ST.load_trades(spark, loads, table, quarantine)
+    final = spark.read.parquet(table)
+    assert final.count() == stored.count() + PT.trade_table_load(spark, tiny_dir).count()
+
+
 def test_stock_book_load_counts(spark, odd_dir, scratch):
     book = spark.read.parquet(f"{odd_dir}/book_positions.parquet")
     stats = ST.load_stock_book(spark, book, f"{scratch}/book", f"{scratch}/quarantine")

@@ -48,7 +48,7 @@ def _convert(kind: str, c: Column) -> Column:
     if kind == "string":
         return c
     if kind == "bigint":
-        return c.try_cast("bigint")
+        return F.when(c.rlike(r"^-?[0-9]+\z"), c.try_cast("bigint"))
     if kind == "money":
         return exact_money(c)
     if kind == "timestamp_ntz":

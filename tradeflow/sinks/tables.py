@@ -20,8 +20,8 @@ CREATE TABLE IF NOT EXISTS {name} (
   id BIGINT, securityId STRING, investorId STRING, tradeUnit STRING,
   counterpartyInvestorId STRING, counterpartyTradeUnit STRING,
   tradePrice DECIMAL(17,2), tradeVolume DECIMAL(17,2), tradeType STRING,
-  tradeTime TIMESTAMP_NTZ, tradedate DATE)
-USING parquet PARTITIONED BY (tradedate) LOCATION '{location}'"""
+  tradeTime TIMESTAMP_NTZ, tradedate DATE, load_id STRING)
+USING parquet PARTITIONED BY (tradedate, load_id) LOCATION '{location}'"""
 
 STOCK_BOOK_DDL = """
 CREATE TABLE IF NOT EXISTS {name} (
@@ -33,7 +33,8 @@ USING parquet LOCATION '{location}'"""
 
 def create_tables(spark: SparkSession, database: str, location: str) -> None:
     """Create the database and the typed trade table (partitioned by trade
-    date) and stock book if they are absent.  Codes are ``STRING``: a
+    date, then by the load that wrote the rows) and stock book if they are
+    absent.  Codes are ``STRING``: a
     fixed-width char column would come back space-padded and break exact
     lookups.  Column rules are enforced by the loaders, not the tables."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
@@ -68,30 +69,46 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
         raise IOError(f"could not publish {src} as {dst}")
 
 
+def load_identity(loads: DataFrame) -> str:
+    """A stable id of a load: a hash of its sorted source file names."""
+    files = loads.agg(F.sort_array(F.collect_set("source_file")).alias("f")).first()["f"]
+    import hashlib
+    return hashlib.sha256("\n".join(files or []).encode("utf-8")).hexdigest()[:16]
+
+
 def load_trades(spark: SparkSession, loads: DataFrame, trade_table: str,
-                quarantine: str, ledger: str) -> dict[str, int]:
+                quarantine: str, load_id: str | None = None) -> dict[str, int]:
     """Validate load lines, append accepted ones with ids to the trade table
-    (partitioned by ``tradedate``) and write rejects with their reason.
-
-    ``ledger`` records the (source_file, line_no) of every line already
-    handled, so running the same load again appends nothing.
+    and write rejects with their reason to the quarantine table.
+
+    Each load writes only its own ``load_id`` partitions (below the trade
+    date in the trade table) with dynamic partition overwrite, and its ids
+    are computed against the table without that load's rows.  Running the
+    same load again, after a success or a failure part-way, therefore
+    rewrites exactly the same rows: nothing is appended twice and nothing
+    is lost.  Any write failure raises.
     """
-    trades = (spark.read.parquet(trade_table) if path_exists(spark, trade_table)
-              else spark.createDataFrame([], "id bigint"))
-    if path_exists(spark, ledger):
-        done = spark.read.parquet(ledger).select("source_file", "line_no")
-        loads = loads.join(done, ["source_file", "line_no"], "left_anti")
+    load_id = load_id or load_identity(loads)
+    if path_exists(spark, trade_table):
+        trades = spark.read.parquet(trade_table)
+        if "load_id" in trades.columns:
+            trades = trades.where(F.col("load_id").isNull() | (F.col("load_id") != load_id))
+    else:
+        trades = spark.createDataFrame([], "id bigint")
+    # Both are materialized before writing: the ids depend on the table this
+    # job is about to write to.
     checked = V.check_trade_loads(loads, trades.select("id")).checkpoint()
     accepted = V.loads_with_ids(checked, trades.select("id")).checkpoint()
     # Sorted inside each date partition so row-group statistics let readers
     # skip data when filtering by security or investor.
-    append_table(accepted.drop("load_line").repartition("tradedate")
-                 .sortWithinPartitions("securityId", "investorId"),
-                 trade_table, ["tradedate"])
-    rejected = V.rejected_loads(checked)
-    append_table(rejected, quarantine)
-    append_table(checked.select("source_file", "line_no", "load_line"), ledger)
-    return {"accepted": accepted.count(), "rejected": rejected.count()}
+    rows = (accepted.drop("load_line").withColumn("load_id", F.lit(load_id))
+            .repartition("tradedate").sortWithinPartitions("securityId", "investorId"))
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("tradedate", "load_id").parquet(trade_table))
+    rejected = V.rejected_loads(checked).withColumn("load_id", F.lit(load_id))
+    (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("load_id").parquet(quarantine))
+    return {"accepted": accepted.count(), "rejected": rejected.count(), "load_id": load_id}
 
 
 def load_stock_book(spark: SparkSession, book: DataFrame, table: str,
