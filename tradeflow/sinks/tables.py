@@ -114,14 +114,15 @@ def load_trades(spark: SparkSession, loads: DataFrame, trade_table: str,
 def load_stock_book(spark: SparkSession, book: DataFrame, table: str,
                     quarantine: str) -> dict[str, int]:
     """Load trimmed positions, one row per key; every row of a conflicting
-    key goes to quarantine.  Returns loaded, collapsed and quarantined
-    counts."""
+    key goes to quarantine.  Both outputs are replaced as a whole, so a
+    re-run gives the same tables.  Returns loaded, collapsed and
+    quarantined counts."""
     groups = V.position_groups(book).checkpoint()
     loaded = groups.where(F.col("distinct_rows") == 1)
     loaded.select(*V.STOCK_BOOK_COLUMNS).write.mode("overwrite").parquet(table)
     bad = groups.where(F.col("distinct_rows") > 1).select(*STOCK_BOOK_KEY)
     conflicts = V.trimmed_positions(book).join(bad, STOCK_BOOK_KEY, "left_semi")
-    append_table(conflicts, quarantine)
+    conflicts.write.mode("overwrite").parquet(quarantine)
     stats = loaded.agg(F.count(F.lit(1)).alias("keys"),
                        F.sum(F.col("rows") - 1).alias("collapsed")).first()
     return {"loaded": int(stats["keys"] or 0), "collapsed": int(stats["collapsed"] or 0),
