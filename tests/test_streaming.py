@@ -65,8 +65,13 @@ def test_detail_stream_publishes_every_message_once(spark, odd_dir, scratch):
     split_log(odd_dir, f"{scratch}/log", 3)
     units = lambda: spark.read.parquet(f"{odd_dir}/unit_params.parquet")
     q = SC.start_detail(stream_log(spark, f"{scratch}/log"), units, f"{scratch}/ck",
-                        log_dir=f"{scratch}/topics", detail_dir=f"{scratch}/detail")
+                        log_dir=f"{scratch}/topics", detail_dir=f"{scratch}/detail",
+                        quarantine_dir=f"{scratch}/quarantine")
     drain([q])
+    quarantined = spark.read.parquet(f"{scratch}/quarantine")
+    corrupt = M.corrupt_messages(spark.read.parquet(f"{scratch}/log")
+                                 .where(F.col("topic") == TRADE_TOPIC))
+    assert quarantined.count() == corrupt.count() > 0
     trades = brute.topic_rows(odd_dir, TRADE_TOPIC)
     detail = spark.read.parquet(f"{scratch}/detail")
     assert detail.count() == len(trades)

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tradeflow.functions.jsonenc import json_value
 from tradeflow.operators.clearing import clearing_legs, enrich_trades
-from tradeflow.operators.messages import parse_trade_messages
+from tradeflow.operators.messages import corrupt_messages, parse_trade_messages
 from tradeflow.operators.totals import amount_by_card_type, volume_by_security
 from tradeflow.schemas import (BOOK_DETAIL_TOPIC, BOOK_SUM_TOPIC, CARD_TOTALS_TOPIC,
                                CLEAR_DETAIL_TOPIC, ENRICHED, ENRICHED_COLUMNS,
@@ -82,10 +82,18 @@ def start_detail(records: DataFrame, load_map: Callable[[], DataFrame],
                  checkpoint: str, *, servers: str | None = None,
                  log_dir: str | None = None, detail_dir: str | None = None,
                  legs_dir: str | None = None, with_legs: bool = True,
+                 quarantine_dir: str | None = None,
                  trigger: str | None = "available_now") -> StreamingQuery:
-    """Detail and legs from one read of the trade records stream."""
+    """Detail and legs from one read of the trade records stream.
+
+    With ``quarantine_dir`` the batch's unreadable messages are also written
+    there with their reason; the detail and legs still carry them as rows
+    of NULL fields, so the clearing outputs do not depend on the quarantine.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if quarantine_dir:
+            write_batch(corrupt_messages(batch), quarantine_dir, batch_id)
         detail = book_detail(batch, load_map()).persist()
         try:
             publish(book_detail_messages(detail), BOOK_DETAIL_TOPIC,
