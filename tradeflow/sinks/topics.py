@@ -8,7 +8,7 @@ keeping the latest row per key gives what a compacted topic would hold.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 
 def encode_messages(df: DataFrame, value: Column, key: Column | None = None,
@@ -41,7 +41,13 @@ def read_published(spark: SparkSession, log_dir: str, topic: str) -> DataFrame:
 
 def latest_per_key(published: DataFrame, key: list[str],
                    order: str = "batch") -> DataFrame:
-    """The last published row of each key, as a compacted topic keeps it."""
-    w = Window.partitionBy(*key).orderBy(F.col(order).desc())
-    return (published.withColumn("_rn", F.row_number().over(w))
-            .where(F.col("_rn") == 1).drop("_rn", order))
+    """The last published row of each key, as a compacted topic keeps it.
+
+    An aggregate rather than a window: the latest row is picked partially on
+    the map side, so a key published in many batches is combined before the
+    shuffle.  NULL keys form one group.
+    """
+    others = [c for c in published.columns if c not in key and c != order]
+    latest = F.max_by(F.struct(*others), F.col(order)).alias("_latest")
+    return (published.groupBy(*key).agg(latest)
+            .select(*key, *[F.col(f"_latest.{c}").alias(c) for c in others]))
