@@ -161,7 +161,7 @@ def units_as_of(requests: DataFrame, unit_map: DataFrame, updates: DataFrame,
     # windows over its own units' writes, not the whole write history.
     upd = (updates.select("key", F.col("updated_at").alias("t"), "seq", "value")
            .join(req.select("key").distinct(), "key", "left_semi"))
-    day = F.date_trunc(bucket, F.col("t"))
+    slot = F.date_trunc(bucket, F.col("t"))
 
     merged = (
         req.select("_rid", "key", "t", F.lit(1).alias("_kind"),
@@ -169,31 +169,31 @@ def units_as_of(requests: DataFrame, unit_map: DataFrame, updates: DataFrame,
                    F.lit(None).cast("string").alias("value"))
         .unionByName(upd.select(F.lit(None).cast(req.schema["_rid"].dataType).alias("_rid"),
                                 "key", "t", F.lit(0).alias("_kind"), "seq", "value"))
-        .withColumn("_day", day))
+        .withColumn("_slot", slot))
     # Writes sort before requests at the same time: a write at t applies at t.
-    same_day = Window.partitionBy("key", "_day").orderBy("t", "_kind", "seq") \
+    same_slot = Window.partitionBy("key", "_slot").orderBy("t", "_kind", "seq") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     filled = (merged
-              .withColumn("_same_day", F.last("value", ignorenulls=True).over(same_day))
+              .withColumn("_same_slot", F.last("value", ignorenulls=True).over(same_slot))
               .where(F.col("_kind") == 1))
 
     # Last write of each (key, bucket), carried to later buckets of the key.
-    day_last = (upd.withColumn("_day", day).groupBy("key", "_day")
+    slot_last = (upd.withColumn("_slot", slot).groupBy("key", "_slot")
                 .agg(F.max_by("value", F.struct("t", "seq")).alias("_dv")))
-    req_days = filled.select("key", "_day").distinct()
-    carry_w = Window.partitionBy("key").orderBy("_day", "_k") \
+    req_slots = filled.select("key", "_slot").distinct()
+    carry_w = Window.partitionBy("key").orderBy("_slot", "_k") \
         .rowsBetween(Window.unboundedPreceding, -1)
     # A request bucket sorts before that bucket's writes, so only earlier
     # buckets count.
-    carried = (day_last.select("key", "_day", F.lit(1).alias("_k"), "_dv")
-               .unionByName(req_days.select("key", "_day", F.lit(0).alias("_k"),
+    carried = (slot_last.select("key", "_slot", F.lit(1).alias("_k"), "_dv")
+               .unionByName(req_slots.select("key", "_slot", F.lit(0).alias("_k"),
                                             F.lit(None).cast("string").alias("_dv")))
                .withColumn("_earlier", F.last("_dv", ignorenulls=True).over(carry_w))
                .where(F.col("_k") == 0)
-               .select("key", "_day", "_earlier"))
+               .select("key", "_slot", "_earlier"))
 
     base = checked_map(unit_map).select("key", F.col("value").alias("_base"))
-    out = (filled.join(carried, ["key", "_day"], "left")
+    out = (filled.join(carried, ["key", "_slot"], "left")
            .join(base, "key", "left"))
-    value = F.coalesce(F.col("_same_day"), F.col("_earlier"), F.col("_base"))
+    value = F.coalesce(F.col("_same_slot"), F.col("_earlier"), F.col("_base"))
     return out.select("_rid", value.alias("value")).unionByName(unmatched)
