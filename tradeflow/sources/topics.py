@@ -20,10 +20,15 @@ def read_kafka(spark: SparkSession, servers: str, *, topic: str | None = None,
                topics: Sequence[str] | None = None, pattern: str | None = None,
                starting_offsets: str = "earliest", headers: bool = False,
                stream: bool = True,
-               max_offsets_per_trigger: int | None = None) -> DataFrame:
+               max_offsets_per_trigger: int | None = None,
+               min_partitions: int | None = None) -> DataFrame:
     """Subscribe to one topic, a list of topics or a name pattern.
 
-    Needs the Spark Kafka connector on the class path.
+    A micro-batch gets one task per topic partition unless
+    ``min_partitions`` asks Spark to split the offset ranges further; set it
+    near the cluster's core count when a topic has few partitions, so that
+    parsing and enrichment use the whole cluster without a shuffle.  Needs
+    the Spark Kafka connector on the class path.
     """
     reader = spark.readStream if stream else spark.read
     reader = reader.format("kafka").option("kafka.bootstrap.servers", servers)
@@ -40,6 +45,8 @@ def read_kafka(spark: SparkSession, servers: str, *, topic: str | None = None,
         reader = reader.option("includeHeaders", "true")
     if max_offsets_per_trigger and stream:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     return reader.load()
 
 
