@@ -225,3 +225,22 @@ def test_totals_can_share_one_key(spark):
     df = spark.createDataFrame([("A", 1), ("B", 2)], "securityId string, total_transaction_amount int")
     keys = {r.key for r in SC.totals_messages(df, "securityId", constant_key="100").collect()}
     assert keys == {"100"}
+
+
+def test_start_clearing_runs_both_queries_together(spark, odd_dir, scratch):
+    split_log(odd_dir, f"{scratch}/log", 2)
+    units = lambda: spark.read.parquet(f"{odd_dir}/unit_params.parquet")
+    queries = SC.start_clearing(stream_log(spark, f"{scratch}/log"),
+                                stream_log(spark, f"{scratch}/log"), units,
+                                f"{scratch}/ck", log_dir=f"{scratch}/topics",
+                                out_dir=f"{scratch}/out")
+    assert set(queries) == {"detail", "totals"}
+    assert all(q.isActive or q.exception() is None for q in queries.values())
+    drain(queries.values())
+    n = len(brute.topic_rows(odd_dir, TRADE_TOPIC))
+    assert spark.read.parquet(f"{scratch}/out/detail").count() == n
+    assert spark.read.parquet(f"{scratch}/out/legs").count() == 2 * n
+    streamed = latest_per_key(spark.read.parquet(f"{scratch}/out/totals"), ["securityId"])
+    batch = TT.volume_by_security(M.parse_trade_messages(
+        spark.read.parquet(f"{scratch}/log").where(F.col("topic") == TRADE_TOPIC)))
+    assert sorted(streamed.collect(), key=str) == sorted(batch.collect(), key=str)
