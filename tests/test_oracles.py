@@ -39,6 +39,7 @@ CASES = [
     (PT.position_booking, PT.POSITION_BOOKING_SQL),
     (PT.position_reconciliation, PT.POSITION_RECONCILIATION_SQL),
     (PT.position_movement_by_day, PT.POSITION_MOVEMENT_BY_DAY_SQL),
+    (PT.unit_map_changes, PT.UNIT_MAP_CHANGES_SQL),
     (PX.line_tokens, PX.LINE_TOKENS_SQL),
     (PX.lines_with_needle, PX.LINES_WITH_NEEDLE_SQL),
     (PX.line_needle_counts, PX.LINE_NEEDLE_COUNTS_SQL),

@@ -126,3 +126,17 @@ def test_sequence_numbers_keep_rows_with_null_order_keys(spark):
     got = sequence_numbers(df, [], ["source_file", "line_no", "load_line"],
                            [F.col("source_file"), F.floor(F.col("line_no") / 2)], "k")
     assert sorted((r.load_line, r.k) for r in got.collect()) == [(1, 2), (2, 3), (3, 4), (4, 1)]
+
+
+def test_map_changes_with_tiny_buckets_and_ties(spark):
+    from tradeflow.operators.lookup import map_changes
+    utc = dt.timezone.utc
+    t = lambda d, h: dt.datetime(2026, 9, d, h, tzinfo=utc)
+    # made-up map and writes
+    base = spark.createDataFrame([("k1", "A"), ("k2", "B")], "key string, value string")
+    upd = spark.createDataFrame(
+        [(1, "k1", "A", t(1, 9)), (2, "k1", "C", t(1, 9)), (3, "k1", "C", t(3, 9)),
+         (4, "k1", "D", t(5, 9)), (5, "k3", "E", t(2, 9)), (6, "k2", "B ", t(2, 9))],
+        "seq bigint, key string, value string, updated_at timestamp")
+    got = sorted((r.seq, r.before, r.after) for r in map_changes(base, upd, "hour").collect())
+    assert got == [(2, "A", "C"), (4, "C", "D"), (5, None, "E"), (6, "B", "B ")]

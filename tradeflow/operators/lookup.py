@@ -134,6 +134,33 @@ def upsert_map(current: DataFrame, updates: DataFrame) -> DataFrame:
             .select("key", F.coalesce("_new", "_old").alias("value")))
 
 
+def map_changes(base: DataFrame, updates: DataFrame, bucket: str = "day") -> DataFrame:
+    """Each logged write that changed its key's value, with the value before
+    and after.
+
+    Writes of a key are ordered by (``updated_at``, ``seq``); the value
+    before a write is the previous write's, or the base map's for a key's
+    first write (NULL when the key is new).  Writes that repeat the current
+    value are left out.  Skew-safe: writes are ordered inside (key, time
+    bucket) and the first write of a bucket takes the last value of the
+    key's earlier buckets from a table bounded by keys x buckets.
+    """
+    u = updates.select("key", "seq", "updated_at", "value",
+                       F.date_trunc(bucket, F.col("updated_at")).alias("_slot"))
+    local = u.withColumn("_prev", F.lag("value").over(
+        Window.partitionBy("key", "_slot").orderBy("updated_at", "seq")))
+    last = (u.groupBy("key", "_slot")
+            .agg(F.max_by("value", F.struct("updated_at", "seq")).alias("_last")))
+    carry = last.select("key", "_slot", F.lag("_last").over(
+        Window.partitionBy("key").orderBy("_slot")).alias("_carry"))
+    prior = base.select("key", F.col("value").alias("_base"))
+    before = F.coalesce("_prev", "_carry", "_base")
+    return (local.join(carry, ["key", "_slot"], "left").join(prior, "key", "left")
+            .select("key", "seq", "updated_at", before.alias("before"),
+                    F.col("value").alias("after"))
+            .where(~F.col("before").eqNullSafe(F.col("after"))))
+
+
 def units_as_of(requests: DataFrame, unit_map: DataFrame, updates: DataFrame,
                 prefix: str = UNIT_KEY_PREFIX, bucket: str = "hour") -> DataFrame:
     """Booking unit in effect for each (``_rid``, ``unit``, ``at``) request.

@@ -93,6 +93,13 @@ def unit_map_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
                         read_table(spark, tables_dir, "unit_updates"))
 
 
+def unit_map_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every logged map write that changed a unit's booking unit, with the
+    value before and after it."""
+    return L.map_changes(read_table(spark, tables_dir, "unit_params"),
+                         read_table(spark, tables_dir, "unit_updates"))
+
+
 def trade_table_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One unkeyed JSON message per stored trade, as published to the
     trade topic."""
@@ -272,6 +279,15 @@ WITH latest AS (
 SELECT coalesce(l.key, p.key) AS key, coalesce(l.value, p.value) AS value
 FROM unit_params p FULL OUTER JOIN latest l ON p.key = l.key"""
 
+UNIT_MAP_CHANGES_SQL = """
+WITH w AS (
+  SELECT key, seq, updated_at, value,
+         lag(value) OVER (PARTITION BY key ORDER BY updated_at, seq) AS prev
+  FROM unit_updates)
+SELECT w.key, w.seq, w.updated_at, coalesce(w.prev, p.value) AS before, w.value AS after
+FROM w LEFT JOIN unit_params p ON p.key = w.key
+WHERE coalesce(w.prev, p.value) IS DISTINCT FROM w.value"""
+
 _MOVES_SQL = """
   SELECT rtrim(securityId, ' ') AS securityId, rtrim(investorId, ' ') AS investorId,
          rtrim(bookUnit, ' ') AS stockBookUnit, CAST(sum(tradeVolume) AS DECIMAL(27,2)) AS movement
