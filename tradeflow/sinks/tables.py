@@ -70,10 +70,11 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
 
 
 def load_identity(loads: DataFrame) -> str:
-    """A stable id of a load: a hash of its sorted source file names."""
-    files = loads.agg(F.sort_array(F.collect_set("source_file")).alias("f")).first()["f"]
-    import hashlib
-    return hashlib.sha256("\n".join(files or []).encode("utf-8")).hexdigest()[:16]
+    """A stable id of a load: a hash of its sorted source file names,
+    computed on the cluster (only the id reaches the driver)."""
+    files = F.sort_array(F.collect_set("source_file"))
+    return loads.agg(F.substring(F.sha2(F.concat_ws("\n", files), 256), 1, 16)
+                     .alias("id")).first()["id"]
 
 
 def load_trades(spark: SparkSession, loads: DataFrame, trade_table: str,
