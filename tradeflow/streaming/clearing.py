@@ -9,7 +9,9 @@ of publishing wrong units.
 
 Security totals are all-time running sums kept in the checkpointed state
 store (they never expire) and published on every change to ``bookSum``.
-Both queries start together, each with its own checkpoint.
+Both queries start together, each with its own checkpoint
+(:func:`start_clearing`).  :func:`start_single_read_clearing` instead feeds
+all three outputs from one query, carrying the totals from batch to batch.
 """
 
 from __future__ import annotations
@@ -62,6 +64,7 @@ def detail_legs(detail: DataFrame) -> DataFrame:
 
 
 def leg_messages(legs: DataFrame) -> DataFrame:
+    """Keyed ``clearDetail`` messages: key the trade id, value the leg."""
     return encode_messages(
         legs, json_value(*[c for c in LEG_OUTPUT_COLUMNS if c not in ("partition", "offset")]),
         key=F.col("id").cast("string"), keep=("partition", "offset"))
