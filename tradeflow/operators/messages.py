@@ -109,16 +109,19 @@ def parse_trade_messages(records: DataFrame,
 
 def parse_stock_book_messages(records: DataFrame,
                               keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+    """Position messages as typed stock book rows."""
     return parse_fields(records, STOCK_BOOK_FIELDS, list(keep))
 
 
 def parse_card_payments(records: DataFrame,
                         keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+    """Card payment messages as typed payment rows."""
     return parse_fields(records, CARD_PAYMENT_FIELDS, list(keep))
 
 
 def parse_people(records: DataFrame,
                  keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+    """Person messages as name, age and sex text."""
     return parse_fields(records, PERSON_FIELDS, list(keep))
 
 

@@ -66,6 +66,7 @@ def sorted_pairs(lines: DataFrame, id_col: str = "line_id") -> DataFrame:
 
 
 def capitalized_lines(lines: DataFrame, id_col: str = "line_id") -> DataFrame:
+    """Every line with its words capitalised."""
     return lines.select(id_col, capitalize_words("value").alias("capitalized"))
 
 

@@ -90,10 +90,12 @@ def check_trade_loads(loads: DataFrame, trade_ids: DataFrame) -> DataFrame:
 
 
 def accepted_loads(checked: DataFrame) -> DataFrame:
+    """Checked load lines that pass every rule, typed."""
     return checked.where(F.col("reason").isNull()).select("load_line", *TRADE_COLUMNS)
 
 
 def rejected_loads(checked: DataFrame) -> DataFrame:
+    """Checked load lines that fail, with the first failing column."""
     return checked.where(F.col("reason").isNotNull()).select(
         "load_line", "source_file", "line_no", "reason")
 

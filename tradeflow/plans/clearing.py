@@ -15,14 +15,17 @@ from tradeflow.sources.tables import read_table
 
 
 def trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored trade table."""
     return read_table(spark, tables_dir, "trade_detail")
 
 
 def unit_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored unit map."""
     return read_table(spark, tables_dir, "unit_params")
 
 
 def enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored trades with booking units and clearing amounts."""
     return C.enrich_trades(trades(spark, tables_dir), unit_map(spark, tables_dir))
 
 

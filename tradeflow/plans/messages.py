@@ -14,6 +14,7 @@ from tradeflow.streaming.clearing import book_detail, book_detail_messages
 
 
 def topic(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One topic of the stored log, read as a table."""
     return read_topic_log(spark, tables_dir, topic=name)
 
 

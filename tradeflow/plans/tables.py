@@ -15,10 +15,12 @@ from tradeflow.sources.tables import read_table
 
 
 def positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored stock book."""
     return read_table(spark, tables_dir, "book_positions")
 
 
 def loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw trade load lines."""
     return read_table(spark, tables_dir, "trade_loads")
 
 

@@ -10,6 +10,7 @@ from tradeflow.sources.tables import read_table
 
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored text lines."""
     return read_table(spark, tables_dir, "text_lines")
 
 

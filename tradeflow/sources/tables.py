@@ -16,6 +16,7 @@ def from_rows(spark: SparkSession, rows: list, schema) -> DataFrame:
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Location of table ``name`` in a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
