@@ -244,3 +244,21 @@ def test_start_clearing_runs_both_queries_together(spark, odd_dir, scratch):
     batch = TT.volume_by_security(M.parse_trade_messages(
         spark.read.parquet(f"{scratch}/log").where(F.col("topic") == TRADE_TOPIC)))
     assert sorted(streamed.collect(), key=str) == sorted(batch.collect(), key=str)
+
+
+def test_first_deliveries_resume_without_double_counting(spark, odd_dir, scratch):
+    src = f"{scratch}/log"
+    split_log(odd_dir, f"{scratch}/all", 3)
+    os.makedirs(src)
+    os.link(f"{scratch}/all/part-000.parquet", f"{src}/part-000.parquet")
+    drain([SC.start_first_deliveries(stream_log(spark, src), f"{scratch}/ids", f"{scratch}/ck")])
+    for i in (1, 2):
+        os.link(f"{scratch}/all/part-{i:03d}.parquet", f"{src}/part-{i:03d}.parquet")
+    drain([SC.start_first_deliveries(stream_log(spark, src), f"{scratch}/ids", f"{scratch}/ck")])
+    got = {r.id: (r.first.partition, r.first.offset, r.deliveries) for r in
+           latest_per_key(spark.read.parquet(f"{scratch}/ids"), ["id"]).collect()}
+    want = {r.id: (r.first_partition, r.first_offset, r.deliveries) for r in
+            M.first_deliveries(M.parse_trade_messages(
+                spark.read.parquet(f"{scratch}/all").where(F.col("topic") == TRADE_TOPIC)))
+            .collect()}
+    assert got == want

@@ -86,27 +86,12 @@ def card_payment_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _first_delivery_state(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
-    """Per trade id, the earliest delivery so far and the delivery count,
-    kept in the checkpointed state store and emitted when it changes."""
+    """Per trade id, the earliest delivery and the delivery count, from the
+    stream's checkpointed state."""
     run = new_run_folder(spark, job)
-    parsed = M.parse_trade_messages(_trade_stream(spark, tables_dir))
-    state = (parsed.where(F.col("id").isNotNull()).groupBy("id")
-             .agg(F.min(F.struct("timestamp", "partition", "offset", "securityId",
-                                 "tradeVolume")).alias("first"),
-                  F.count(F.lit(1)).alias("deliveries")))
-    q = start_batches(state, lambda b, i: write_batch(b, f"{run}/ids", i),
-                      f"{run}/checkpoint", mode="update")
-    drain([q])
-    schema = T.StructType([
-        T.StructField("id", T.LongType()),
-        T.StructField("first", T.StructType([
-            T.StructField("timestamp", T.TimestampType()),
-            T.StructField("partition", T.IntegerType()),
-            T.StructField("offset", T.LongType()),
-            T.StructField("securityId", T.StringType()),
-            T.StructField("tradeVolume", T.DecimalType(17, 2))])),
-        T.StructField("deliveries", T.LongType())])
-    return latest_per_key(_read_batches(spark, f"{run}/ids", schema), ["id"])
+    drain([SC.start_first_deliveries(_trade_stream(spark, tables_dir), f"{run}/ids",
+                                     f"{run}/checkpoint")])
+    return latest_per_key(_read_batches(spark, f"{run}/ids", SC.FIRST_DELIVERY_SCHEMA), ["id"])
 
 
 def trade_message_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

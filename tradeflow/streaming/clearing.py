@@ -246,3 +246,33 @@ def published_counts(spark, out_dir: str) -> DataFrame:
     for p in parts[1:]:
         result = result.unionByName(p)
     return result
+
+
+FIRST_DELIVERY_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("first", T.StructType([
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("securityId", T.StringType()),
+        T.StructField("tradeVolume", ENRICHED["tradeVolume"].dataType)])),
+    T.StructField("deliveries", T.LongType())])
+
+
+def start_first_deliveries(records: DataFrame, out_dir: str, checkpoint: str, *,
+                           trigger: str | None = "available_now") -> StreamingQuery:
+    """Per trade id, the earliest delivery so far (by broker time, then
+    partition, then offset) with its security and volume, and the number of
+    deliveries, kept in the checkpointed state store.
+
+    Every change is written to ``<out_dir>/batch=<id>``; the latest row per
+    id across batches is the current state.  Messages without an id are
+    left out.
+    """
+    parsed = parse_trade_messages(records)
+    state = (parsed.where(F.col("id").isNotNull()).groupBy("id")
+             .agg(F.min(F.struct("timestamp", "partition", "offset", "securityId",
+                                 "tradeVolume")).alias("first"),
+                  F.count(F.lit(1)).alias("deliveries")))
+    return start_batches(state, lambda b, i: write_batch(b, out_dir, i), checkpoint,
+                         mode="update", trigger=trigger)
