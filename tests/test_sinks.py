@@ -141,7 +141,7 @@ def test_generated_unit_map_and_scalar_function(spark):
 
 def test_word_count_per_batch_stream_carries_nothing_over(spark, scratch):
     import os
-    from tradeflow.streaming.clearing import start_word_count_per_batch
+    from tradeflow.streaming.text import start_word_count_per_batch
     from tradeflow.streaming.runner import drain
     src = f"{scratch}/lines"
     os.makedirs(src)

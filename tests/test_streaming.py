@@ -262,3 +262,27 @@ def test_first_deliveries_resume_without_double_counting(spark, odd_dir, scratch
                 spark.read.parquet(f"{scratch}/all").where(F.col("topic") == TRADE_TOPIC)))
             .collect()}
     assert got == want
+
+
+def test_word_counts_resume_after_restart(spark, scratch):
+    from tradeflow.operators.text import word_count
+    from tradeflow.streaming.text import start_word_counts
+    src = f"{scratch}/lines"
+    os.makedirs(src)
+    # made-up text files arriving in two rounds
+    texts = ["a b  a", "B b.\tb", "", " a "]
+    def write(i):
+        with open(f"{src}/f{i}.txt", "w") as fh:
+            fh.write(texts[i] + "\n")
+    write(0)
+    write(1)
+    lines = lambda: spark.readStream.option("maxFilesPerTrigger", "1").text(src)
+    drain([start_word_counts(lines(), f"{scratch}/out", f"{scratch}/ck")])
+    write(2)
+    write(3)
+    drain([start_word_counts(lines(), f"{scratch}/out", f"{scratch}/ck")])
+    out = spark.read.parquet(f"{scratch}/out")
+    last = out.agg(F.max("batch")).first()[0]
+    got = {r.word: r["count"] for r in out.where(F.col("batch") == last).collect()}
+    want = {r.word: r["count"] for r in word_count(spark.read.text(src)).collect()}
+    assert got == want and last == 3

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from tradeflow.operators import messages as M
-from tradeflow.operators import text as X
 from tradeflow.operators.lookup import units_as_of
 from tradeflow.operators.ranking import DEFAULT_BUCKET_SPAN, sequence_numbers
 from tradeflow.plans.clearing import trades, unit_map
@@ -24,6 +23,7 @@ from tradeflow.sinks.topics import latest_per_key
 from tradeflow.sources.tables import read_table, stream_table
 from tradeflow.sources.topics import read_topic_log
 from tradeflow.streaming import clearing as SC
+from tradeflow.streaming import text as ST
 from tradeflow.streaming.runner import drain, start_batches, start_files, write_batch
 
 
@@ -114,9 +114,7 @@ def streaming_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     returns the table of the last trigger."""
     run = new_run_folder(spark, "streaming_word_count")
     lines = stream_table(spark, tables_dir, "text_lines").select("value")
-    q = start_batches(X.word_count(lines), lambda b, i: write_batch(b, f"{run}/counts", i),
-                      f"{run}/checkpoint", mode="complete")
-    drain([q])
+    drain([ST.start_word_counts(lines, f"{run}/counts", f"{run}/checkpoint")])
     schema = T.StructType([T.StructField("word", T.StringType()),
                            T.StructField("count", T.LongType())])
     out = _read_batches(spark, f"{run}/counts", schema)

@@ -168,19 +168,6 @@ def start_clearing(records_for_detail: DataFrame, records_for_totals: DataFrame,
     return {"detail": detail, "totals": totals}
 
 
-def start_word_count_per_batch(lines: DataFrame, folder: str, checkpoint: str, *,
-                               trigger: str | None = "1 second") -> StreamingQuery:
-    """Word counts of each micro-batch on its own, nothing carried over:
-    every batch is counted in ``foreachBatch`` and written to its own
-    ``batch=<id>`` folder."""
-    from tradeflow.operators.text import word_count
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(word_count(batch), folder, batch_id)
-
-    return start_batches(lines, handle, checkpoint, trigger=trigger)
-
-
 SINGLE_READ_OUTPUTS = (BOOK_DETAIL_TOPIC, CLEAR_DETAIL_TOPIC, BOOK_SUM_TOPIC)
 
 
