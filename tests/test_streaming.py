@@ -286,3 +286,23 @@ def test_word_counts_resume_after_restart(spark, scratch):
     got = {r.word: r["count"] for r in out.where(F.col("batch") == last).collect()}
     want = {r.word: r["count"] for r in word_count(spark.read.text(src)).collect()}
     assert got == want and last == 3
+
+
+def test_line_stream_replays_from_checkpoint_without_loss_or_repeats(spark, scratch):
+    from tradeflow.sources.text import read_line_stream
+    from tradeflow.streaming.runner import start_files
+    src = f"{scratch}/lines"
+    os.makedirs(src)
+    # made-up text files arriving in two rounds, with empty and repeated lines
+    files = {0: "x y\n\nx y\n", 1: "\tz \n", 2: "last\n"}
+    for i in (0, 1):
+        with open(f"{src}/f{i}.txt", "w") as fh:
+            fh.write(files[i])
+    run = lambda: drain([start_files(read_line_stream(spark, src, max_files_per_trigger=1),
+                                     f"{scratch}/out", f"{scratch}/ck")])
+    run()
+    with open(f"{src}/f2.txt", "w") as fh:
+        fh.write(files[2])
+    run()
+    got = sorted(r.value for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert got == sorted(["x y", "", "x y", "\tz ", "last"])
