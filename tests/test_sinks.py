@@ -156,3 +156,17 @@ def test_word_count_per_batch_stream_carries_nothing_over(spark, scratch):
         per_batch.setdefault(r.batch, {})[r.word] = r["count"]
     assert sorted(per_batch) == [0, 1]
     assert sorted(per_batch.values(), key=len) == [{"a": 2, "b": 1}, {"b": 1, "": 1, "c": 1}]
+
+
+def test_trade_table_scan_from_a_database_by_id_ranges(spark, tiny_dir):
+    # embedded in-memory Derby: no server, no port
+    url = "jdbc:derby:memory:tradeflow_trades;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    stored = spark.read.parquet(f"{tiny_dir}/trade_detail.parquet").select(
+        F.col("id").alias("ID"), F.col("securityId").alias("SECURITYID"),
+        F.col("tradeVolume").alias("TRADEVOLUME"))
+    stored.write.jdbc(url, "TRADE_DETAIL", mode="overwrite", properties=props)
+    scanned = PT.trade_table_scan(spark, tiny_dir, jdbc_url=url, num_partitions=4,
+                                  jdbc_properties=props)
+    assert scanned.rdd.getNumPartitions() == 4
+    assert scanned.exceptAll(stored).count() == 0 and stored.exceptAll(scanned).count() == 0

@@ -11,7 +11,7 @@ from tradeflow.operators import positions as P
 from tradeflow.operators import validation as V
 from tradeflow.plans.clearing import enriched, trades
 from tradeflow.schemas import STOCK_BOOK_COLUMNS, TRADE_COLUMNS
-from tradeflow.sources.tables import read_table
+from tradeflow.sources.tables import read_jdbc_table, read_table
 
 
 def positions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,10 +24,19 @@ def loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "trade_loads")
 
 
-def trade_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every stored trade.  The Parquet reader splits the scan into file
-    ranges read in parallel; see ``sources.read_jdbc_table`` for the id-range
-    split of a database table."""
+def trade_table_scan(spark: SparkSession, tables_dir: str, jdbc_url: str | None = None,
+                     jdbc_table: str = "trade_detail", num_partitions: int = 8,
+                     jdbc_properties: dict[str, str] | None = None) -> DataFrame:
+    """Every stored trade, read in parallel.
+
+    From a database (``jdbc_url``) the scan is split into ``num_partitions``
+    contiguous id ranges that together cover every id (NULL ids go to the
+    first range), so no row is lost at a range edge or read twice.  From the
+    Parquet table the reader splits the files instead.
+    """
+    if jdbc_url:
+        return read_jdbc_table(spark, jdbc_url, jdbc_table, jdbc_properties,
+                               partition_column="id", num_partitions=num_partitions)
     return trades(spark, tables_dir).select(*TRADE_COLUMNS)
 
 
