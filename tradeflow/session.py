@@ -7,6 +7,7 @@ invented here, so every executor sees the same shared location.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,12 +39,16 @@ def build_session(master: str | None = None, app_name: str = "tradeflow",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the setting is missing: a machine-local fallback would break
-    recovery as soon as a task runs on another executor.
+    A session in local mode without the setting gets a new temporary folder,
+    which all its threads share.  On a cluster a missing setting raises, since
+    a machine-local folder would break as soon as another executor reads it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
+        root = tempfile.mkdtemp(prefix="tradeflow-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every "
