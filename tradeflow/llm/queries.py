@@ -2,15 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import os
 
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+
+from tradeflow.llm.decontaminate import benchmark_matches
 from tradeflow.llm.license_scan import scan_licenses
 from tradeflow.llm.near_duplicates import near_duplicate_groups
+from tradeflow.llm.quality import fit_quality, quality_score
 from tradeflow.llm.shards import assign_shards
 from tradeflow.llm.source_mix import mix_sources, words_taken
+from tradeflow.llm.token_files import read_token_files, write_token_files
+from tradeflow.llm.top_k import top_k, whole_vectors
+from tradeflow.llm.warc import page_number, page_records, register_warc
 from tradeflow.llm.work import WorkFolder
 from tradeflow.sources.tables import read_table
 
+LEAST_QUALITY = 0.3
+
+
+def as_uri(path: str) -> str:
+    """``path`` with a scheme; one without is a local or mounted folder."""
+    return path if ":/" in path else f"file://{path}"
+
 
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices of every document, with their places."""
@@ -34,3 +49,56 @@ def byte_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = assign_shards(read_table(spark, tables_dir, "documents"), WorkFolder(spark, "byte-shards"))
     return rows.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """Documents of the fold that training never reads."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> np.ndarray:
+    """A quality classifier trained on the labelled documents of the other folds."""
+    labelled = labels.where(~held_out(F.col("doc_id"))).select("doc_id", F.col("quality").alias("label"))
+    return fit_quality(docs.select("doc_id", "text").join(labelled, "doc_id"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, and whether it counts as good."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = quality_model(docs, read_table(spark, tables_dir, "labels"))
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), quality_score(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold passages of the benchmark."""
+    return benchmark_matches(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def token_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's place and checksum in binary token files, which are
+    written to a new work folder and read back.  ``tokenizer_dir`` defaults to
+    the environment variable TOKENIZER_DIR."""
+    work = WorkFolder(spark, "token-files")
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = as_uri(f"{work.path}/tokens")
+    shards = work.store(write_token_files(read_table(spark, tables_dir, "documents"), path, tokenizer), "shards")
+    return read_token_files(shards, path)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 best matches by inner product for every twentieth vector."""
+    vectors = whole_vectors(read_table(spark, tables_dir, "embeddings"), "embedding")
+    return top_k(WorkFolder(spark, "nearest-vectors").store(vectors, "vectors"), F.col("vec_id") % 20 == 0)
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's WARC record, read back from archives in a new work folder."""
+    register_warc(spark)
+    path = as_uri(f"{WorkFolder(spark, 'page-archives').path}/warc")
+    page_records(read_table(spark, tables_dir, "pages")).write.format("warc").mode("append").save(path)
+    records = spark.read.format("warc").option("payload", "false").load(path)
+    return records.where(F.col("record_type").isin("response", "revisit")).select(
+        page_number(F.col("record_id")).alias("page_id"), "payload_bytes",
+        F.substring_index("payload_digest", ":", -1).alias("payload_digest"), "record_type",
+        page_number(F.col("refers_to")).alias("refers_to"))
