@@ -11,14 +11,15 @@ any two slots get every pair of ranks equally often.
 Documents with equal shingle sets are one node from the start.  Nodes that
 agree on a band of slots are candidates; each candidate link is confirmed on
 the full shingle sets, and union-find turns confirmed links into groups.
-Within a band's bucket a link is only looked for between nodes that are not yet
-in one group, so a large group of copies costs about one link per member.
+Each node is first linked to its likeliest partner.  After that links are only
+looked for between groups that meet in a bucket, and one link joins two groups, so
+a large group of copies costs about one link per member and not one per pair.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,9 @@ BANDS = 36                 # misses one pair in a million at 75 percent
 # Signatures of pairs at 75 percent agree on 0.75 +- 0.027 of their slots.
 # Pairs below this share are not worth a look at the full sets.
 LEAST_AGREEMENT = 0.64
+# Rows, or shingles of all rows, in one block of a bucket.
 BLOCK_ROWS = 1024
+BLOCK_SHINGLES = 400_000
 PAIRS_AT_ONCE = 256
 
 _FREE = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -82,21 +85,24 @@ def _fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "n_shingles", "set_digest", "signature"])
 
 
+def _shingle_sets(texts: pa.Array) -> list[np.ndarray]:
+    """Sorted distinct shingles of each text."""
+    sets = []
+    for low, high, data, bounds in W.text_chunks(texts):
+        hashes, rows, _ = W.word_hashes(data, bounds, W.SPACED)
+        hashes, rows = W.shingle_hashes(hashes, rows, SHINGLE_WORDS)
+        cuts = W.row_slices(rows, high - low)
+        sets += [np.unique(hashes[cuts[i]:cuts[i + 1]]) for i in range(high - low)]
+    return sets
+
+
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose full shingle sets overlap enough."""
     for batch in batches:
         a, b, left, right = batch.columns
         keep = np.zeros(len(a), bool)
         for low in range(0, len(a), PAIRS_AT_ONCE):
-            sides = []
-            for texts in (left[low:low + PAIRS_AT_ONCE], right[low:low + PAIRS_AT_ONCE]):
-                sets = []
-                for first, last, data, bounds in W.text_chunks(texts):
-                    hashes, at, _ = W.word_hashes(data, bounds, W.SPACED)
-                    hashes, at = W.shingle_hashes(hashes, at, SHINGLE_WORDS)
-                    cuts = W.row_slices(at, last - first)
-                    sets += [np.unique(hashes[cuts[i]:cuts[i + 1]]) for i in range(last - first)]
-                sides.append(sets)
+            sides = [_shingle_sets(texts[low:low + PAIRS_AT_ONCE]) for texts in (left, right)]
             for i, (x, y) in enumerate(zip(*sides)):
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 union = len(x) + len(y) - both
@@ -105,63 +111,119 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([a.filter(keep), b.filter(keep)], ["a", "b"])
 
 
+def texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """``node, text`` for the documents in column ``node``; only their texts are
+    moved.  Rows that repeat a doc_id carry the same text; one is enough."""
+    return (docs.select(F.col("doc_id").alias("node"), "text")
+            .where(may_hold(build_sieve(nodes, "node"), F.col("node")))
+            .join(nodes.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("text").alias("text")))
+
+
 def confirmed_links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (columns a and b) that hold on the full texts.  Only the
-    texts of documents in a pair are moved."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    # Rows that repeat a doc_id carry the same text; one of them is enough.
-    texts = (docs.select("doc_id", "text").where(may_hold(build_sieve(ends, "doc_id"), F.col("doc_id")))
-             .join(ends, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text")))
-    return (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left")), "a")
-            .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("right")), "b")
+    """The pairs (columns a and b) that hold on the full texts."""
+    texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")), docs)
+    return (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")
+            .join(texts.select(F.col("node").alias("b"), F.col("text").alias("right")), "b")
             .select("a", "b", "left", "right").mapInArrow(_confirm, "a long, b long"))
 
 
-def _open_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of different groups within each block pair of a bucket whose
-    signatures agree enough.  Rows arrive sorted by bucket and block pair; a
-    pair that shares several bands is given for the first one only."""
-    def pairs(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        node, root, block = (rows[c].to_numpy() for c in ("node", "root", "block"))
-        band, low, high = (rows[c][0].as_py() for c in ("band", "low", "high"))
-        signed = np.frombuffer(b"".join(rows["signature"].to_pylist()), "<u2").reshape(len(node), SLOTS)
-        left = np.flatnonzero(block == low)
-        right = left if low == high else np.flatnonzero(block == high)
-        out_a, out_b = [], []
-        for i in left:
-            others = right[(root[right] != root[i]) & ((node[right] > node[i]) | (low != high))]
-            if not len(others):
-                continue
-            same = signed[others] == signed[i]
-            close = same.sum(axis=1) >= LEAST_AGREEMENT * SLOTS
-            if close.any():
-                same, others = same[close], others[close]
-                bands = same[:, :BANDS * BAND_SLOTS].reshape(len(others), BANDS, BAND_SLOTS).all(axis=2)
-                others = others[bands.argmax(axis=1) == band]
-                out_a += [node[i]] * len(others)
-                out_b += node[others].tolist()
-        a, b = np.array(out_a, np.int64), np.array(out_b, np.int64)
-        return np.maximum(a, b), np.minimum(a, b)
+def _by_signature(rows: pa.Table) -> Callable[[int, np.ndarray], np.ndarray]:
+    """Tells which rows have a signature close to row i's."""
+    signed = np.frombuffer(b"".join(rows["signature"].to_pylist()), "<u2").reshape(len(rows), SLOTS)
+    return lambda i, others: (signed[others] == signed[i]).sum(axis=1) >= LEAST_AGREEMENT * SLOTS
+
+
+def _by_shingles(rows: pa.Table) -> Callable[[int, np.ndarray], np.ndarray]:
+    """Tells which rows' full shingle sets overlap enough with row i's."""
+    sets = _shingle_sets(rows["text"])
+    sizes = np.array([len(s) for s in sets])
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+    distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    present = np.zeros(len(distinct), bool)
+
+    def linked(i: int, others: np.ndarray) -> np.ndarray:
+        own = codes[starts[i]:starts[i + 1]]
+        present[own] = True
+        both = np.add.reduceat(present[codes], starts[:-1], dtype=np.int64)[others]
+        present[own] = False
+        return 100 * both >= MIN_SHARED_PERCENT * (sizes[i] + sizes[others] - both)
+
+    return linked
+
+
+def _spanning_links(alike: Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]]):
+    """Links that join the groups of each block pair wherever two of its rows
+    are alike: one link for each pair of groups that meets, not for each pair of
+    rows.  Rows arrive sorted by bucket and block pair."""
+    keys = ["bucket", "low", "high"]
+
+    def join(rows: pa.Table) -> tuple[list[int], list[int]]:
+        node, root, block = rows["node"].to_numpy(), rows["root"].to_numpy().copy(), rows["block"].to_numpy()
+        test, within = None, rows["low"][0].as_py() == rows["high"][0].as_py()
+        a, b = [], []
+        for i in range(len(node)):
+            others = np.flatnonzero((root != root[i]) & (within | (block != block[i])))
+            if len(others):
+                test = test or alike(rows)
+                others = others[test(i, others)]
+                met, first = np.unique(root[others], return_index=True)
+                a += [node[i]] * len(met)
+                b += node[others[first]].tolist()
+                root[np.isin(root, met)] = root[i]
+        return a, b
 
     def closed(rows: pa.Table) -> pa.RecordBatch:
-        keys = np.stack([rows[c].to_numpy() for c in ("bucket", "low", "high")])
-        cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
-        found = [pairs(rows.slice(x, y - x)) for x, y in zip([0, *cuts], [*cuts, len(rows)]) if y - x > 1]
-        sides = [np.concatenate([f[s] for f in found] or [np.zeros(0, np.int64)]) for s in (0, 1)]
-        return pa.RecordBatch.from_arrays([pa.array(s) for s in sides], ["a", "b"])
+        key = np.stack([rows[c].to_numpy() for c in keys])
+        cuts = np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1
+        a, b = [], []
+        for x, y in zip([0, *cuts], [*cuts, len(rows)]):
+            if y - x > 1:
+                more = join(rows.slice(x, y - x))
+                a += more[0]
+                b += more[1]
+        return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (a, b)], ["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            key = np.stack([batch[c].to_numpy() for c in keys])
+            last = int(np.argmax((key == key[:, -1:]).all(axis=0)))
+            if last or (held and [held[-1][c][-1].as_py() for c in keys] != key[:, 0].tolist()):
+                yield closed(pa.Table.from_batches([*held, batch.slice(0, last)]).combine_chunks())
+                held = []
+            held.append(batch.slice(last))
+        if held:
+            yield closed(pa.Table.from_batches(held).combine_chunks())
+
+    return run
 
-    held = None
-    for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        held = rows if held is None else pa.concat_tables([held, rows]).combine_chunks()
-        last = [held[c][-1].as_py() for c in ("bucket", "low", "high")]
-        keys = [held[c].to_numpy() for c in ("bucket", "low", "high")]
-        open_rows = int(np.sum((keys[0] == last[0]) & (keys[1] == last[1]) & (keys[2] == last[2])))
-        if open_rows < len(held):
-            yield closed(held.slice(0, len(held) - open_rows))
-            held = held.slice(len(held) - open_rows)
-    if held is not None and len(held):
-        yield closed(held)
+
+def links_between_groups(rows: DataFrame, payload: DataFrame, block_weight: int, alike) -> DataFrame:
+    """Links between the groups that meet in a bucket.
+
+    ``rows`` holds ``bucket, node, root`` (the node's group so far) and ``weight``;
+    ``payload`` what ``alike`` compares, by node.  A bucket is dealt into blocks of
+    about ``block_weight``, and each pair of blocks is one unit of work.  The
+    bucket's largest group is known to belong together, so its blocks only meet
+    those of the other rows.
+    """
+    by_root = rows.groupBy("bucket", "root").agg(F.sum("weight").alias("weight"))
+    parts = (by_root.groupBy("bucket").agg(F.max_by("root", F.struct("weight", "root")).alias("core"),
+                                           F.max("weight").alias("core_weight"), F.sum("weight").alias("all_weight"))
+             .where("all_weight > core_weight")
+             .select("bucket", "core", F.ceil(F.col("core_weight") / block_weight).cast("int").alias("core_blocks"),
+                     F.ceil((F.col("all_weight") - F.col("core_weight")) / block_weight).cast("int").alias("loose_blocks")))
+    is_core, dealt = F.col("root") == F.col("core"), F.xxhash64("node")
+    last = F.col("core_blocks") + F.col("loose_blocks") - 1
+    keys = ["bucket", "low", "high"]
+    return (rows.join(parts, "bucket")
+            .withColumn("block", F.when(is_core, F.pmod(dealt, "core_blocks"))
+                        .otherwise(F.col("core_blocks") + F.pmod(dealt, "loose_blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.when(is_core, F.col("core_blocks")).otherwise(0), last)))
+            .join(payload, "node")
+            .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                    "block", "node", "root", *[c for c in payload.columns if c != "node"])
+            .repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_spanning_links(alike), "a long, b long"))
 
 
 def near_duplicate_groups(docs: DataFrame, work: WorkFolder) -> DataFrame:
@@ -179,7 +241,8 @@ def near_duplicate_groups(docs: DataFrame, work: WorkFolder) -> DataFrame:
     prints = work.store(docs.select("doc_id", "text").mapInArrow(
         _fingerprint, "doc_id long, n_shingles long, set_digest binary, signature binary"), "prints")
     classes = prints.where("n_shingles > 0").groupBy("set_digest").agg(
-        F.min("doc_id").alias("node"), F.first("signature").alias("signature"))
+        F.min("doc_id").alias("node"), F.first("signature").alias("signature"),
+        F.first("n_shingles").alias("n_shingles"))
     classes = work.store(classes, "classes")
 
     width = 2 * BAND_SLOTS
@@ -196,20 +259,18 @@ def near_duplicate_groups(docs: DataFrame, work: WorkFolder) -> DataFrame:
     links = work.store(confirmed_links(work.store(first, "first-pairs"), docs), "first-links")
     groups = work.store(connected_groups(links, work, "first"), "first-groups")
 
-    # Then every close pair of a bucket that still holds more than one group.
-    rooted = (members.join(groups, "node", "left")
-              .select("bucket", "band", "node", "members", F.coalesce("root", "node").alias("root")))
-    mixed = rooted.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y")
-    blocks = F.ceil(F.col("members") / BLOCK_ROWS).cast("int")
-    opened = (rooted.join(mixed.select("bucket"), "bucket", "left_semi")
-              .withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-              .join(classes.select("node", "signature"), "node")
-              .select("bucket", "band", F.least("block", "other").alias("low"),
-                      F.greatest("block", "other").alias("high"), "block", "node", "root", "signature"))
-    keys = ["bucket", "low", "high"]
-    pairs = opened.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_open_pairs, "a long, b long")
-    more = work.store(confirmed_links(work.store(pairs, "open-pairs"), docs), "open-links")
+    # Then rows of one bucket that are not in one group yet.  Close signatures
+    # gather them into clusters, and a cluster is settled on the full sets.
+    rooted = lambda rows: (rows.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    close = work.store(links_between_groups(
+        rooted(members.select("bucket", "node", F.lit(1).alias("weight"))), classes.select("node", "signature"),
+        BLOCK_ROWS, _by_signature), "close")
+    clusters = work.store(connected_groups(links.unionByName(close), work, "close"), "clusters")
+    # Clusters that signatures added nothing to are settled already.
+    unsettled = close.join(clusters, F.col("a") == F.col("node")).select(F.col("root").alias("bucket")).distinct()
+    loose = work.store(rooted(clusters.withColumnRenamed("root", "bucket").join(unsettled, "bucket", "left_semi"))
+                       .join(classes.select("node", F.col("n_shingles").alias("weight")), "node"), "loose")
+    more = work.store(links_between_groups(loose, texts_of(loose, docs), BLOCK_SHINGLES, _by_shingles), "more-links")
     groups = connected_groups(links.unionByName(more), work, "all")
 
     named = classes.select("set_digest", "node").join(groups, "node", "left").select(
