@@ -20,6 +20,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,9 @@ SAMPLE_ROWS = 1000
 SAMPLE_CHARS = 4096
 INDEX_ENTRY = np.dtype([("doc_id", "<i8"), ("offset", "<i8"), ("start", "<i8")])
 # Words whose ids one task keeps at hand.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 1_500_000
+LINES_AT_ONCE = 10_000
+_SPACE = re.compile(r"\s")
 # White space across a place where the text would be cut (see ``WordCodec``).
 _LOOSE_SPACE = re.compile(r"\s (?:\s|$)")
 
@@ -51,31 +54,57 @@ class WordCodec:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.end = np.array([end_id], "<u4").tobytes()
         self.known: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.line_feed = np.frombuffer(self._ids("\n"), "<u4")[0]
+
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words.  Those without inner white space go through the
+        tokenizer as the lines of one text, which is much faster than one by one:
+        a line feed between them is always a token of its own."""
+        # A line feed within a word, alone, stands between pieces in the same way.
+        broken = {w: w.split("\n") for w in words if "\n" in w and "\n\n" not in w}
+        pieces = {p for parts in broken.values() for p in parts if p and p not in self.known}
+        lines = [w for w in words.union(pieces) if w.removeprefix(" ") and not _SPACE.search(w, w[0] == " ")]
+        for low in range(0, len(lines), LINES_AT_ONCE):
+            part = lines[low:low + LINES_AT_ONCE]
+            ids = np.frombuffer(self._ids("\n".join(part)), "<u4")
+            cuts = np.flatnonzero(ids == self.line_feed)
+            begins, ends = np.concatenate([[0], cuts + 1]) * 4, np.concatenate([cuts, [len(ids)]]) * 4
+            data = ids.tobytes()
+            self.known.update(zip(part, [data[b:e] for b, e in zip(begins.tolist(), ends.tolist())], strict=True))
+        for word in words.difference(lines):
+            parts = [self.known.get(p) if p.strip() else b"" for p in broken.get(word, ())]
+            whole = parts and None not in parts and word[0] not in "\n" and word[:2] != " \n"
+            self.known[word] = self.line_feed.tobytes().join(parts) if whole else self._ids(word)
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of the whole text and the end id."""
         if _LOOSE_SPACE.search(text):
-            return np.frombuffer(self._ids([text])[0] + self.end, "<u4")
+            return np.frombuffer(self._ids(text) + self.end, "<u4")
         first, *rest = text.split(" ")
         words = [first, *[" " + w for w in rest]]
-        new = list({w for w in words if w not in self.known})
+        new = set(words).difference(self.known)
+        if len(self.known) + len(new) > KNOWN_WORDS:
+            self.known, new = {}, set(words)
         if new:
-            if len(self.known) + len(new) > KNOWN_WORDS:
-                self.known, new = {}, list(set(words))
-            self.known.update(zip(new, self._ids(new)))
+            self._learn(new)
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)) + self.end, "<u4")
 
 
+@lru_cache(maxsize=1)
+def word_codec(tokenizer_file: str, end_id: int) -> WordCodec:
+    """The codec of this Python process, which keeps its words between tasks."""
+    return WordCodec(tokenizer_file, end_id)
+
+
 def train_dictionary(docs: DataFrame, tokenizer_file: str, end_id: int, id_bytes: int) -> bytes:
     """A zstandard dictionary from the ids of at most ``SAMPLE_ROWS`` short
     documents, those with the smallest hash of their doc_id.  Empty if there are
     too few to train on."""
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = WordCodec(tokenizer_file, end_id)
+        codec = word_codec(tokenizer_file, end_id)
         samples = [codec.encode(t).astype(f"<u{id_bytes}").tobytes() for b in batches for t in b.column(0).to_pylist()]
         try:
             trained = zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
@@ -108,7 +137,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = pafs.FileSystem.from_uri(path)
-        codec, name = WordCodec(tokenizer_file, end_id), f"shard-{uuid.uuid4().hex}"
+        codec, name = word_codec(tokenizer_file, end_id), f"shard-{uuid.uuid4().hex}"
         packer = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
         index, offset, start, out = [], 0, 0, None
         for batch in batches:
