@@ -154,7 +154,7 @@ class WarcWriter(DataSourceWriter):
                     out.close()
                 names.append(f"part-{uuid.uuid4().hex}.warc" + ".gz" * self.packed)
                 store.create_dir(f"{folder}/{self.staging}", recursive=True)
-                out, held = store.open_output_stream(f"{folder}/{self.staging}/{names[-1]}"), 0
+                out, held = store.open_output_stream(f"{folder}/{self.staging}/{names[-1]}", compression=None), 0
             record = self.record(row)
             out.write(record)
             held += len(record)
