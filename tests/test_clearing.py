@@ -13,15 +13,20 @@ from tradeflow.operators import totals as TT
 from tradeflow.schemas import TRADE
 
 
+# Trades made up for the test: id, security, own unit, other unit, price, volume.
+TRADES = [
+    (11, "300750", "000004", "000009", "12.34", "700.00"),
+    (12, "300750", "000009", "000017", "12.50", "15.50"),
+    (13, "688001", "000017", "000004", "0.07", "90000.00"),
+    (14, "002415", "000004", "000017", "250.01", "3.00"),
+    (15, "688001", "000009", "000004", "0.08", "1.25"),
+]
+
+
 def seed_trades(spark):
-    """Sixteen trades made up for the test: four securities, price 100.5,
-    volume 8000; units 000001 x8, 000002 x4, 000003 x4; counterparty unit
-    always 000002."""
-    units = ["000001"] * 8 + ["000002"] * 4 + ["000003"] * 4
-    t = dt.datetime(2022, 1, 17, 10, 0)
-    rows = [(i + 1, f"00000{i % 4 + 1}", "1000000001", units[i], "2000000001", "000002",
-             Decimal("100.50"), Decimal("8000.00"), "matchmaking", t, t.date())
-            for i in range(16)]
+    t = dt.datetime(2026, 10, 6, 14, 5)
+    rows = [(i, security, f"77{i}", own, f"88{i}", other, Decimal(price), Decimal(volume), "auction", t, t.date())
+            for i, security, own, other, price, volume in TRADES]
     return spark.createDataFrame(rows, TRADE)
 
 
@@ -32,24 +37,22 @@ def unit_map(spark, n=10000):
         (F.col("id") + 600000).cast("string").alias("value"))
 
 
-def test_seed_clear_net_units_and_totals(spark):
+def test_clear_net_units_and_totals(spark):
     enriched = C.enrich_trades(seed_trades(spark), unit_map(spark))
-    rows = enriched.collect()
-    assert len(rows) == 16
-    assert {r.clearNet for r in rows} == {Decimal("804000.0000")}
-    assert sorted(r.bookUnit for r in rows) == ["600001"] * 8 + ["600002"] * 4 + ["600003"] * 4
-    assert {r.counterpartyBookUnit for r in rows} == {"600002"}
-    totals = {r.securityId: r.total_transaction_amount
-              for r in TT.volume_by_security(enriched).collect()}
-    assert totals == {f"00000{i}": Decimal("32000.00") for i in range(1, 5)}
+    assert {r.id: (r.bookUnit, r.counterpartyBookUnit, r.clearNet) for r in enriched.collect()} == {
+        11: ("600004", "600009", Decimal("8638.0000")), 12: ("600009", "600017", Decimal("193.7500")),
+        13: ("600017", "600004", Decimal("6300.0000")), 14: ("600004", "600017", Decimal("750.0300")),
+        15: ("600009", "600004", Decimal("0.1000"))}
+    totals = {r.securityId: r.total_transaction_amount for r in TT.volume_by_security(enriched).collect()}
+    assert totals == {"300750": Decimal("715.50"), "688001": Decimal("90001.25"), "002415": Decimal("3.00")}
 
 
-def test_seed_legs_sum_to_zero_per_trade(spark):
+def test_legs_sum_to_zero_per_trade(spark):
     legs = C.clearing_legs(C.enrich_trades(seed_trades(spark), unit_map(spark)))
-    assert legs.count() == 32
-    cp = legs.where(F.col("side") == "counterparty").collect()
-    assert {(r.tradeVolume, r.clearNet, r.tradePrice) for r in cp} == {
-        (Decimal("-8000.00"), Decimal("-804000.0000"), Decimal("100.50"))}
+    assert legs.count() == 10
+    other = legs.where((F.col("side") == "counterparty") & (F.col("id") == 12)).first()
+    assert (other.tradeVolume, other.clearNet, other.tradePrice, other.bookUnit) == (
+        Decimal("-15.50"), Decimal("-193.7500"), Decimal("12.50"), "600017")
     sums = legs.groupBy("id").agg(F.sum("tradeVolume").alias("v"), F.sum("clearNet").alias("n"))
     assert {(r.v, r.n) for r in sums.collect()} == {(Decimal("0.00"), Decimal("0.0000"))}
 

@@ -1,5 +1,7 @@
 """Table and topic outputs really write and read back."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from tradeflow.plans import tables as PT
@@ -48,6 +50,25 @@ def test_trade_load_recovers_from_a_partial_write(spark, tiny_dir, scratch):
     assert final.count() == stored.count() + PT.trade_table_load(spark, tiny_dir).count()
 
 
+def test_repeated_loads_keep_their_ids(spark, scratch):
+    table, quarantine = f"{scratch}/trades", f"{scratch}/rejects"
+
+    def load(volumes):  # load lines made up for the test; both files share a name
+        lines = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "trade_loads.parquet"))
+        return lines.orderBy("load_line").limit(40).withColumn("source_file", F.lit("one-name")).where(volumes)
+
+    def ids():
+        return {(r.load_id, r.id) for r in spark.read.parquet(table).select("load_id", "id").collect()}
+
+    first, second = load("load_line % 2 = 0"), load("load_line % 2 = 1")
+    ST.load_trades(spark, first, table, quarantine)
+    before = ids()
+    ST.load_trades(spark, second, table, quarantine)
+    both = ids()
+    ST.load_trades(spark, first, table, quarantine)
+    assert before and before < both == ids()
+
+
 def test_stock_book_load_counts(spark, odd_dir, scratch):
     book = spark.read.parquet(f"{odd_dir}/book_positions.parquet")
     stats = ST.load_stock_book(spark, book, f"{scratch}/book", f"{scratch}/quarantine")

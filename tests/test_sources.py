@@ -43,3 +43,14 @@ def test_topic_selection_is_exact_and_anchored(spark):
     assert pick(pattern="test.*") == ["testtopic", "testtopic2"]
     assert "headers" in select_topics(log, topic="x", headers=True).columns
     assert "headers" not in select_topics(log, topic="x").columns
+
+
+def test_stream_reads_one_table_only(spark, scratch):
+    from tradeflow.sources.tables import stream_table
+    rows = spark.range(5)
+    for name in ("lines.parquet", "lines.parquet_old"):
+        rows.write.parquet(f"{scratch}/{name}")
+    query = (stream_table(spark, scratch, "lines").writeStream.format("memory").queryName("one_table")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert spark.table("one_table").count() == 5

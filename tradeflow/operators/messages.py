@@ -58,19 +58,25 @@ def _convert(kind: str, c: Column) -> Column:
     raise ValueError(kind)
 
 
-def corrupt_reason(text: Column, parsed: Column, corrupt: Column) -> Column:
-    """'null', 'empty' or 'malformed' for a value that is not a readable JSON
-    object, else NULL.
-
-    A field that fails its type does not make the record malformed; only
-    text that is not a whole JSON object does (truncated text, an array, a
-    bare number or ``null``).  The object check re-reads only values the
-    parser already flagged or could not turn into a record.
+def corrupt_reason(value: Column) -> Column:
+    """'null', 'empty' or 'malformed' for a value that is not one whole JSON
+    object in UTF-8, else NULL.
+
+    A field that fails its type does not make the record malformed.  The JSON
+    functions stop reading after the first value, so the text is set between
+    brackets, and between braces: anything after the object then breaks the
+    one or the other.  They also accept single quotes around names, so texts with
+    single quotes go through a strict parse.
     """
-    suspect = corrupt.isNotNull() | parsed.isNull() | ~text.rlike(r"^\s*\{")
+    text = value.cast("string")
+    whole = (F.is_valid_utf8(text) & text.rlike(r"^\s*\{")
+             & F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).eqNullSafe(F.lit(1))
+             & F.json_object_keys(F.concat(F.lit('{"w":'), text, F.lit("}"))).eqNullSafe(F.array(F.lit("w"))))
+    strict = F.from_json(text, f"{CORRUPT} string", {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"})
+    whole &= ~text.contains("'") | strict[CORRUPT].isNull()
     return (F.when(text.isNull(), F.lit("null"))
             .when(text == "", F.lit("empty"))
-            .when(suspect & F.json_object_keys(text).isNull(), F.lit("malformed")))
+            .when(~whole, F.lit("malformed")))
 
 
 def parse_fields(records: DataFrame, fields: list[tuple[str, str]],
@@ -90,8 +96,7 @@ def parse_fields(records: DataFrame, fields: list[tuple[str, str]],
         F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT,
                                    "mode": "PERMISSIVE"}).alias("_r"))
     parsed = parsed.withColumn(
-        "corrupt_reason",
-        corrupt_reason(F.col("_text"), F.col("_r"), F.col(f"_r.{CORRUPT}")))
+        "corrupt_reason", corrupt_reason(F.col("_text")))
     ok = F.col("corrupt_reason").isNull()
     return parsed.select(
         *keep,
@@ -128,16 +133,10 @@ def parse_people(records: DataFrame,
 def corrupt_messages(records: DataFrame) -> DataFrame:
     """Records whose value is not a readable JSON object, with the reason
     and the raw text (NULL for a NULL value)."""
-    text = F.col("value").cast("string")
-    probe = F.from_json(text, f"{CORRUPT} string",
-                        {"columnNameOfCorruptRecord": CORRUPT})
     return (records
-            .select("partition", "offset", "timestamp", text.alias("raw"),
-                    probe.alias("_p"))
-            .withColumn("reason", corrupt_reason(F.col("raw"), F.col("_p"),
-                                                 F.col(f"_p.{CORRUPT}")))
-            .where(F.col("reason").isNotNull())
-            .select("partition", "offset", "timestamp", "reason", "raw"))
+            .select("partition", "offset", "timestamp", corrupt_reason(F.col("value")).alias("reason"),
+                    F.col("value").cast("string").alias("raw"))
+            .where(F.col("reason").isNotNull()))
 
 
 def message_chunks(records: DataFrame, size: int = 10,

@@ -9,6 +9,7 @@ from tradeflow.operators.totals import amount_by_card_type as _amount_by_card_ty
 from tradeflow.plans.clearing import unit_map
 from tradeflow.schemas import (CARD_TOPIC, PEOPLE_TOPIC, STOCK_BOOK_TOPIC, TRADE_COLUMNS,
                                TRADE_TOPIC)
+from tradeflow.session import new_run_folder
 from tradeflow.sources.topics import decode_messages, read_topic_log
 from tradeflow.streaming.clearing import book_detail, book_detail_messages
 
@@ -52,9 +53,12 @@ def amount_by_card_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _amount_by_card_type(M.parse_card_payments(topic(spark, tables_dir, CARD_TOPIC)))
 
 
-def corrupt_trade_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trade messages whose value is not a readable JSON object."""
-    return M.corrupt_messages(topic(spark, tables_dir, TRADE_TOPIC))
+def corrupt_trade_messages(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Write trade messages whose value is not a readable JSON object to the
+    ``quarantine`` table (default: in a new work folder) and return them."""
+    quarantine = quarantine or f"{new_run_folder(spark, 'corrupt_trade_messages')}/messages"
+    M.corrupt_messages(topic(spark, tables_dir, TRADE_TOPIC)).write.mode("overwrite").parquet(quarantine)
+    return spark.read.parquet(quarantine)
 
 
 def message_chunks(spark: SparkSession, tables_dir: str, size: int = 10) -> DataFrame:

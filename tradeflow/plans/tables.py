@@ -10,7 +10,11 @@ from tradeflow.operators import lookup as L
 from tradeflow.operators import positions as P
 from tradeflow.operators import validation as V
 from tradeflow.plans.clearing import enriched, trades
-from tradeflow.schemas import STOCK_BOOK_COLUMNS, TRADE_COLUMNS
+from tradeflow.schemas import STOCK_BOOK_COLUMNS, STOCK_BOOK_TOPIC, TRADE_COLUMNS, TRADE_TOPIC
+from tradeflow.session import new_run_folder
+from tradeflow.sinks.tables import (load_stock_book, load_trades, prepared_load, read_current_version,
+                                    replace_versioned)
+from tradeflow.sinks.topics import publish, read_published
 from tradeflow.sources.tables import read_jdbc_table, read_table
 
 
@@ -60,15 +64,14 @@ def trade_load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.rejected_loads(_checked(spark, tables_dir))
 
 
-def trade_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted load lines with the trade ids they are appended under.
-
-    The checked lines are used three times (explicit ids, new ids and the
-    largest accepted id), so they are computed once and checkpointed to the
-    shared checkpoint folder.
-    """
-    return V.loads_with_ids(_checked(spark, tables_dir).checkpoint(),
-                            trades(spark, tables_dir).select("id"))
+def trade_table_load(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Load the trade load lines into the typed trade table below ``target``
+    (default: a new work folder), with rejects in a quarantine table beside it.
+    Returns the accepted lines with their trade ids, read back."""
+    target = target or new_run_folder(spark, "trade_table_load")
+    done = load_trades(spark, loads(spark, tables_dir), f"{target}/trade_detail",
+                       f"{target}/trade_rejects", stored=trades(spark, tables_dir))
+    return spark.read.parquet(f"{prepared_load(f'{target}/trade_detail', done['load_id'])}/accepted")
 
 
 def trade_id_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,9 +91,13 @@ def position_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.position_key_violations(positions(spark, tables_dir))
 
 
-def stock_book_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Positions as loaded into the typed stock book (conflicts left out)."""
-    return V.loadable_positions(positions(spark, tables_dir))
+def stock_book_load(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Load the positions into the typed stock book below ``target`` (default: a
+    new work folder), with conflicting rows in a quarantine table beside it.
+    Returns the loaded rows, read back."""
+    target = target or new_run_folder(spark, "stock_book_load")
+    load_stock_book(spark, positions(spark, tables_dir), f"{target}/book_positions", f"{target}/book_conflicts")
+    return spark.read.parquet(f"{target}/book_positions")
 
 
 def position_flag_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,10 +105,13 @@ def position_flag_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.position_flag_mismatches(positions(spark, tables_dir))
 
 
-def unit_map_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The unit map after applying every logged write."""
-    return L.upsert_map(read_table(spark, tables_dir, "unit_params"),
-                        read_table(spark, tables_dir, "unit_updates"))
+def unit_map_upsert(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Apply every logged write to the unit map and replace the map stored in
+    ``target`` (default: a new work folder) as a whole.  Returns the new map."""
+    target = target or new_run_folder(spark, "unit_map_upsert")
+    replace_versioned(spark, L.upsert_map(read_table(spark, tables_dir, "unit_params"),
+                                          read_table(spark, tables_dir, "unit_updates")), target)
+    return read_current_version(spark, target)
 
 
 def unit_map_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,20 +121,32 @@ def unit_map_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
                          read_table(spark, tables_dir, "unit_updates"))
 
 
-def trade_table_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One unkeyed JSON message per stored trade, as published to the
-    trade topic."""
-    return trades(spark, tables_dir).select(
-        F.lit(None).cast("binary").alias("key"),
-        json_value(*TRADE_COLUMNS).cast("binary").alias("value"))
-
-
-def stock_book_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One unkeyed JSON message per stock book row, as published to the
-    position topic."""
-    return positions(spark, tables_dir).select(
-        F.lit(None).cast("binary").alias("key"),
-        json_value(*STOCK_BOOK_COLUMNS).cast("binary").alias("value"))
+def _replayed(spark: SparkSession, rows: DataFrame, topic: str, log_dir: str | None,
+              servers: str | None) -> DataFrame:
+    """Publish one unkeyed JSON message per row; returns the messages, read
+    back from the log when there is one."""
+    messages = rows.select(F.lit(None).cast("binary").alias("key"),
+                           json_value(*rows.columns).cast("binary").alias("value"))
+    if servers:
+        publish(messages, topic, servers=servers)
+        return messages
+    log_dir = log_dir or new_run_folder(spark, f"replay-{topic}")
+    publish(messages, topic, log_dir=log_dir)
+    return read_published(spark, log_dir, topic).select("key", "value")
+
+
+def trade_table_replay(spark: SparkSession, tables_dir: str, log_dir: str | None = None,
+                       servers: str | None = None) -> DataFrame:
+    """Publish every stored trade to the trade topic as one unkeyed JSON
+    message, to Kafka (``servers``) or to a stored log."""
+    return _replayed(spark, trades(spark, tables_dir).select(*TRADE_COLUMNS), TRADE_TOPIC, log_dir, servers)
+
+
+def stock_book_replay(spark: SparkSession, tables_dir: str, log_dir: str | None = None,
+                      servers: str | None = None) -> DataFrame:
+    """Publish every stock book row to the position topic as one unkeyed JSON
+    message, to Kafka (``servers``) or to a stored log."""
+    return _replayed(spark, positions(spark, tables_dir).select(*STOCK_BOOK_COLUMNS), STOCK_BOOK_TOPIC, log_dir, servers)
 
 
 def _legs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -70,45 +70,56 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
 
 
 def load_identity(loads: DataFrame) -> str:
-    """A stable id of a load: a hash of its sorted source file names,
-    computed on the cluster (only the id reaches the driver)."""
-    files = F.sort_array(F.collect_set("source_file"))
-    return loads.agg(F.substring(F.sha2(F.concat_ws("\n", files), 256), 1, 16)
-                     .alias("id")).first()["id"]
+    """A stable id of a load, from all its lines: their number, and the sum and
+    the exclusive or of their hashes, which combine before any shuffle."""
+    line = F.xxhash64(*[F.col(c) for c in sorted(loads.columns)])
+    found = loads.agg(F.count(F.lit(1)).alias("n"), F.sum(line.cast("decimal(38,0)")).alias("s"),
+                      F.bit_xor(line).alias("x"))
+    return found.select(F.sha2(F.concat_ws(",", "n", "s", "x"), 256)).first()[0]
+
+
+def prepared_load(trade_table: str, load_id: str) -> str:
+    """Folder with a load's numbered rows (``accepted``) and rejects."""
+    return f"{trade_table.rstrip('/')}_loads/{load_id}"
 
 
 def load_trades(spark: SparkSession, loads: DataFrame, trade_table: str,
-                quarantine: str, load_id: str | None = None) -> dict[str, int]:
+                quarantine: str, load_id: str | None = None,
+                stored: DataFrame | None = None) -> dict[str, int | str]:
     """Validate load lines, append accepted ones with ids to the trade table
     and write rejects with their reason to the quarantine table.
 
-    Each load writes only its own ``load_id`` partitions (below the trade
-    date in the trade table) with dynamic partition overwrite, and its ids
-    are computed against the table without that load's rows.  Running the
-    same load again, after a success or a failure part-way, therefore
-    rewrites exactly the same rows: nothing is appended twice and nothing
-    is lost.  Any write failure raises.
+    A load is checked and numbered once, against the trade table and ``stored``
+    (trades kept elsewhere), and the outcome is put beside the table in one
+    step.  From there it is published to the load's own partitions, which are
+    overwritten.  Running a load again, after a success, a failure part-way or
+    other loads, therefore publishes the same rows under the same ids.  Any
+    write failure raises.
     """
     load_id = load_id or load_identity(loads)
-    if path_exists(spark, trade_table):
-        trades = spark.read.parquet(trade_table)
-        if "load_id" in trades.columns:
-            trades = trades.where(F.col("load_id").isNull() | (F.col("load_id") != load_id))
-    else:
-        trades = spark.createDataFrame([], "id bigint")
-    # Both are materialized before writing: the ids depend on the table this
-    # job is about to write to.
-    checked = V.check_trade_loads(loads, trades.select("id")).checkpoint()
-    accepted = V.loads_with_ids(checked, trades.select("id")).checkpoint()
-    # Sorted inside each date partition so row-group statistics let readers
-    # skip data when filtering by security or investor.
+    prepared = prepared_load(trade_table, load_id)
+    if not path_exists(spark, prepared):
+        ids = spark.createDataFrame([], "id bigint") if stored is None else stored.select("id")
+        if path_exists(spark, trade_table):
+            trades = spark.read.parquet(trade_table)
+            if "load_id" in trades.columns:
+                trades = trades.where(F.col("load_id").isNull() | (F.col("load_id") != load_id))
+            ids = ids.unionByName(trades.select("id"))
+        checked = V.check_trade_loads(loads, ids).checkpoint()
+        staging = f"{trade_table.rstrip('/')}_loads/_staging-{uuid.uuid4().hex}"
+        V.loads_with_ids(checked, ids).write.parquet(f"{staging}/accepted")
+        V.rejected_loads(checked).write.parquet(f"{staging}/rejected")
+        _rename(spark, staging, prepared)
+    accepted = spark.read.parquet(f"{prepared}/accepted")
+    rejected = spark.read.parquet(f"{prepared}/rejected")
+    # A trading day spreads over several tasks.  Sorted files let readers skip
+    # row groups when filtering by security or investor.
     rows = (accepted.drop("load_line").withColumn("load_id", F.lit(load_id))
-            .repartition("tradedate").sortWithinPartitions("securityId", "investorId"))
+            .repartition("tradedate", F.pmod("id", F.lit(8))).sortWithinPartitions("securityId", "investorId"))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("tradedate", "load_id").parquet(trade_table))
-    rejected = V.rejected_loads(checked).withColumn("load_id", F.lit(load_id))
-    (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load_id").parquet(quarantine))
+    (rejected.withColumn("load_id", F.lit(load_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(quarantine))
     return {"accepted": accepted.count(), "rejected": rejected.count(), "load_id": load_id}
 
 

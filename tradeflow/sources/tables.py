@@ -29,14 +29,15 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the files of one stored table, oldest first.
 
-    The stream source lists files below a location; the trailing wildcard
-    lets the same call work whether the table is one file or a folder.
+    The stream source wants a folder or a pattern.  The pattern here matches
+    only the table's own name, so one call works for a table that is one file
+    and for one that is a folder, and neighbours are left alone.
     """
     schema = read_table(spark, tables_dir, name).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(tables_dir, name) + "*")
+    return reader.parquet(table_path(tables_dir, name)[:-1] + "[t]")
 
 
 def id_range_predicates(lower: int, upper: int, num_partitions: int,

@@ -59,7 +59,8 @@ def start_paced_replay(spark: SparkSession, staged: str, total: int, per_trigger
 
 def wait_for_batches(query: StreamingQuery, batches: int, poll: float = 0.2,
                      timeout: float | None = None) -> None:
-    """Block until ``batches`` micro-batches are done, then stop the query."""
+    """Block until ``batches`` micro-batches are done, then stop the query.
+    Raises ``TimeoutError`` if that takes more than ``timeout`` seconds."""
     start = time.monotonic()
     while True:
         err = query.exception()
@@ -70,6 +71,7 @@ def wait_for_batches(query: StreamingQuery, batches: int, poll: float = 0.2,
         if done >= batches - 1:
             break
         if timeout is not None and time.monotonic() - start > timeout:
-            break
+            query.stop()
+            raise TimeoutError(f"{done + 1} of {batches} batches were released")
         time.sleep(poll)
     query.stop()

@@ -8,6 +8,7 @@ folder, so a batch replayed after a failure leaves one copy.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
@@ -58,19 +59,26 @@ def write_batch(batch: DataFrame, folder: str, batch_id: int) -> None:
     batch.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/batch={int(batch_id)}")
 
 
-def drain(queries: Iterable[StreamingQuery], timeout: float | None = None) -> None:
-    """Wait for every query (all were started before the first wait).
+def drain(queries: Iterable[StreamingQuery], timeout: float | None = None,
+          poll: float = 0.2) -> None:
+    """Wait until every query has ended.
 
-    Raises the first query failure.  With a ``timeout`` (seconds), queries
-    still running afterwards are stopped.
+    As soon as one fails, the others are stopped and its error is raised.  If
+    some still run after ``timeout`` seconds, they are stopped and a
+    ``TimeoutError`` names them, so a cut result never looks complete.
     """
-    qs = list(queries)
-    for q in qs:
-        if timeout is None:
-            q.awaitTermination()
-        elif not q.awaitTermination(timeout):
+    waiting = list(queries)
+    started = time.monotonic()
+    try:
+        while waiting:
+            waiting[0].awaitTermination(poll)
+            for q in waiting:
+                if q.exception() is not None:
+                    raise q.exception()
+            waiting = [q for q in waiting if q.isActive]
+            if waiting and timeout is not None and time.monotonic() - started > timeout:
+                names = ", ".join(q.name or str(q.id) for q in waiting)
+                raise TimeoutError(f"stopped before all input was processed: {names}")
+    finally:
+        for q in waiting:
             q.stop()
-    for q in qs:
-        err = q.exception()
-        if err is not None:
-            raise err
