@@ -5,6 +5,7 @@ import decimal
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tradeflow.operators import clearing as C
@@ -88,16 +89,29 @@ def test_repeated_map_keys_are_refused_when_verified(spark):
         L.checked_map(dup, verify_unique=True)
 
 
-def test_large_map_is_not_broadcast(spark):
+def test_map_is_broadcast_by_its_size(spark, tiny_dir):
+    from tradeflow.plans import clearing as PC
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    physical = lambda: PC.book_unit_attach(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in physical()
+    spark.conf.set(setting, "1k")
+    try:
+        assert "BroadcastHashJoin" not in physical()
+    finally:
+        spark.conf.set(setting, before)
+
+
+def test_fallback_covers_outages_only(spark):
     df = spark.createDataFrame([(1, "000001")], "id bigint, tradeUnit string")
-    m = L.checked_map(unit_map(spark, 50), max_broadcast_rows=10)
-    plan = df.join(m, F.concat(F.lit("tradeUnit:"), df.tradeUnit) == m.key, "left") \
-        ._jdf.queryExecution().logical().toString()
-    assert "broadcast" not in plan.lower()
-    small = L.checked_map(unit_map(spark, 5), max_broadcast_rows=10)
-    plan = df.join(small, F.concat(F.lit("tradeUnit:"), df.tradeUnit) == small.key, "left") \
-        ._jdf.queryExecution().logical().toString()
-    assert "broadcast" in plan.lower()
+    missing = L.lookup_with_fallback(df, "tradeUnit", lambda: spark.read.parquet("/no/such/map"))
+    assert missing.first().fell_back
+
+    def misspelt():
+        return unit_map(spark, 10).select("kee")
+
+    with pytest.raises(AnalysisException):
+        L.lookup_with_fallback(df, "tradeUnit", misspelt)
 
 
 def test_fallback_puts_prefixed_key_when_map_unreadable(spark):

@@ -2,9 +2,13 @@
 
 import re
 
+from tradeflow.operators.messages import parse_trade_messages
 from tradeflow.plans import clearing as PC
 from tradeflow.plans import messages as PM
 from tradeflow.plans import tables as PT
+from tradeflow.plans.streams import as_of_units
+from tradeflow.sources.tables import read_table
+from tradeflow.sources.topics import read_topic_log
 
 
 def plan(df):
@@ -38,3 +42,19 @@ def test_row_numbering_windows_are_bucketed(spark, tiny_dir):
         p = plan(df)
         windows = re.findall(r"Window \[row_number\(\) windowspecdefinition\(([^)]*)", p)
         assert windows and all("_bucket" in w for w in windows)
+
+
+def test_filters_do_not_parse_messages_again(spark, tiny_dir):
+    parses = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("from_json(")
+    trades = parse_trade_messages(read_topic_log(spark, tiny_dir))
+    assert parses(trades.where("id > 5 and tradeVolume > 0")) == parses(trades) > 0
+    assert parses(PM.corrupt_trade_messages(spark, tiny_dir)) <= 1
+
+
+def test_as_of_lookup_parses_once_and_does_not_sort_messages(spark, tiny_dir):
+    log = read_topic_log(spark, tiny_dir)
+    found = as_of_units(log, read_table(spark, tiny_dir, "unit_params"), read_table(spark, tiny_dir, "unit_updates"))
+    p = plan(found)
+    assert len(read_schema(p, "topic_log")) == 1
+    windows = re.findall(r"Window \[.*", p)
+    assert windows and not any("offset" in w or "tradeUnit" in w for w in windows)

@@ -4,7 +4,9 @@ import os
 
 import pandas as pd
 import pyarrow as pa
+import pytest
 import pyarrow.parquet as pq
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import brute
@@ -14,7 +16,7 @@ from tradeflow.plans import streams as PS
 from tradeflow.schemas import TOPIC_RECORD, TRADE_TOPIC
 from tradeflow.sinks.topics import latest_per_key, read_published
 from tradeflow.streaming import clearing as SC
-from tradeflow.streaming.runner import drain
+from tradeflow.streaming.runner import drain, start_batches
 
 
 def split_log(odd_dir, folder, parts):
@@ -193,8 +195,7 @@ def test_single_read_clearing_carries_totals_across_batches_and_restart(spark, o
         os.link(f"{scratch}/all/part-{i:03d}.parquet", f"{src}/part-{i:03d}.parquet")
     drain([SC.start_single_read_clearing(stream_log(spark, src), units, f"{scratch}/ck",
                                          f"{scratch}/out")])
-    totals = spark.read.parquet(f"{scratch}/out/totals")
-    last = totals.where(F.col("batch") == 2).drop("batch")
+    last = spark.read.parquet(f"{scratch}/out/totals/slot=0")  # the third batch's
     want = TT.volume_by_security(M.parse_trade_messages(
         spark.read.parquet(f"{scratch}/all").where(F.col("topic") == TRADE_TOPIC)))
     assert sorted(last.collect(), key=str) == sorted(want.collect(), key=str)
@@ -306,3 +307,46 @@ def test_line_stream_replays_from_checkpoint_without_loss_or_repeats(spark, scra
     run()
     got = sorted(r.value for r in spark.read.parquet(f"{scratch}/out").collect())
     assert got == sorted(["x y", "", "x y", "\tz ", "last"])
+
+
+@pytest.mark.parametrize("job", [PS.clearing_detail_legs, PS.clearing_security_totals,
+                                 PS.deduplicated_security_totals, PS.card_payment_daily_totals])
+def test_jobs_resume_in_their_run_folder(spark, odd_dir, scratch, job):
+    tables, run = f"{scratch}/tables", f"{scratch}/run"
+    split_log(odd_dir, f"{scratch}/all", 3)
+    os.makedirs(f"{tables}/topic_log.parquet")
+    os.symlink(f"{odd_dir}/unit_params.parquet", f"{tables}/unit_params.parquet")
+
+    def arrive(i):
+        os.link(f"{scratch}/all/part-{i:03d}.parquet", f"{tables}/topic_log.parquet/part-{i:03d}.parquet")
+
+    arrive(0)
+    first = job(spark, tables, run_folder=run).collect()
+    arrive(1)
+    arrive(2)
+    resumed = job(spark, tables, run_folder=run).collect()
+    assert first and sorted(resumed, key=str) == sorted(job(spark, tables).collect(), key=str)
+    assert resumed != first
+    if job is PS.clearing_detail_legs:
+        assert os.listdir(f"{run}/topics") == ["clearDetail"]
+
+
+def test_drain_stops_the_others_when_one_fails(spark, scratch):
+    rate = lambda: spark.readStream.format("rate").load()
+
+    def broken(batch, batch_id):
+        raise ValueError("made up for the test")
+
+    live = start_batches(rate(), lambda b, i: None, f"{scratch}/live", trigger="1 second")
+    bad = start_batches(rate(), broken, f"{scratch}/bad", trigger="1 second")
+    with pytest.raises(StreamingQueryException):
+        drain([live, bad], timeout=60)
+    assert not live.isActive
+
+
+def test_drain_reports_queries_that_it_cuts(spark, scratch):
+    live = start_batches(spark.readStream.format("rate").load(), lambda b, i: None, f"{scratch}/live",
+                         trigger="1 second", name="endless")
+    with pytest.raises(TimeoutError, match="endless"):
+        drain([live], timeout=1)
+    assert not live.isActive

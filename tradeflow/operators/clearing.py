@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from tradeflow.functions.money import clear_net, negate
 from tradeflow.operators.lookup import attach_book_units
-from tradeflow.schemas import LEG_COLUMNS, TRADE_COLUMNS
+from tradeflow.schemas import LEG_COLUMNS
 
 
 def with_clear_net(trades: DataFrame) -> DataFrame:
@@ -22,14 +22,12 @@ def with_clear_net(trades: DataFrame) -> DataFrame:
     return trades.withColumn("clearNet", clear_net())
 
 
-def enrich_trades(trades: DataFrame, unit_map: DataFrame,
-                  max_broadcast_rows: int | None = None) -> DataFrame:
+def enrich_trades(trades: DataFrame, unit_map: DataFrame) -> DataFrame:
     """Trades with ``bookUnit``, ``counterpartyBookUnit`` and ``clearNet``.
 
     Row count is unchanged: lookups are left joins on a unique-key map.
     """
-    return with_clear_net(attach_book_units(trades, unit_map,
-                                            max_broadcast_rows=max_broadcast_rows))
+    return with_clear_net(attach_book_units(trades, unit_map))
 
 
 def _leg_expr(side: str, column: str):
@@ -77,7 +75,3 @@ def clearing_legs(enriched: DataFrame, carry: Sequence[str] = (),
     own = F.struct(*_leg("own", columns, carry))
     other = F.struct(*_leg("counterparty", columns, carry))
     return enriched.select(F.inline(F.array(own, other)))
-
-
-LEG_OUTPUT = ["side"] + LEG_COLUMNS
-TRADE_OUTPUT = TRADE_COLUMNS

@@ -3,23 +3,21 @@
 The map holds keys ``tradeUnit:<unit>`` and booking units as values.  A
 lookup is a many-to-one left equi-join on the prefixed key, so a miss keeps
 the row with NULL.  The map is broadcast only when its size is known to be
-small: by Spark's size estimate against ``spark.sql.autoBroadcastJoinThreshold``
-(re-checked at run time by adaptive execution), or by a counted row bound
-when the caller gives one.  A larger map is joined by shuffle.
+small: by Spark's size estimate against ``spark.sql.autoBroadcastJoinThreshold``,
+re-checked at run time by adaptive execution.  A larger map is joined by shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window, functions as F
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tradeflow.functions.codes import prefixed_key
 from tradeflow.schemas import UNIT_KEY_PREFIX
 
-# Largest map marked for broadcast when a caller asks for a counted bound.
-MAX_BROADCAST_ROWS = 2_000_000
-
 # (trading-unit column, booking-unit column) of each party of a trade.
 TRADE_SIDES = (("tradeUnit", "bookUnit"),
                ("counterpartyTradeUnit", "counterpartyBookUnit"))
@@ -29,39 +27,21 @@ class DuplicateKeyError(ValueError):
     """A lookup map holds a key more than once, so a join would multiply rows."""
 
 
-def checked_map(unit_map: DataFrame, max_broadcast_rows: int | None = None,
-                verify_unique: bool = False) -> DataFrame:
+def checked_map(unit_map: DataFrame, verify_unique: bool = False) -> DataFrame:
     """The map ready for lookups: ``key`` and ``value`` only.
 
-    By default no hint is given: Spark broadcasts the map when its size
-    estimate is under ``spark.sql.autoBroadcastJoinThreshold`` and joins by
-    shuffle otherwise, and adaptive execution re-checks with the real size.
-    With ``max_broadcast_rows`` the map's rows are counted and it is marked
-    for broadcast only within that bound.  Keys must be unique (the stored
-    map and :func:`upsert_map` guarantee it); with ``verify_unique`` a map
-    with repeated keys is refused rather than silently multiplying rows.
+    Keys must be unique (the stored map and :func:`upsert_map` guarantee it);
+    with ``verify_unique`` a map with repeated keys is refused rather than
+    silently multiplying rows.
     """
     m = unit_map.select("key", "value")
-    n = None
     if verify_unique:
-        stats = m.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("key").alias("k"),
-                      F.count("key").alias("nn")).first()
+        stats = m.agg(F.count_distinct("key").alias("k"), F.count("key").alias("nn")).first()
         if stats["k"] != stats["nn"]:
             raise DuplicateKeyError(
                 f"lookup map has {stats['nn'] - stats['k']} repeated keys; "
                 "apply upsert_map or latest_writes first")
-        n = stats["n"]
-    if max_broadcast_rows is None:
-        return m
-    if n is None:
-        n = m.count()
-    return F.broadcast(m) if n <= max_broadcast_rows else m
-
-
-def unique_map(unit_map: DataFrame) -> DataFrame:
-    """One value per key (the greatest), for maps read from a source that
-    does not guarantee unique keys."""
-    return unit_map.groupBy("key").agg(F.max("value").alias("value"))
+    return m
 
 
 def lookup(df: DataFrame, unit_col: str, unit_map: DataFrame, out_col: str,
@@ -79,14 +59,13 @@ def lookup(df: DataFrame, unit_col: str, unit_map: DataFrame, out_col: str,
 
 
 def attach_book_units(trades: DataFrame, unit_map: DataFrame,
-                      sides: Sequence[tuple[str, str]] = TRADE_SIDES,
-                      max_broadcast_rows: int | None = None) -> DataFrame:
+                      sides: Sequence[tuple[str, str]] = TRADE_SIDES) -> DataFrame:
     """Look up both parties independently: ``bookUnit`` from ``tradeUnit``
     and ``counterpartyBookUnit`` from ``counterpartyTradeUnit``.
 
     Both joins read the same map; a broadcast of it is built once and reused.
     """
-    m = checked_map(unit_map, max_broadcast_rows)
+    m = checked_map(unit_map)
     out = trades
     for unit_col, out_col in sides:
         out = lookup(out, unit_col, m, out_col, checked=True)
@@ -99,17 +78,22 @@ def lookup_with_fallback(df: DataFrame, unit_col: str,
                          prefix: str = UNIT_KEY_PREFIX) -> DataFrame:
     """Lookup that survives a map outage.
 
-    ``load_map`` returns the map; when it is ``None`` or raises, the map is
-    taken as unreadable and ``out_col`` holds the prefixed key itself for
-    every row.  ``fell_back`` records which case applied.  A plain miss
-    still gives NULL.
+    ``load_map`` returns the map.  When it is ``None``, or its store cannot be
+    reached or holds no map, ``out_col`` holds the prefixed key itself for
+    every row.  ``fell_back`` records which case applied.  A plain miss still
+    gives NULL.  Other errors are raised, and so is a failure while the rows of
+    a map that was found are read.
     """
     unit_map = None
     if load_map is not None:
         try:
             unit_map = load_map()
             unit_map.schema  # resolve now so a missing map is seen here
-        except Exception:
+        except (OSError, Py4JJavaError):
+            unit_map = None
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             unit_map = None
     if unit_map is None:
         return df.withColumns({out_col: prefixed_key(F.col(unit_col), prefix),
@@ -161,66 +145,52 @@ def map_changes(base: DataFrame, updates: DataFrame, bucket: str = "day") -> Dat
             .where(~F.col("before").eqNullSafe(F.col("after"))))
 
 
+def _writes_by_day(updates: DataFrame) -> DataFrame:
+    """``key, day, writes, carried``: a key's writes of each day, and its last
+    write before that day.  Days between two writes are there too, so the table
+    grows with keys and days, never with what is looked up in it."""
+    writes = updates.groupBy("key", _day(F.col("updated_at")).alias("written")).agg(
+        F.collect_list(F.struct("updated_at", "seq", "value")).alias("writes"))
+    in_order = Window.partitionBy("key").orderBy("written")
+    last = F.array_max("writes")
+    days = writes.select("key", "written", "writes", last.alias("last"), F.lag(last).over(in_order).alias("before"),
+                         F.coalesce(F.lead("written").over(in_order) - 1, "written").alias("until"))
+    same = F.col("day") == F.col("written")
+    return (days.withColumn("day", F.explode(F.sequence("written", "until")))
+            .select("key", "day", F.when(same, F.col("writes")).alias("writes"),
+                    F.when(same, F.col("before")).otherwise(F.col("last")).alias("carried")))
+
+
+def _day(at: Column) -> Column:
+    """Day number in UTC, whatever the session's time zone."""
+    return F.floor(F.unix_seconds(at) / 86400)
+
+
 def units_as_of(requests: DataFrame, unit_map: DataFrame, updates: DataFrame,
-                prefix: str = UNIT_KEY_PREFIX, bucket: str = "hour") -> DataFrame:
-    """Booking unit in effect for each (``_rid``, ``unit``, ``at``) request.
+                sides: Sequence[tuple[str, str]] = (("unit", "value"),), at: str = "at",
+                prefix: str = UNIT_KEY_PREFIX) -> DataFrame:
+    """Add the booking unit in effect at time ``at`` for each (unit column, new
+    column) of ``sides``.
 
     The value in effect for unit u at time t is the write with key
     ``prefix + u`` and the greatest (``updated_at``, ``seq``) not after t;
-    without one, the base map's value; else NULL.
-
-    Exact and skew-safe: requests and writes are merged per (key, time
-    bucket) and forward-filled there, so a hot unit is spread over its
-    buckets (``bucket`` is a ``date_trunc`` unit, an hour by default).  A
-    request with no write earlier in its own bucket takes the last write of
-    an earlier bucket, found on the per-(key, bucket) table, whose size is
-    bounded by units x buckets.
+    without one, the base map's value; else NULL.  ``requests`` are only joined,
+    by key and by key and day, so their rows are neither sorted nor gathered.
     """
-    all_req = requests.select(
-        "_rid", prefixed_key(F.col("unit"), prefix).alias("key"),
-        F.col("at").alias("t"))
-    # Requests without a unit or time cannot match; keep them out of the
-    # windows so they do not pile up in one partition.
-    unmatched = all_req.where(F.col("key").isNull() | F.col("t").isNull()) \
-        .select("_rid", F.lit(None).cast("string").alias("value"))
-    req = all_req.where(F.col("key").isNotNull() & F.col("t").isNotNull())
-    # Only writes for keys some request uses can matter; a micro-batch then
-    # windows over its own units' writes, not the whole write history.
-    upd = (updates.select("key", F.col("updated_at").alias("t"), "seq", "value")
-           .join(req.select("key").distinct(), "key", "left_semi"))
-    slot = F.date_trunc(bucket, F.col("t"))
-
-    merged = (
-        req.select("_rid", "key", "t", F.lit(1).alias("_kind"),
-                   F.lit(None).cast("long").alias("seq"),
-                   F.lit(None).cast("string").alias("value"))
-        .unionByName(upd.select(F.lit(None).cast(req.schema["_rid"].dataType).alias("_rid"),
-                                "key", "t", F.lit(0).alias("_kind"), "seq", "value"))
-        .withColumn("_slot", slot))
-    # Writes sort before requests at the same time: a write at t applies at t.
-    same_slot = Window.partitionBy("key", "_slot").orderBy("t", "_kind", "seq") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = (merged
-              .withColumn("_same_slot", F.last("value", ignorenulls=True).over(same_slot))
-              .where(F.col("_kind") == 1))
-
-    # Last write of each (key, bucket), carried to later buckets of the key.
-    slot_last = (upd.withColumn("_slot", slot).groupBy("key", "_slot")
-                .agg(F.max_by("value", F.struct("t", "seq")).alias("_dv")))
-    req_slots = filled.select("key", "_slot").distinct()
-    carry_w = Window.partitionBy("key").orderBy("_slot", "_k") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    # A request bucket sorts before that bucket's writes, so only earlier
-    # buckets count.
-    carried = (slot_last.select("key", "_slot", F.lit(1).alias("_k"), "_dv")
-               .unionByName(req_slots.select("key", "_slot", F.lit(0).alias("_k"),
-                                            F.lit(None).cast("string").alias("_dv")))
-               .withColumn("_earlier", F.last("_dv", ignorenulls=True).over(carry_w))
-               .where(F.col("_k") == 0)
-               .select("key", "_slot", "_earlier"))
-
-    base = checked_map(unit_map).select("key", F.col("value").alias("_base"))
-    out = (filled.join(carried, ["key", "_slot"], "left")
-           .join(base, "key", "left"))
-    value = F.coalesce(F.col("_same_slot"), F.col("_earlier"), F.col("_base"))
-    return out.select("_rid", value.alias("value")).unionByName(unmatched)
+    updates = updates.where("key is not null and updated_at is not null")
+    latest = updates.groupBy("key").agg(
+        F.max(F.struct("updated_at", "seq", "value")).alias("latest"))
+    units = checked_map(unit_map).withColumnRenamed("value", "base").join(latest, "key", "full_outer")
+    days = _writes_by_day(updates)
+    out = requests
+    for unit, name in sides:
+        key, time = prefixed_key(F.col(f"r.{unit}"), prefix), F.col(f"r.{at}")
+        earlier = F.array_max(F.filter("d.writes", lambda w: w["updated_at"] <= time))
+        value = (F.when(earlier.isNotNull(), earlier["value"])
+                 .when(F.col("d.carried").isNotNull(), F.col("d.carried.value"))
+                 .when(F.col("u.latest.updated_at") <= time, F.col("u.latest.value"))
+                 .otherwise(F.col("u.base")))
+        out = (out.alias("r").join(units.alias("u"), key == F.col("u.key"), "left")
+               .join(days.alias("d"), (key == F.col("d.key")) & (_day(time) == F.col("d.day")), "left")
+               .select("r.*", value.alias(name)))
+    return out

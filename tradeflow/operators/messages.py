@@ -90,13 +90,11 @@ def parse_fields(records: DataFrame, fields: list[tuple[str, str]],
         [T.StructField(n, _READ_TYPE[k]) for n, k in fields]
         + [T.StructField(CORRUPT, T.StringType())])
     text = F.col("value").cast("string")
-    parsed = records.select(
-        *keep,
-        text.alias("_text"),
-        F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT,
-                                   "mode": "PERMISSIVE"}).alias("_r"))
-    parsed = parsed.withColumn(
-        "corrupt_reason", corrupt_reason(F.col("_text")))
+    record = F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    # Spark moves later filters below a projection, and would parse again in
+    # them; it does not move them below a generator.
+    parsed = records.select(*keep, F.inline(F.array(F.struct(
+        text.alias("_text"), record.alias("_r"), corrupt_reason(text).alias("corrupt_reason")))))
     ok = F.col("corrupt_reason").isNull()
     return parsed.select(
         *keep,
@@ -134,8 +132,8 @@ def corrupt_messages(records: DataFrame) -> DataFrame:
     """Records whose value is not a readable JSON object, with the reason
     and the raw text (NULL for a NULL value)."""
     return (records
-            .select("partition", "offset", "timestamp", corrupt_reason(F.col("value")).alias("reason"),
-                    F.col("value").cast("string").alias("raw"))
+            .select("partition", "offset", "timestamp", F.inline(F.array(F.struct(
+                corrupt_reason(F.col("value")).alias("reason"), F.col("value").cast("string").alias("raw")))))
             .where(F.col("reason").isNotNull()))
 
 
@@ -178,12 +176,17 @@ def first_deliveries(trades: DataFrame) -> DataFrame:
                     "deliveries"))
 
 
-def kept_deliveries(trades: DataFrame) -> DataFrame:
-    """The trade messages that are the kept (first) delivery of their id."""
-    firsts = first_deliveries(trades).select(
-        F.col("first_partition").alias("partition"),
-        F.col("first_offset").alias("offset"))
-    return trades.join(firsts, ["partition", "offset"], "left_semi")
+def late_messages(trades: DataFrame, exchange_zone: str, min_delay_seconds: int) -> DataFrame:
+    """Trade messages whose broker time is ``min_delay_seconds`` or more after
+    their trade time, a wall clock in ``exchange_zone``.
+
+    ``delay_seconds`` counts whole seconds.  Messages without a trade time, or
+    with one after the broker time, are left out.
+    """
+    traded = F.concat(F.col("tradeTime").cast("string"), F.lit(f" {exchange_zone}")).cast("timestamp")
+    delay = F.timestamp_diff("SECOND", traded, F.col("timestamp"))
+    return (trades.where((traded <= F.col("timestamp")) & (delay >= min_delay_seconds))
+            .select("partition", "offset", "id", "tradeTime", "timestamp", delay.alias("delay_seconds")))
 
 
 def first_arrivals(trades: DataFrame) -> DataFrame:

@@ -81,3 +81,11 @@ def unmapped_trade_units(trades: DataFrame, unit_map: DataFrame,
     keys = checked_map(unit_map).select("key")
     return counted.join(keys, F.concat(F.lit(prefix), F.col("unit")) == F.col("key"),
                         "left_anti")
+
+
+def daily_amount_by_card_type(payments: DataFrame) -> DataFrame:
+    """Payment total and number of payments per card type and day of payment.
+    Unreadable payments count in the group without day and type."""
+    return (payments.groupBy(F.to_date("transaction_datetime").alias("transaction_date"), "transaction_card_type")
+            .agg(F.sum("transaction_amount").alias("total_transaction_amount"),
+                 F.count(F.lit(1)).alias("payments")))

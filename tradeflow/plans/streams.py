@@ -3,9 +3,10 @@
 Each job starts a Structured Streaming query on the stored log (its files
 are the stream, read from the earliest record), runs it until everything
 available is processed, and returns the final result read back from the
-query's output.  The query's checkpoint and outputs live in a fresh folder
-below ``spark.checkpoint.dir``; running the same query again on that
-checkpoint would resume instead of repeating work.
+query's output.  The query's checkpoint and outputs live in ``run_folder``, by
+default a fresh folder below ``spark.checkpoint.dir``.  Calling a job again with
+the folder of an earlier call resumes it: only records that arrived since are
+processed, and the result covers all of them.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from tradeflow.operators import messages as M
-from tradeflow.operators.lookup import units_as_of
+from tradeflow.operators.lookup import TRADE_SIDES, units_as_of
 from tradeflow.operators.ranking import DEFAULT_BUCKET_SPAN, sequence_numbers
+from tradeflow.operators.totals import daily_amount_by_card_type
 from tradeflow.plans.clearing import trades, unit_map
 from tradeflow.schemas import CARD_TOPIC, TRADE_COLUMNS, TRADE_TOPIC
 from tradeflow.session import new_run_folder
@@ -39,9 +41,10 @@ def _trade_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_topic_log(spark, tables_dir, stream=True, topic=TRADE_TOPIC)
 
 
-def clearing_book_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clearing_book_detail(spark: SparkSession, tables_dir: str,
+                         run_folder: str | None = None) -> DataFrame:
     """Stream trade messages, enrich them and publish to bookDetail."""
-    run = new_run_folder(spark, "clearing_book_detail")
+    run = run_folder or new_run_folder(spark, "clearing_book_detail")
     q = SC.start_detail(_trade_stream(spark, tables_dir), lambda: unit_map(spark, tables_dir),
                         f"{run}/checkpoint", log_dir=f"{run}/topics",
                         detail_dir=f"{run}/detail", with_legs=False)
@@ -49,20 +52,22 @@ def clearing_book_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read_batches(spark, f"{run}/detail", SC.DETAIL_SCHEMA).select(*SC.DETAIL_COLUMNS)
 
 
-def clearing_detail_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clearing_detail_legs(spark: SparkSession, tables_dir: str,
+                         run_folder: str | None = None) -> DataFrame:
     """Stream trade messages and publish both signed legs to clearDetail."""
-    run = new_run_folder(spark, "clearing_detail_legs")
+    run = run_folder or new_run_folder(spark, "clearing_detail_legs")
     q = SC.start_detail(_trade_stream(spark, tables_dir), lambda: unit_map(spark, tables_dir),
                         f"{run}/checkpoint", log_dir=f"{run}/topics",
-                        legs_dir=f"{run}/legs")
+                        legs_dir=f"{run}/legs", with_detail=False)
     drain([q])
     return _read_batches(spark, f"{run}/legs", SC.LEG_SCHEMA).select(*SC.LEG_OUTPUT_COLUMNS)
 
 
-def clearing_security_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clearing_security_totals(spark: SparkSession, tables_dir: str,
+                             run_folder: str | None = None) -> DataFrame:
     """Running volume per security, published to bookSum on every change;
     returns the last published total of each security."""
-    run = new_run_folder(spark, "clearing_security_totals")
+    run = run_folder or new_run_folder(spark, "clearing_security_totals")
     q = SC.start_security_totals(_trade_stream(spark, tables_dir), f"{run}/checkpoint",
                                  log_dir=f"{run}/topics", totals_dir=f"{run}/totals")
     drain([q])
@@ -71,9 +76,10 @@ def clearing_security_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_per_key(_read_batches(spark, f"{run}/totals", schema), ["securityId"])
 
 
-def card_payment_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def card_payment_totals(spark: SparkSession, tables_dir: str,
+                        run_folder: str | None = None) -> DataFrame:
     """Running payment total per card type, published to outputtopic."""
-    run = new_run_folder(spark, "card_payment_totals")
+    run = run_folder or new_run_folder(spark, "card_payment_totals")
     payments = M.parse_card_payments(
         read_topic_log(spark, tables_dir, stream=True, topic=CARD_TOPIC))
     q = SC.start_card_totals(payments, f"{run}/checkpoint", log_dir=f"{run}/topics",
@@ -85,34 +91,60 @@ def card_payment_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
                           ["transaction_card_type"])
 
 
-def _first_delivery_state(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+def _first_delivery_state(spark: SparkSession, tables_dir: str, job: str,
+                          run_folder: str | None) -> DataFrame:
     """Per trade id, the earliest delivery and the delivery count, from the
     stream's checkpointed state."""
-    run = new_run_folder(spark, job)
+    run = run_folder or new_run_folder(spark, job)
     drain([SC.start_first_deliveries(_trade_stream(spark, tables_dir), f"{run}/ids",
                                      f"{run}/checkpoint")])
     return latest_per_key(_read_batches(spark, f"{run}/ids", SC.FIRST_DELIVERY_SCHEMA), ["id"])
 
 
-def trade_message_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trade_message_dedup(spark: SparkSession, tables_dir: str,
+                        run_folder: str | None = None) -> DataFrame:
     """One row per trade id: its kept (earliest) delivery and delivery count."""
-    ids = _first_delivery_state(spark, tables_dir, "trade_message_dedup")
+    ids = _first_delivery_state(spark, tables_dir, "trade_message_dedup", run_folder)
     return ids.select("id", F.col("first.partition").alias("first_partition"),
                       F.col("first.offset").alias("first_offset"), "deliveries")
 
 
-def deduplicated_security_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def deduplicated_security_totals(spark: SparkSession, tables_dir: str,
+                                 run_folder: str | None = None) -> DataFrame:
     """Volume per security counting each trade id once."""
-    ids = _first_delivery_state(spark, tables_dir, "deduplicated_security_totals")
+    ids = _first_delivery_state(spark, tables_dir, "deduplicated_security_totals", run_folder)
     return (ids.groupBy(F.col("first.securityId").alias("securityId"))
             .agg(F.sum("first.tradeVolume").alias("total_transaction_amount"),
                  F.count(F.lit(1)).alias("trades")))
 
 
-def streaming_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+def card_payment_daily_totals(spark: SparkSession, tables_dir: str,
+                              run_folder: str | None = None) -> DataFrame:
+    """Payment total and count per card type and day of payment.  Days never
+    close, so a late payment still reaches its own day."""
+    run = run_folder or new_run_folder(spark, "card_payment_daily_totals")
+    totals = daily_amount_by_card_type(M.parse_card_payments(
+        read_topic_log(spark, tables_dir, stream=True, topic=CARD_TOPIC)))
+    drain([start_batches(totals, lambda b, i: write_batch(b, f"{run}/totals", i),
+                         f"{run}/checkpoint", mode="update")])
+    return latest_per_key(_read_batches(spark, f"{run}/totals", totals.schema),
+                          ["transaction_date", "transaction_card_type"])
+
+
+def late_trade_messages(spark: SparkSession, tables_dir: str, exchange_zone: str = "UTC",
+                        min_delay_seconds: int = 60, run_folder: str | None = None) -> DataFrame:
+    """Trade messages that reached the broker at least ``min_delay_seconds``
+    after their trade, with the delay, to watch producers that lag."""
+    late = M.late_messages(M.parse_trade_messages(_trade_stream(spark, tables_dir)),
+                           exchange_zone, min_delay_seconds)
+    return _stream_to_files(spark, late, "late_trade_messages", run_folder)
+
+
+def streaming_word_count(spark: SparkSession, tables_dir: str,
+                         run_folder: str | None = None) -> DataFrame:
     """Cumulative word counts, the complete table emitted on every trigger;
     returns the table of the last trigger."""
-    run = new_run_folder(spark, "streaming_word_count")
+    run = run_folder or new_run_folder(spark, "streaming_word_count")
     lines = stream_table(spark, tables_dir, "text_lines").select("value")
     drain([ST.start_word_counts(lines, f"{run}/counts", f"{run}/checkpoint")])
     schema = T.StructType([T.StructField("word", T.StringType()),
@@ -122,8 +154,9 @@ def streaming_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.where(F.col("batch") == last).select("word", "count")
 
 
-def _stream_to_files(spark: SparkSession, stream: DataFrame, job: str) -> DataFrame:
-    run = new_run_folder(spark, job)
+def _stream_to_files(spark: SparkSession, stream: DataFrame, job: str,
+                     run_folder: str | None) -> DataFrame:
+    run = run_folder or new_run_folder(spark, job)
     q = start_files(stream, f"{run}/out", f"{run}/checkpoint")
     drain([q])
     if not path_exists(spark, f"{run}/out"):
@@ -131,66 +164,57 @@ def _stream_to_files(spark: SparkSession, stream: DataFrame, job: str) -> DataFr
     return spark.read.schema(stream.schema).parquet(f"{run}/out")
 
 
-def line_stream_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+def line_stream_read(spark: SparkSession, tables_dir: str,
+                     run_folder: str | None = None) -> DataFrame:
     """Arriving text lines as a replayable stream; every line once."""
     lines = stream_table(spark, tables_dir, "text_lines").select("value")
-    return _stream_to_files(spark, lines, "line_stream_read")
+    return _stream_to_files(spark, lines, "line_stream_read", run_folder)
 
 
-def topic_read(spark: SparkSession, tables_dir: str, topic: str = TRADE_TOPIC) -> DataFrame:
+def topic_read(spark: SparkSession, tables_dir: str, topic: str = TRADE_TOPIC,
+               run_folder: str | None = None) -> DataFrame:
     """One topic of the log, streamed from its earliest record."""
     s = read_topic_log(spark, tables_dir, stream=True, topic=topic)
-    return _stream_to_files(spark, s, "topic_read")
+    return _stream_to_files(spark, s, "topic_read", run_folder)
 
 
 def topics_read(spark: SparkSession, tables_dir: str,
-                topics: tuple[str, ...] = (TRADE_TOPIC, CARD_TOPIC)) -> DataFrame:
+                topics: tuple[str, ...] = (TRADE_TOPIC, CARD_TOPIC),
+                run_folder: str | None = None) -> DataFrame:
     """Several topics of the log as one stream, from the earliest record."""
     s = read_topic_log(spark, tables_dir, stream=True, topics=list(topics))
-    return _stream_to_files(spark, s, "topics_read")
+    return _stream_to_files(spark, s, "topics_read", run_folder)
 
 
 def topic_pattern_read(spark: SparkSession, tables_dir: str,
-                       pattern: str = "trad.*Detail") -> DataFrame:
+                       pattern: str = "trad.*Detail",
+                       run_folder: str | None = None) -> DataFrame:
     """Every topic whose whole name matches ``pattern``, streamed."""
     s = read_topic_log(spark, tables_dir, stream=True, pattern=pattern)
-    return _stream_to_files(spark, s, "topic_pattern_read")
+    return _stream_to_files(spark, s, "topic_pattern_read", run_folder)
 
 
 def topic_read_with_headers(spark: SparkSession, tables_dir: str,
-                            topic: str = TRADE_TOPIC) -> DataFrame:
+                            topic: str = TRADE_TOPIC,
+                            run_folder: str | None = None) -> DataFrame:
     """One topic streamed with its record headers."""
     s = read_topic_log(spark, tables_dir, stream=True, topic=topic, headers=True)
-    return _stream_to_files(spark, s, "topic_read_with_headers")
+    return _stream_to_files(spark, s, "topic_read_with_headers", run_folder)
 
 
 def as_of_units(batch: DataFrame, base_map: DataFrame, updates: DataFrame) -> DataFrame:
     """Booking units of both parties of each trade message in effect at its
-    broker time.  Each message is parsed once; its two lookups carry the
-    message's position and id, so the answers regroup without a join."""
-    trades_ = M.parse_trade_messages(batch)
-
-    def request(side: int, unit: str):
-        rid = F.struct("partition", "offset", F.lit(side).alias("side"), "id")
-        return F.struct(rid.alias("_rid"), F.col(unit).alias("unit"),
-                        F.col("timestamp").alias("at"))
-
-    requests = trades_.select(F.inline(F.array(request(0, "tradeUnit"),
-                                               request(1, "counterpartyTradeUnit"))))
-    values = units_as_of(requests, base_map, updates)
-    return (values.groupBy(F.col("_rid.partition").alias("partition"),
-                           F.col("_rid.offset").alias("offset"))
-            .agg(F.max("_rid.id").alias("id"),
-                 F.max(F.when(F.col("_rid.side") == 0, F.col("value"))).alias("bookUnit"),
-                 F.max(F.when(F.col("_rid.side") == 1, F.col("value")))
-                 .alias("counterpartyBookUnit")))
-
-
-def book_unit_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    broker time."""
+    found = units_as_of(M.parse_trade_messages(batch), base_map, updates, TRADE_SIDES, "timestamp")
+    return found.select("partition", "offset", "id", "bookUnit", "counterpartyBookUnit")
+
+
+def book_unit_as_of(spark: SparkSession, tables_dir: str,
+                    run_folder: str | None = None) -> DataFrame:
     """Streamed trades with the booking units in effect at their broker
     time.  The map and its writes are re-read for every micro-batch, so
     writes landing between batches apply without a restart."""
-    run = new_run_folder(spark, "book_unit_as_of")
+    run = run_folder or new_run_folder(spark, "book_unit_as_of")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         out = as_of_units(batch, unit_map(spark, tables_dir),
@@ -207,12 +231,13 @@ def book_unit_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read_batches(spark, f"{run}/units", schema).drop("batch")
 
 
-def clearing_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clearing_run(spark: SparkSession, tables_dir: str,
+                 run_folder: str | None = None) -> DataFrame:
     """Detail, legs and security totals from one read of the trade stream.
 
     Returns the number of messages published to each output.
     """
-    run = new_run_folder(spark, "clearing_run")
+    run = run_folder or new_run_folder(spark, "clearing_run")
     q = SC.start_single_read_clearing(_trade_stream(spark, tables_dir),
                                       lambda: unit_map(spark, tables_dir),
                                       f"{run}/checkpoint", f"{run}/out")

@@ -12,6 +12,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+STATE_STORE = ("spark.sql.streaming.stateStore.providerClass",
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
 # Settings a clearing job wants on any cluster: adaptive execution re-plans
 # joins and coalesces small shuffle partitions at run time, skewed joins are
 # split, and times without a zone are read as wall clock in UTC.
@@ -20,8 +23,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    STATE_STORE[0]: STATE_STORE[1],
 }
 
 

@@ -34,25 +34,6 @@ def publish(messages: DataFrame, topic: str, *, servers: str | None = None,
      .parquet(f"{log_dir.rstrip('/')}/{topic}/batch={int(batch_id)}"))
 
 
-def start_kafka_sink(messages: DataFrame, topic: str, servers: str, checkpoint: str, *,
-                     mode: str = "append", trigger: dict | None = None):
-    """Stream ``key``/``value`` messages straight to a Kafka topic.
-
-    The Kafka sink is at-least-once: after a failure a batch may be sent
-    again, so consumers should treat the message key as the identity (the
-    totals and book detail are keyed for that).  Needs the Spark Kafka
-    connector on the class path.
-    """
-    w = (messages.select(F.col("key").cast("string").alias("key"),
-                         F.col("value").cast("string").alias("value"))
-         .writeStream.format("kafka")
-         .option("kafka.bootstrap.servers", servers).option("topic", topic)
-         .option("checkpointLocation", checkpoint).outputMode(mode))
-    if trigger:
-        w = w.trigger(**trigger)
-    return w.start()
-
-
 def read_published(spark: SparkSession, log_dir: str, topic: str) -> DataFrame:
     """All messages published to ``topic`` in a stored log, with ``batch``."""
     return spark.read.parquet(f"{log_dir.rstrip('/')}/{topic}")

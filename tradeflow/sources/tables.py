@@ -9,6 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A stream takes about this much of a backlog at a time; the rest follows in
+# further micro-batches.
+BATCH_BYTES = 4 << 30
+
 
 def from_rows(spark: SparkSession, rows: list, schema) -> DataFrame:
     """A small local collection as a DataFrame with a declared schema."""
@@ -34,9 +38,9 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     and for one that is a folder, and neighbours are left alone.
     """
     schema = read_table(spark, tables_dir, name).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    limit = (("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger
+             else ("maxBytesPerTrigger", BATCH_BYTES))
+    reader = spark.readStream.schema(schema).option(limit[0], str(limit[1]))
     return reader.parquet(table_path(tables_dir, name)[:-1] + "[t]")
 
 
@@ -88,14 +92,3 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str,
         predicates=id_range_predicates(int(lower), int(upper), num_partitions,
                                        partition_column),
         properties=props)
-
-
-def scan_by_id_ranges(df: DataFrame, lower: int, upper: int,
-                      num_partitions: int, column: str = "id") -> list[DataFrame]:
-    """The same id ranges applied to a DataFrame, one slice per range.
-
-    Useful to move a large table in independent, restartable pieces; the
-    union of the slices is the whole table.
-    """
-    return [df.where(p) for p in
-            id_range_predicates(lower, upper, num_partitions, column)]

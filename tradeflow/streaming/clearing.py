@@ -84,7 +84,8 @@ def totals_messages(totals: DataFrame, group: str, constant_key: str | None = No
 def start_detail(records: DataFrame, load_map: Callable[[], DataFrame],
                  checkpoint: str, *, servers: str | None = None,
                  log_dir: str | None = None, detail_dir: str | None = None,
-                 legs_dir: str | None = None, with_legs: bool = True,
+                 legs_dir: str | None = None,
+                 with_detail: bool = True, with_legs: bool = True,
                  quarantine_dir: str | None = None,
                  trigger: str | None = "available_now") -> StreamingQuery:
     """Detail and legs from one read of the trade records stream.
@@ -99,8 +100,9 @@ def start_detail(records: DataFrame, load_map: Callable[[], DataFrame],
             write_batch(corrupt_messages(batch), quarantine_dir, batch_id)
         detail = book_detail(batch, load_map()).persist()
         try:
-            publish(book_detail_messages(detail), BOOK_DETAIL_TOPIC,
-                    servers=servers, log_dir=log_dir, batch_id=batch_id)
+            if with_detail:
+                publish(book_detail_messages(detail), BOOK_DETAIL_TOPIC,
+                        servers=servers, log_dir=log_dir, batch_id=batch_id)
             if detail_dir:
                 write_batch(detail, detail_dir, batch_id)
             if with_legs:
@@ -172,43 +174,43 @@ SINGLE_READ_OUTPUTS = (BOOK_DETAIL_TOPIC, CLEAR_DETAIL_TOPIC, BOOK_SUM_TOPIC)
 
 
 def start_single_read_clearing(records: DataFrame, load_map: Callable[[], DataFrame],
-                               checkpoint: str, out_dir: str, *,
+                               checkpoint: str, out_dir: str, *, servers: str | None = None,
                                trigger: str | None = "available_now") -> StreamingQuery:
     """Detail, legs and security totals from one read of the trade stream.
 
     One query reads the stream; each micro-batch is parsed and enriched
-    once and feeds three outputs (``bookDetail``, ``clearDetail`` and
-    ``bookSum``), each written to its own ``<out_dir>/<topic>/batch=<id>``
-    folder so a replayed batch overwrites rather than repeats.  Running
-    totals (one row per security) are kept as ``<out_dir>/totals/batch=<id>``
-    and carried from each batch to the next; ``bookSum`` receives the totals
-    that changed in the batch.
+    once and published to three topics (``bookDetail``, ``clearDetail`` and
+    ``bookSum``): on Kafka with ``servers``, else as stored logs below
+    ``out_dir``, where a replayed batch overwrites rather than repeats.
+    Running totals (one row per security) are carried from each batch to the
+    next in two folders ``<out_dir>/totals/slot=<0 or 1>`` that take turns, so
+    a batch that is replayed still finds the totals before it.  ``bookSum``
+    receives the totals that changed in the batch.
     """
     out = out_dir.rstrip("/")
     spark = records.sparkSession
+    to_topic = {"servers": servers, "log_dir": out}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         detail = book_detail(batch, load_map()).persist()
         try:
-            write_batch(book_detail_messages(detail), f"{out}/{BOOK_DETAIL_TOPIC}", batch_id)
-            write_batch(leg_messages(detail_legs(detail)), f"{out}/{CLEAR_DETAIL_TOPIC}",
-                        batch_id)
+            publish(book_detail_messages(detail), BOOK_DETAIL_TOPIC, batch_id=batch_id, **to_topic)
+            publish(leg_messages(detail_legs(detail)), CLEAR_DETAIL_TOPIC, batch_id=batch_id, **to_topic)
             moved = detail.groupBy("securityId").agg(
                 F.sum("tradeVolume").alias("total_transaction_amount"))
             changed = moved.select("securityId")
             if batch_id > 0:
-                prev = spark.read.parquet(f"{out}/totals/batch={batch_id - 1}")
+                prev = spark.read.parquet(f"{out}/totals/slot={(batch_id - 1) % 2}")
                 moved = (prev.unionByName(moved).groupBy("securityId")
                          .agg(F.sum("total_transaction_amount")
                               .cast("decimal(27,2)").alias("total_transaction_amount")))
             totals = moved.persist()
             try:
-                write_batch(totals, f"{out}/totals", batch_id)
+                totals.write.mode("overwrite").parquet(f"{out}/totals/slot={batch_id % 2}")
                 touched = totals.join(
                     changed, totals["securityId"].eqNullSafe(changed["securityId"]),
                     "left_semi")
-                write_batch(totals_messages(touched, "securityId"),
-                            f"{out}/{BOOK_SUM_TOPIC}", batch_id)
+                publish(totals_messages(touched, "securityId"), BOOK_SUM_TOPIC, batch_id=batch_id, **to_topic)
             finally:
                 totals.unpersist()
         finally:
@@ -253,13 +255,13 @@ def start_first_deliveries(records: DataFrame, out_dir: str, checkpoint: str, *,
     deliveries, kept in the checkpointed state store.
 
     Every change is written to ``<out_dir>/batch=<id>``; the latest row per
-    id across batches is the current state.  Messages without an id are
-    left out.
+    id across batches is the current state.  Messages without an id share one
+    row of state, which is not written.
     """
     parsed = parse_trade_messages(records)
-    state = (parsed.where(F.col("id").isNotNull()).groupBy("id")
+    state = (parsed.groupBy("id")
              .agg(F.min(F.struct("timestamp", "partition", "offset", "securityId",
                                  "tradeVolume")).alias("first"),
                   F.count(F.lit(1)).alias("deliveries")))
-    return start_batches(state, lambda b, i: write_batch(b, out_dir, i), checkpoint,
+    return start_batches(state, lambda b, i: write_batch(b.where("id is not null"), out_dir, i), checkpoint,
                          mode="update", trigger=trigger)

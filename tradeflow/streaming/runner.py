@@ -9,11 +9,14 @@ folder, so a batch replayed after a failure leaves one copy.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tradeflow.session import STATE_STORE
+
 
 def trigger_options(trigger: str | None) -> dict:
     """``'available_now'`` (drain what is there, then stop), ``'once'``,
@@ -27,6 +30,18 @@ def trigger_options(trigger: str | None) -> dict:
     return {"processingTime": trigger}
 
 
+@contextmanager
+def disk_backed_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB and not on the heap,
+    whatever the session's setting.  A resumed query keeps the store it has."""
+    key, before = STATE_STORE[0], spark.conf.get(STATE_STORE[0], None)
+    spark.conf.set(*STATE_STORE)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
+
 def start_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None],
                   checkpoint: str, *, mode: str = "append",
                   trigger: str | None = "available_now",
@@ -38,7 +53,8 @@ def start_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None],
          .trigger(**trigger_options(trigger)))
     if name:
         w = w.queryName(name)
-    return w.start()
+    with disk_backed_state(stream.sparkSession):
+        return w.start()
 
 
 def start_files(stream: DataFrame, path: str, checkpoint: str, *,
@@ -51,7 +67,8 @@ def start_files(stream: DataFrame, path: str, checkpoint: str, *,
          .trigger(**trigger_options(trigger)))
     if partition_by:
         w = w.partitionBy(*partition_by)
-    return w.start()
+    with disk_backed_state(stream.sparkSession):
+        return w.start()
 
 
 def write_batch(batch: DataFrame, folder: str, batch_id: int) -> None:
