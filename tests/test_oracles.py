@@ -3,6 +3,7 @@
 import pytest
 
 from tests.compare import diff, duck
+from tradeflow.plans import book as PB
 from tradeflow.plans import clearing as PC
 from tradeflow.plans import messages as PM
 from tradeflow.plans import streams as PS
@@ -40,6 +41,10 @@ CASES = [
     (PT.position_reconciliation, PT.POSITION_RECONCILIATION_SQL),
     (PT.position_movement_by_day, PT.POSITION_MOVEMENT_BY_DAY_SQL),
     (PT.unit_map_changes, PT.UNIT_MAP_CHANGES_SQL),
+    (PB.security_price_bars, PB.SECURITY_PRICE_BARS_SQL),
+    (PB.stock_book_valuation, PB.STOCK_BOOK_VALUATION_SQL),
+    (PB.stock_book_by_day, PB.STOCK_BOOK_BY_DAY_SQL),
+    (PB.book_unit_rebooking, PB.BOOK_UNIT_REBOOKING_SQL),
     (PX.line_tokens, PX.LINE_TOKENS_SQL),
     (PX.lines_with_needle, PX.LINES_WITH_NEEDLE_SQL),
     (PX.line_needle_counts, PX.LINE_NEEDLE_COUNTS_SQL),

@@ -15,7 +15,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from tradeflow.functions.codes import prefixed_key
+from tradeflow.functions.codes import prefixed_key, rtrim_spaces
 from tradeflow.schemas import UNIT_KEY_PREFIX
 
 # (trading-unit column, booking-unit column) of each party of a trade.
@@ -109,13 +109,25 @@ def latest_writes(updates: DataFrame) -> DataFrame:
             .agg(F.max_by("value", F.struct("updated_at", "seq")).alias("value")))
 
 
+def _with_latest_write(current: DataFrame, updates: DataFrame) -> DataFrame:
+    """``key, _old, _new``: the map's value and the latest write of every key."""
+    latest = latest_writes(updates).select("key", F.col("value").alias("_new"))
+    return current.select("key", F.col("value").alias("_old")).join(latest, "key", "full_outer")
+
+
 def upsert_map(current: DataFrame, updates: DataFrame) -> DataFrame:
     """The map after applying logged writes: a key's latest write replaces
     its value, keys without writes keep theirs, new keys are added."""
-    latest = latest_writes(updates).select("key", F.col("value").alias("_new"))
-    return (current.select("key", F.col("value").alias("_old"))
-            .join(latest, "key", "full_outer")
-            .select("key", F.coalesce("_new", "_old").alias("value")))
+    return _with_latest_write(current, updates).select("key", F.coalesce("_new", "_old").alias("value"))
+
+
+def rebooked_units(base: DataFrame, updates: DataFrame) -> DataFrame:
+    """``key, old_book_unit, new_book_unit`` of the keys whose booking unit differs
+    after all logged writes, pad spaces aside.  A key that was changed and changed
+    back is not among them; one that is new has no old unit."""
+    old, new = rtrim_spaces("_old"), rtrim_spaces("_new")
+    return (_with_latest_write(base, updates).where(new.isNotNull() & ~new.eqNullSafe(old))
+            .select("key", old.alias("old_book_unit"), new.alias("new_book_unit")))
 
 
 def map_changes(base: DataFrame, updates: DataFrame, bucket: str = "day") -> DataFrame:
