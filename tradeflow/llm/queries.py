@@ -96,7 +96,8 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page's WARC record, read back from archives in a new work folder."""
     register_warc(spark)
     path = as_uri(f"{WorkFolder(spark, 'page-archives').path}/warc")
-    page_records(read_table(spark, tables_dir, "pages")).write.format("warc").mode("append").save(path)
+    page_records(read_table(spark, tables_dir, "pages")).write.format("warc").option(
+        "compression", "gzip").mode("append").save(path)
     records = spark.read.format("warc").option("payload", "false").load(path)
     return records.where(F.col("record_type").isin("response", "revisit")).select(
         page_number(F.col("record_id")).alias("page_id"), "payload_bytes",
