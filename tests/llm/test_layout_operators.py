@@ -18,7 +18,8 @@ from tradeflow.llm.warc import page_records, register_warc
 from tradeflow.llm.work import WorkFolder
 
 DOCS = "doc_id long, text string, source string, size string"
-ODD_TEXTS = [None, "", "a  b", " a", "a ", "\n x\n", "a\n\n b c", "x  y z", "it's don't", "a b\nc\n d", "word " * 20_000]
+ODD_TEXTS = [None, "", "a  b", " a", "a ", "\n x\n", "a\n\n b c", "x  y z", "it's don't", "a b\nc\n d", "word " * 20_000,
+             "foo \r\nbar", "one\r\ntwo\r\n", "a\n\t\nb", "a\n\u00a0\nb", "x\t y\n\tz x\t\n\tz"]
 
 
 @pytest.fixture()

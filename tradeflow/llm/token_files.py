@@ -38,6 +38,8 @@ INDEX_ENTRY = np.dtype([("doc_id", "<i8"), ("offset", "<i8"), ("start", "<i8")])
 KNOWN_WORDS = 1_500_000
 LINES_AT_ONCE = 10_000
 _SPACE = re.compile(r"\s")
+# White space that can share a token with a line feed beside it.
+_OTHER_SPACE = re.compile(r"[^\S\n]")
 # White space across a place where the text would be cut (see ``WordCodec``).
 _LOOSE_SPACE = re.compile(r"\s (?:\s|$)")
 
@@ -63,8 +65,10 @@ class WordCodec:
         """Encode new words.  Those without inner white space go through the
         tokenizer as the lines of one text, which is much faster than one by one:
         a line feed between them is always a token of its own."""
-        # A line feed within a word, alone, stands between pieces in the same way.
-        broken = {w: w.split("\n") for w in words if "\n" in w and "\n\n" not in w}
+        # A line feed within a word stands between pieces in the same way if the
+        # word has no other white space, such as the carriage return of a line end.
+        broken = {w: w.split("\n") for w in words
+                  if "\n" in w and "\n\n" not in w and not _OTHER_SPACE.search(w, w[0] == " ")}
         pieces = {p for parts in broken.values() for p in parts if p and p not in self.known}
         lines = [w for w in words.union(pieces) if w.removeprefix(" ") and not _SPACE.search(w, w[0] == " ")]
         for low in range(0, len(lines), LINES_AT_ONCE):
@@ -75,7 +79,7 @@ class WordCodec:
             data = ids.tobytes()
             self.known.update(zip(part, [data[b:e] for b, e in zip(begins.tolist(), ends.tolist())], strict=True))
         for word in words.difference(lines):
-            parts = [self.known.get(p) if p.strip() else b"" for p in broken.get(word, ())]
+            parts = [self.known.get(p) if p else b"" for p in broken.get(word, ())]
             whole = parts and None not in parts and word[0] not in "\n" and word[:2] != " \n"
             self.known[word] = self.line_feed.tobytes().join(parts) if whole else self._ids(word)
 
