@@ -90,6 +90,20 @@ def test_benchmark_passages_are_found_with_other_numbers_and_names(spark):
     assert got == {1: [8], 2: [8], 7: [8]}
 
 
+def test_short_benchmark_items_are_found_in_longer_documents(spark):
+    items = spark.createDataFrame([(1, "How many moons does Mars have in total"), (2, "7 apples cost 3 dollars"), (3, "Name it")],
+                                  "item_id long, text string")
+    fill = made_up_text(random.Random(2), 40)
+    texts = [f"{fill}. How many moons does Mars have in total? {fill}", f"{fill}, How many moons does Mars have in total",
+             f"{fill}. How many moons does Venus have in total? {fill}", f"{fill}. 7 apples cost 3 dollars. {fill}",
+             f"{fill}. 8 apples cost 4 dollars. {fill}", "8 apples cost 4 dollars", f"{fill} name it {fill}", fill]
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOCS)
+    got = {r.doc_id: r.item_ids for r in benchmark_matches(docs, items).collect()}
+    assert got == {0: [1], 1: [1], 2: [1], 3: [2], 5: [2], 6: [3]}
+    assert benchmark_matches(docs, items.where("item_id = 3")).count() == 1
+    assert benchmark_matches(docs, items.limit(0)).count() == 0
+
+
 def test_quality_separates_held_out_texts(spark):
     rng = random.Random(2)
     rows = []

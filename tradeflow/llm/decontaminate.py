@@ -67,46 +67,68 @@ def template_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np
     return template, words, rows, number | unit | name
 
 
-def _windows(data: np.ndarray, bounds: np.ndarray, sieve: np.ndarray | None) -> tuple[np.ndarray, ...]:
-    """Text number, word position, hash and slot values of each window that
-    says enough and may be in the sieve.  A shorter text is one window."""
+def _windows(data: np.ndarray, bounds: np.ndarray, sizes: set[int] | None,
+             sieve: np.ndarray | None) -> tuple[np.ndarray, ...]:
+    """Text number, word position, size, hash and slot values of the windows
+    of ``sizes`` words that may be in the sieve.  Without sizes, a text has windows
+    of ``WINDOW_WORDS``, or is one window if it is shorter.
+
+    A window that says enough has the hash of its template.  A short one that
+    doesn't has the hash of its own words, and no slot values.
+    """
     template, words, rows, slot = template_words(data, bounds)
     n = len(template)
     lengths = np.bincount(rows, minlength=len(bounds) - 1)
     first = np.concatenate([[0], np.cumsum(lengths)[:-1]])
-    position = np.arange(n) - first[rows]
-    size = np.minimum(lengths[rows], WINDOW_WORDS)
-    keep = position + size <= lengths[rows]
-    total = size.astype(np.uint64)
-    for i in range(WINDOW_WORDS):
-        here = np.zeros(n, np.uint64)
-        here[:n - i] = template[i:] * _MIXER[i]
-        total += np.where(i < size, here, np.uint64(0))
-    hashes = W.mix(total).view(np.int64)
+    length, at = lengths[rows], np.arange(n)
+    position = at - first[rows]
     slots = np.concatenate([[0], np.cumsum(slot)])
-    at = np.arange(n)
-    plain = size - (slots[np.minimum(at + size, n)] - slots[at])
-    keep &= plain >= np.minimum(LEAST_PLAIN_WORDS, np.maximum(1, size // 2))
-    if sieve is not None:
-        keep &= in_sieve(sieve, hashes)
-    at = np.flatnonzero(keep)
-    values = [np.where(slot[k:k + size[k]], words[k:k + size[k]], 0).view(np.int64) for k in at]
-    return rows[at], position[at], hashes[at], values
-
-
-def _template_windows(sieve: np.ndarray | None):
+    sums = {"template": np.zeros(n, np.uint64), "words": np.zeros(n, np.uint64)}
+    found = []
+
+    def add(kind: str, size: int, keep: np.ndarray) -> None:
+        places = np.flatnonzero(keep)
+        hashes = W.mix(sums[kind][places] + np.uint64(size)).view(np.int64)
+        if sieve is not None:
+            held = in_sieve(sieve, hashes)
+            places, hashes = places[held], hashes[held]
+        values = [np.where(slot[k:k + size], words[k:k + size], 0).view(np.int64) if kind == "template" else [] for k in places]
+        found.append((rows[places], position[places], np.full(len(places), size), hashes, values))
+
+    for size in range(1, WINDOW_WORDS + 1):
+        count = max(0, n - size + 1)
+        sums["template"][:count] += template[size - 1:] * _MIXER[size - 1]
+        sums["words"][:count] += words[size - 1:] * _MIXER[size - 1]
+        if sizes is not None and size not in sizes:
+            continue
+        fits = position + size <= length
+        if sizes is None:
+            fits &= np.minimum(length, WINDOW_WORDS) == size
+        plain = size - (slots[np.minimum(at + size, n)] - slots[at])
+        # A short template says less within a longer text than as a whole one.
+        whole = (length == size) | (size == WINDOW_WORDS)
+        enough = plain >= np.where(whole, min(LEAST_PLAIN_WORDS, max(1, size // 2)), LEAST_PLAIN_WORDS)
+        add("template", size, fits & enough)
+        if size < WINDOW_WORDS:
+            # Without slots, both hashes are the same.
+            add("words", size, fits & ~(enough & (plain == size)))
+    *columns, values = zip(*found)
+    return *map(np.concatenate, columns), [v for vs in values for v in vs]
+
+
+def _template_windows(sizes: set[int] | None, sieve: np.ndarray | None):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts = batch.columns
             for low, high, data, bounds in W.text_chunks(texts, W.CHUNK_BYTES // 2):
-                rows, position, hashes, values = _windows(data, bounds, sieve)
+                rows, position, size, hashes, values = _windows(data, bounds, sizes, sieve)
                 yield pa.RecordBatch.from_arrays(
-                    [ids[low:high].take(pa.array(rows)), pa.array(position, pa.int64()), pa.array(hashes),
-                     pa.array(values, pa.list_(pa.int64()))], ["id", "position", "template", "slots"])
+                    [ids[low:high].take(pa.array(rows)), pa.array(position, pa.int64()), pa.array(size, pa.int64()),
+                     pa.array(hashes), pa.array(values, pa.list_(pa.int64()))], ["id", "position", "size", "template", "slots"])
     return find
 
 
-_WINDOW = "id long, position long, template long, slots array<long>"
+_WINDOW = "id long, position long, size long, template long, slots array<long>"
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -115,17 +137,20 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns ``doc_id, item_ids, matched_windows``: one row per document with a
     match, the items found in it and the largest number of windows one item
-    matches.  Equal items count as the one with the smallest id.  An item or
-    document shorter than a window is compared whole.  Null and empty texts
-    match nothing; repeated documents give one row.
+    matches.  Equal items count as the one with the smallest id.  An item shorter
+    than a window is looked for whole, however short it is: one of a single word
+    matches every document with that word.  Within a longer document, its numbers,
+    names and units may differ only if enough other words stand.  Null and empty
+    texts match nothing; repeated documents give one row.
     """
     items = benchmark.where("text is not null").groupBy("text").agg(F.min("item_id").alias("item_id"))
-    asked = items.select("item_id", "text").mapInArrow(_template_windows(None), _WINDOW).select(
-        F.col("id").alias("item_id"), F.col("position").alias("item_position"), "template", F.col("slots").alias("item_slots"))
+    asked = items.select("item_id", "text").mapInArrow(_template_windows(None, None), _WINDOW).select(
+        F.col("id").alias("item_id"), F.col("position").alias("item_position"), "size", "template", F.col("slots").alias("item_slots"))
     sieve = build_sieve(asked, "template")
-    found = docs.select("doc_id", "text").mapInArrow(_template_windows(sieve), _WINDOW).withColumnRenamed("id", "doc_id")
+    sizes = {WINDOW_WORDS, *(r["size"] for r in asked.select("size").distinct().collect())}
+    found = docs.select("doc_id", "text").mapInArrow(_template_windows(sizes, sieve), _WINDOW).withColumnRenamed("id", "doc_id")
     pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda p: p["item_slots"] != 0)
-    lined_up = (found.join(asked, "template")
+    lined_up = (found.join(asked, ["template", "size"])
                 .groupBy("doc_id", "item_id", (F.col("position") - F.col("item_position")).alias("shift"))
                 .agg(F.count_distinct("position").alias("windows"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("filled")))
     consistent = F.size("filled") == F.size(F.array_distinct("filled.item_slots"))
