@@ -87,7 +87,15 @@ def test_benchmark_passages_are_found_with_other_numbers_and_names(spark):
             (4, fill, ""), (5, None, ""), (6, "", ""), (7, question.upper(), ""), (7, question.upper(), "")]
     items = spark.createDataFrame([(9, question), (8, question), (10, None), (11, "")], "item_id long, text string")
     got = {r.doc_id: r.item_ids for r in benchmark_matches(spark.createDataFrame(docs, DOCS), items).collect()}
-    assert got == {1: [8], 2: [8], 7: [8]}
+    # Document 3 has one number changed, and 22 words in a row that are not.
+    assert got == {1: [8], 2: [8], 3: [8], 7: [8]}
+
+
+def test_a_repeated_value_must_stay_repeated_within_a_window(spark):
+    items = spark.createDataFrame([(1, "we paid 12 coins for bread and then 12 coins for the milk")], "item_id long, text string")
+    texts = ["we paid 31 coins for bread and then 31 coins for the milk", "we paid 31 coins for bread and then 12 coins for the milk"]
+    docs = spark.createDataFrame([(i, f"so {t} today", "") for i, t in enumerate(texts)], DOCS)
+    assert [r.doc_id for r in benchmark_matches(docs, items).collect()] == [0]
 
 
 def test_short_benchmark_items_are_found_in_longer_documents(spark):

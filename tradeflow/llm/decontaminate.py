@@ -2,9 +2,10 @@
 
 Texts are turned into templates: words stay, while numbers, names and units of
 measure become typed placeholders.  Runs of thirteen template words are
-hash-joined between benchmark and documents.  A match counts if the slots are
-filled consistently: wherever the question repeats a value, the document repeats
-the value that stands in its place.
+hash-joined between benchmark and documents.  A run matches if its slots are
+filled consistently: wherever the question repeats a value within the run, the
+document repeats the value that stands in its place.  Each run is judged by itself,
+so one changed repeat does not clear the rest of a copied question.
 """
 
 from __future__ import annotations
@@ -150,9 +151,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     sizes = {WINDOW_WORDS, *(r["size"] for r in asked.select("size").distinct().collect())}
     found = docs.select("doc_id", "text").mapInArrow(_template_windows(sizes, sieve), _WINDOW).withColumnRenamed("id", "doc_id")
     pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda p: p["item_slots"] != 0)
-    lined_up = (found.join(asked, ["template", "size"])
+    consistent = F.size(F.array_distinct(pairs)) == F.size(F.array_distinct(F.transform(pairs, lambda p: p["item_slots"])))
+    lined_up = (found.join(asked, ["template", "size"]).where(consistent)
                 .groupBy("doc_id", "item_id", (F.col("position") - F.col("item_position")).alias("shift"))
-                .agg(F.count_distinct("position").alias("windows"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("filled")))
-    consistent = F.size("filled") == F.size(F.array_distinct("filled.item_slots"))
-    return (lined_up.where(consistent).groupBy("doc_id")
+                .agg(F.count_distinct("position").alias("windows")))
+    return (lined_up.groupBy("doc_id")
             .agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"), F.max("windows").alias("matched_windows")))
