@@ -112,6 +112,15 @@ def test_short_benchmark_items_are_found_in_longer_documents(spark):
     assert benchmark_matches(docs, items.limit(0)).count() == 0
 
 
+def test_copies_of_items_made_mostly_of_numbers_are_found(spark):
+    item = "Order from least to greatest: 12, 7, 45, 3, 90, 11, 62, 5, 33, 18"
+    fill = made_up_text(random.Random(3), 40)
+    texts = [f"{fill}. {item}. {fill}", item, f"{fill}. {item.replace('4', '8').replace('1', '2')}. {fill}", fill]
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOCS)
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert {r.doc_id: r.matched_windows for r in benchmark_matches(docs, items).collect()} == {0: 3, 1: 3}
+
+
 def test_quality_separates_held_out_texts(spark):
     rng = random.Random(2)
     rows = []

@@ -5,7 +5,8 @@ measure become typed placeholders.  Runs of thirteen template words are
 hash-joined between benchmark and documents.  A run matches if its slots are
 filled consistently: wherever the question repeats a value within the run, the
 document repeats the value that stands in its place.  Each run is judged by itself,
-so one changed repeat does not clear the rest of a copied question.
+so one changed repeat does not clear the rest of a copied question.  Runs are also
+joined on their own words, which finds copies that are mostly numbers or names.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from tradeflow.llm import words as W
 from tradeflow.llm.sieve import build_sieve, in_sieve
 
 WINDOW_WORDS = 13
-# Windows with fewer words that are no placeholders say too little.
+# Templates with fewer words that are no placeholders say too little.
 LEAST_PLAIN_WORDS = 7
 
 UNITS = ("mm", "cm", "m", "km", "g", "kg", "mg", "lb", "oz", "l", "ml", "s", "ms", "min", "h", "mph", "kmh",
@@ -74,8 +75,8 @@ def _windows(data: np.ndarray, bounds: np.ndarray, sizes: set[int] | None,
     of ``sizes`` words that may be in the sieve.  Without sizes, a text has windows
     of ``WINDOW_WORDS``, or is one window if it is shorter.
 
-    A window that says enough has the hash of its template.  A short one that
-    doesn't has the hash of its own words, and no slot values.
+    A window that says enough has the hash of its template.  Each also has the
+    hash of its own words, without slot values, so that a copy is always found.
     """
     template, words, rows, slot = template_words(data, bounds)
     n = len(template)
@@ -110,9 +111,8 @@ def _windows(data: np.ndarray, bounds: np.ndarray, sizes: set[int] | None,
         whole = (length == size) | (size == WINDOW_WORDS)
         enough = plain >= np.where(whole, min(LEAST_PLAIN_WORDS, max(1, size // 2)), LEAST_PLAIN_WORDS)
         add("template", size, fits & enough)
-        if size < WINDOW_WORDS:
-            # Without slots, both hashes are the same.
-            add("words", size, fits & ~(enough & (plain == size)))
+        # Without slots, both hashes are the same.
+        add("words", size, fits & ~(enough & (plain == size)))
     *columns, values = zip(*found)
     return *map(np.concatenate, columns), [v for vs in values for v in vs]
 
