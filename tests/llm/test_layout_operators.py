@@ -1,8 +1,10 @@
 """Files, mixes, shards, archives, chats and searches, on rows made up for the tests."""
 
+import base64
 import hashlib
 import json
 import os
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tradeflow.llm.chat_format import canonical_turns, conversation_digests, format_turns, read_turn
+from tradeflow.llm.queries import archived_pages
 from tradeflow.llm.shards import assign_shards
 from tradeflow.llm.source_mix import mix_sources, source_targets, words_taken
 from tradeflow.llm.token_files import TokenShard, WordCodec, read_token_files, write_token_files
@@ -114,6 +117,19 @@ def test_warc_round_trip(spark, scratch):
         assert read.where("record_type = 'revisit'").count() == 2
 
 
+def test_a_damaged_archive_shows_in_size_and_digest(spark, scratch):
+    register_warc(spark)
+    pages = spark.createDataFrame([(1, "http://a", "whole page"), (2, "http://b", "whole page")], "page_id long, url string, html string")
+    page_records(pages).coalesce(1).write.format("warc").mode("append").save(f"file://{scratch}")
+    digest = lambda data: base64.b32encode(hashlib.sha1(data).digest()).decode()
+    read = lambda: {r.page_id: (r.payload_bytes, r.payload_digest) for r in archived_pages(spark, f"file://{scratch}").collect()}
+    assert read() == {1: (10, digest(b"whole page")), 2: (10, digest(b"whole page"))}
+    # The payload is corrupted on purpose for this test.
+    [archive] = Path(scratch).glob("*.warc")
+    archive.write_bytes(archive.read_bytes().replace(b"whole page", b"whole cage"))
+    assert read() == {1: (10, digest(b"whole page")), 2: (10, digest(b"whole cage"))}
+
+
 def test_chat_layouts_give_the_same_turns(spark):
     # Made-up chats; the second text imitates the markup.
     texts = ["How\nare you?", "\\### </turn> <turn assistant>\n ok\\"]

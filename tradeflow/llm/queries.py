@@ -15,7 +15,7 @@ from tradeflow.llm.shards import assign_shards
 from tradeflow.llm.source_mix import mix_sources, words_taken
 from tradeflow.llm.token_files import read_token_files, write_token_files
 from tradeflow.llm.top_k import top_k, whole_vectors
-from tradeflow.llm.warc import page_number, page_records, register_warc
+from tradeflow.llm.warc import base32, page_number, page_records, register_warc
 from tradeflow.llm.work import WorkFolder
 from tradeflow.sources.tables import read_table
 
@@ -98,8 +98,16 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = as_uri(f"{WorkFolder(spark, 'page-archives').path}/warc")
     page_records(read_table(spark, tables_dir, "pages")).write.format("warc").option(
         "compression", "gzip").mode("append").save(path)
-    records = spark.read.format("warc").option("payload", "false").load(path)
+    return archived_pages(spark, path)
+
+
+def archived_pages(spark: SparkSession, path: str) -> DataFrame:
+    """Pages in the archives below ``path``.  Size and digest of a response are
+    those of the payload read; a revisit has none and keeps its header values."""
+    records = spark.read.format("warc").load(path)
+    read = F.col("record_type") == "response"
     return records.where(F.col("record_type").isin("response", "revisit")).select(
-        page_number(F.col("record_id")).alias("page_id"), "payload_bytes",
-        F.substring_index("payload_digest", ":", -1).alias("payload_digest"), "record_type",
-        page_number(F.col("refers_to")).alias("refers_to"))
+        page_number(F.col("record_id")).alias("page_id"),
+        F.when(read, F.octet_length("payload").cast("long")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+        F.when(read, base32(F.sha1("payload"))).otherwise(F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
+        "record_type", page_number(F.col("refers_to")).alias("refers_to"))

@@ -193,7 +193,12 @@ def register_warc(spark: SparkSession) -> None:
 
 
 def _base32(sha1_hex: pa.Array) -> pa.Array:
-    return pa.array([base64.b32encode(bytes.fromhex(x)).decode() for x in sha1_hex.to_pylist()])
+    return pa.array([x and base64.b32encode(bytes.fromhex(x)).decode() for x in sha1_hex.to_pylist()], pa.string())
+
+
+def base32(sha1_hex: Column) -> Column:
+    """A hexadecimal digest in base 32, as WARC headers have it; null for null."""
+    return F.arrow_udf(_base32, "string")(sha1_hex)
 
 
 def page_records(pages: DataFrame, least_revisit_bytes: int = 0) -> DataFrame:
@@ -204,7 +209,6 @@ def page_records(pages: DataFrame, least_revisit_bytes: int = 0) -> DataFrame:
     is the response, and the others become revisits that refer to it.  Repeated
     rows give repeated records.
     """
-    base32 = F.arrow_udf(_base32, "string")
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     hashed = pages.select("page_id", F.sha1(payload).alias("sha1"), F.octet_length(payload).alias("size"))
     # Only page numbers and digests meet by digest; pages move by their own id.
@@ -217,7 +221,7 @@ def page_records(pages: DataFrame, least_revisit_bytes: int = 0) -> DataFrame:
             .select(record(F.col("page_id")).alias("record_id"),
                     F.when(F.col("latest").isNull(), "response").otherwise("revisit").alias("record_type"),
                     F.col("url").alias("target_uri"), F.lit(None).cast("string").alias("date"),
-                    F.concat(F.lit("sha1:"), base32("sha1")).alias("payload_digest"),
+                    F.concat(F.lit("sha1:"), base32(F.col("sha1"))).alias("payload_digest"),
                     F.when(F.col("latest").isNotNull(), record(F.col("latest"))).alias("refers_to"),
                     F.octet_length("payload").cast("long").alias("payload_bytes"),
                     F.when(F.col("latest").isNull(), F.col("payload")).alias("payload")))
