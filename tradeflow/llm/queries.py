@@ -7,15 +7,19 @@ import os
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from tradeflow.llm.collocations import collocations
 from tradeflow.llm.decontaminate import benchmark_matches
 from tradeflow.llm.license_scan import scan_licenses
 from tradeflow.llm.near_duplicates import near_duplicate_groups
 from tradeflow.llm.quality import fit_quality, quality_score
+from tradeflow.llm.samples import labelled_sample
 from tradeflow.llm.shards import assign_shards
 from tradeflow.llm.source_mix import mix_sources, words_taken
 from tradeflow.llm.token_files import read_token_files, write_token_files
 from tradeflow.llm.top_k import top_k, whole_vectors
+from tradeflow.llm.toxicity import TRAINING_ROWS as TOXICITY_ROWS, fit_toxicity, score_documents
 from tradeflow.llm.warc import base32, page_number, page_records, register_warc
+from tradeflow.llm.whiten import whiten
 from tradeflow.llm.work import WorkFolder
 from tradeflow.sources.tables import read_table
 
@@ -111,3 +115,23 @@ def archived_pages(spark: SparkSession, path: str) -> DataFrame:
         F.when(read, F.octet_length("payload").cast("long")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
         F.when(read, base32(F.sha1("payload"))).otherwise(F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
         "record_type", page_number(F.col("refers_to")).alias("refers_to"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language that hold together most."""
+    return collocations(read_table(spark, tables_dir, "documents"), WorkFolder(spark, "collocations"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, whether it counts as toxic, and its worst sentence."""
+    docs = read_table(spark, tables_dir, "documents")
+    sample = labelled_sample(docs, read_table(spark, tables_dir, "labels"), "toxic", TOXICITY_ROWS,
+                             keep=~held_out(F.col("doc_id")))
+    scored = score_documents(fit_toxicity(sample), docs)
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"), "sentence_score", "sentence")
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whitened coordinates of every embedding in its first 8 directions."""
+    return whiten(read_table(spark, tables_dir, "embeddings"), "embedding")
