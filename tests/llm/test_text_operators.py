@@ -140,3 +140,11 @@ def test_quality_without_both_classes(spark, labels):
     table = spark.createDataFrame([(i, "some text", x) for i, x in enumerate(labels)], "doc_id long, text string, label int")
     model = fit_quality(table)
     assert spark.range(1).select(quality_score(model, F.lit("some text"))).first()[0] >= 0.5
+
+
+@pytest.mark.parametrize("texts", [["a"], ["a b"], ["a b c"], ["a b c d"], ["a b", "c " * 1_600_000], ["x", None, "x"]])
+def test_groups_of_texts_with_few_words(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs, WorkFolder(spark, "test")).collect()}
+    want = {i: (0 if t is None else 1, texts.index(t) if t else i) for i, t in enumerate(texts)}
+    assert got == want

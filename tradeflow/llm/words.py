@@ -107,10 +107,11 @@ def shingle_hashes(words: np.ndarray, rows: np.ndarray, size: int = 5
     total = np.zeros(n, np.uint64)
     full = np.zeros(n, bool)
     for i in range(size):
+        left = max(0, n - i)
         same = np.zeros(n, bool)
-        same[:n - i] = rows[i:] == rows[:n - i] if i else True
+        same[:left] = rows[i:] == rows[:left]
         part = np.zeros(n, np.uint64)
-        part[:n - i] = words[i:] * (_ORDER[i % len(_ORDER)] + np.uint64(2 * (i // len(_ORDER))))
+        part[:left] = words[i:] * (_ORDER[i % len(_ORDER)] + np.uint64(2 * (i // len(_ORDER))))
         total += np.where(same, part, np.uint64(0))
         full = same
     opening = np.ones(n, bool)
