@@ -1,6 +1,7 @@
 """Streams equal batches, across micro-batches and a restart."""
 
 import os
+from decimal import Decimal
 
 import pandas as pd
 import pyarrow as pa
@@ -108,10 +109,33 @@ def test_map_outage_fails_the_batch(spark, odd_dir, scratch):
     assert not os.path.exists(f"{scratch}/topics/bookDetail")
 
 
-def test_clearing_run_outputs_are_consistent(spark, odd_dir):
-    out = {r.output: r.messages for r in PS.clearing_run(spark, odd_dir).collect()}
-    n = len(brute.topic_rows(odd_dir, TRADE_TOPIC))
-    assert out["bookDetail"] == n and out["clearDetail"] == 2 * n and out["bookSum"] > 0
+def cleared_records(tables_dir):
+    """The records of all three clearing outputs, worked out message by message."""
+    units, rows, totals = brute.unit_map(tables_dir), [], {}
+    for r in brute.topic_rows(tables_dir, TRADE_TOPIC).itertuples():
+        p = brute.parse(r.value, M.TRADE_FIELDS)
+        price, volume = p["tradePrice"], p["tradeVolume"]
+        net = None if price is None or volume is None else price * volume
+        own = (p["investorId"], units.get(f"tradeUnit:{p['tradeUnit']}"), volume, net)
+        other = (p["counterpartyInvestorId"], units.get(f"tradeUnit:{p['counterpartyTradeUnit']}"),
+                 None if volume is None else -volume, None if net is None else -net)
+        for output, side, leg in (("bookDetail", None, own), ("clearDetail", "own", own), ("clearDetail", "counterparty", other)):
+            rows.append((output, r.partition, r.offset, side, p["id"], p["securityId"], *leg, None))
+        known = totals.get(p["securityId"])
+        totals[p["securityId"]] = volume if known is None else known if volume is None else known + volume
+    rows += [("bookSum", *[None] * 4, security, *[None] * 4, total) for security, total in totals.items()]
+    return sorted(rows, key=str)
+
+
+def test_clearing_run_returns_every_record(spark, odd_dir):
+    got = PS.clearing_run(spark, odd_dir)
+    assert got.dtypes[-2:] == [("clearNet", "decimal(35,4)"), ("total_transaction_amount", "decimal(27,2)")]
+    assert sorted(map(_plain, got.collect()), key=str) == sorted(map(_plain, cleared_records(odd_dir)), key=str)
+
+
+def _plain(row):
+    """Decimals without trailing zeros, so that equal amounts compare as texts."""
+    return tuple(format(v.normalize() + 0, "f") if isinstance(v, Decimal) else v for v in row)
 
 
 def test_as_of_units_match_plain_search(spark, odd_dir):
@@ -199,9 +223,8 @@ def test_single_read_clearing_carries_totals_across_batches_and_restart(spark, o
     want = TT.volume_by_security(M.parse_trade_messages(
         spark.read.parquet(f"{scratch}/all").where(F.col("topic") == TRADE_TOPIC)))
     assert sorted(last.collect(), key=str) == sorted(want.collect(), key=str)
-    counts = {r.output: r.messages for r in SC.published_counts(spark, f"{scratch}/out").collect()}
-    n = len(brute.topic_rows(odd_dir, TRADE_TOPIC))
-    assert counts["bookDetail"] == n and counts["clearDetail"] == 2 * n
+    records = SC.published_records(spark, f"{scratch}/out").collect()
+    assert sorted(map(_plain, records), key=str) == sorted(map(_plain, cleared_records(odd_dir)), key=str)
     # the last published total of each security equals the batch answer
     sums = latest_per_key(spark.read.parquet(f"{scratch}/out/bookSum"), ["key"])
     schema = "securityId string, total_transaction_amount decimal(27,2)"

@@ -9,6 +9,9 @@ from tradeflow.schemas import CLEAR_NET, MONEY
 # Money text as the trade table accepts it: optional minus, digits and at
 # most two decimals.  Range is checked separately by the cast.
 MONEY_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+# A JSON number without exponent that is exact with two decimals, and one with exponent.
+_TWO_DECIMALS = r"^-?[0-9]+(\.[0-9]{1,2}0*)?\z"
+_EXPONENT = r"^-?[0-9]+(\.[0-9]+)?[eE][-+]?[0-9]+\z"
 
 
 def clear_net(price: Column | str = "tradePrice",
@@ -25,14 +28,17 @@ def negate(c: Column | str) -> Column:
     return -_col(c)
 
 
-def exact_money(parsed: Column) -> Column:
-    """Narrow a wider decimal to ``decimal(17,2)`` only when no digit is lost.
+def exact_money(text: Column) -> Column:
+    """``decimal(17,2)`` from the text of a JSON number, only when no digit is lost.
 
     Values with more than two decimals or more than fifteen integer digits
-    give NULL instead of being rounded.
+    give NULL instead of being rounded, and so does text that is no such number,
+    as with grouped digits (``1,234.50``) or a trailing point.
     """
-    narrowed = parsed.try_cast(MONEY)
-    return F.when(narrowed == parsed, narrowed)
+    wide = text.try_cast("decimal(38,18)")
+    narrowed = wide.try_cast(MONEY)
+    return (F.when(text.rlike(_TWO_DECIMALS), text.try_cast(MONEY))
+            .when(text.rlike(_EXPONENT) & (narrowed == wide), narrowed))
 
 
 def money_text_valid(text: Column) -> Column:

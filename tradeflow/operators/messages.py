@@ -16,8 +16,6 @@ from tradeflow.functions.times import strict_date, strict_timestamp_ntz
 from tradeflow.operators.ranking import DEFAULT_BUCKET_SPAN, sequence_numbers
 
 CORRUPT = "_corrupt_record"
-# Wide enough that no money text is rounded while parsing.
-_WIDE_MONEY = T.DecimalType(38, 18)
 
 # Field kinds of each feed, in message order.
 TRADE_FIELDS = [
@@ -39,8 +37,10 @@ CARD_PAYMENT_FIELDS = [
 ]
 PERSON_FIELDS = [("name", "string"), ("age", "string"), ("sex", "string")]
 
+# A variant keeps every digit of a bare number, which a string would not, and
+# quoted text as it is, which a decimal would not.
 _READ_TYPE = {"string": T.StringType(), "bigint": T.StringType(),
-              "money": _WIDE_MONEY, "timestamp_ntz": T.StringType(),
+              "money": T.VariantType(), "timestamp_ntz": T.StringType(),
               "date": T.StringType()}
 
 
@@ -50,7 +50,7 @@ def _convert(kind: str, c: Column) -> Column:
     if kind == "bigint":
         return F.when(c.rlike(r"^-?[0-9]+\z"), c.try_cast("bigint"))
     if kind == "money":
-        return exact_money(c)
+        return exact_money(c.cast("string"))
     if kind == "timestamp_ntz":
         return strict_timestamp_ntz(c)
     if kind == "date":

@@ -235,14 +235,14 @@ def clearing_run(spark: SparkSession, tables_dir: str,
                  run_folder: str | None = None) -> DataFrame:
     """Detail, legs and security totals from one read of the trade stream.
 
-    Returns the number of messages published to each output.
+    Returns the records of all three outputs, read back from what was published.
     """
     run = run_folder or new_run_folder(spark, "clearing_run")
     q = SC.start_single_read_clearing(_trade_stream(spark, tables_dir),
                                       lambda: unit_map(spark, tables_dir),
                                       f"{run}/checkpoint", f"{run}/out")
     drain([q])
-    return SC.published_counts(spark, f"{run}/out")
+    return SC.published_records(spark, f"{run}/out")
 
 
 def paced_schedule(rows: DataFrame, per_trigger: int, order_cols: list[str],

@@ -26,6 +26,9 @@ RECOMMENDED_CONF = {
     STATE_STORE[0]: STATE_STORE[1],
 }
 
+# Temporary folders of local applications, by application id.
+_local_roots: dict[str, str] = {}
+
 
 def build_session(master: str | None = None, app_name: str = "tradeflow",
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -41,16 +44,17 @@ def build_session(master: str | None = None, app_name: str = "tradeflow",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    A session in local mode without the setting gets a new temporary folder,
-    which all its threads share.  On a cluster a missing setting raises, since
+    An application in local mode without the setting gets a new temporary
+    folder, which all its threads share.  On a cluster a missing setting raises, since
     a machine-local folder would break as soon as another executor reads it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root and spark.sparkContext.master.split("[")[0] == "local":
-        root = tempfile.mkdtemp(prefix="tradeflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getConf().get("spark.checkpoint.dir", None)
+    if not root and context.master.split("[")[0] == "local":
+        # A running session does not take the setting any more.
+        if context.applicationId not in _local_roots:
+            _local_roots[context.applicationId] = tempfile.mkdtemp(prefix="tradeflow-")
+        root = _local_roots[context.applicationId]
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every "

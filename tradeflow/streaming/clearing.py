@@ -17,8 +17,9 @@ all three outputs from one query, carrying the totals from batch to batch.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tradeflow.functions.jsonenc import json_value
@@ -28,7 +29,8 @@ from tradeflow.operators.totals import amount_by_card_type, volume_by_security
 from tradeflow.schemas import (BOOK_DETAIL_TOPIC, BOOK_SUM_TOPIC, CARD_TOTALS_TOPIC,
                                CLEAR_DETAIL_TOPIC, ENRICHED, ENRICHED_COLUMNS,
                                LEG_COLUMNS)
-from tradeflow.sinks.topics import encode_messages, publish
+from tradeflow.sinks.tables import path_exists
+from tradeflow.sinks.topics import encode_messages, latest_per_key, publish, read_published
 from tradeflow.streaming.runner import start_batches, write_batch
 
 DETAIL_COLUMNS = ["partition", "offset"] + ENRICHED_COLUMNS
@@ -219,22 +221,32 @@ def start_single_read_clearing(records: DataFrame, load_map: Callable[[], DataFr
     return start_batches(records, handle, checkpoint, trigger=trigger)
 
 
-def published_counts(spark, out_dir: str) -> DataFrame:
-    """Messages published to each output of :func:`start_single_read_clearing`."""
-    from tradeflow.sinks.tables import path_exists
-    parts = []
-    for name in SINGLE_READ_OUTPUTS:
-        folder = f"{out_dir.rstrip('/')}/{name}"
-        if path_exists(spark, folder):
-            n = spark.read.parquet(folder).select(
-                F.lit(name).alias("output"), F.count(F.lit(1)).alias("messages"))
-        else:
-            n = spark.createDataFrame([(name, 0)], "output string, messages bigint")
-        parts.append(n)
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+RECORD_SCHEMA = T.StructType(
+    [T.StructField("output", T.StringType())] + _POSITION + [T.StructField("side", T.StringType())]
+    + [ENRICHED[c] for c in ("id", "securityId", "investorId", "bookUnit", "tradeVolume", "clearNet")]
+    + [T.StructField("total_transaction_amount", T.DecimalType(27, 2))])
+
+
+def published_records(spark: SparkSession, out_dir: str) -> DataFrame:
+    """What the three topics of :func:`start_single_read_clearing` hold, read back
+    from their stored logs, one row per record.
+
+    ``bookSum`` counts as a compacted topic: the last total of each security.
+    Columns that an output does not have are NULL.
+    """
+    def read(topic: str) -> DataFrame | None:
+        if not path_exists(spark, f"{out_dir.rstrip('/')}/{topic}"):
+            return None
+        log = read_published(spark, out_dir, topic)
+        if topic == BOOK_SUM_TOPIC:
+            log = latest_per_key(log, ["key"])
+        value = T.StructType([f for f in RECORD_SCHEMA if f.name not in log.columns + ["output"]])
+        log = log.withColumn("_v", F.from_json("value", value)).withColumn("output", F.lit(topic))
+        return log.select(*[(F.col(c) if c in log.columns else F.col(f"_v.{c}")).alias(c)
+                            for c in RECORD_SCHEMA.fieldNames()])
+
+    found = [part for part in map(read, SINGLE_READ_OUTPUTS) if part is not None]
+    return reduce(DataFrame.unionByName, found, spark.createDataFrame([], RECORD_SCHEMA))
 
 
 FIRST_DELIVERY_SCHEMA = T.StructType([
