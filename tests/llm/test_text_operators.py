@@ -11,6 +11,7 @@ from tradeflow.llm.decontaminate import benchmark_matches
 from tradeflow.llm.license_scan import scan_licenses
 from tradeflow.llm.near_duplicates import near_duplicate_groups
 from tradeflow.llm.quality import fit_quality, quality_score
+from tradeflow.llm.samples import labelled_sample
 from tradeflow.llm.work import WorkFolder
 
 DOCS = "doc_id long, text string, extra string"
@@ -128,7 +129,7 @@ def test_quality_separates_held_out_texts(spark):
         text = made_up_text(rng, rng.randrange(5, 80))
         rows.append((i, text if i % 2 else " ".join(w + rng.choice(["!!", "$$"]) for w in text.split()), i % 2))
     table = spark.createDataFrame(rows, "doc_id long, text string, label int")
-    model = fit_quality(table.where("doc_id < 300"))
+    model = fit_quality(labelled_sample(table, table.where("doc_id < 300"), "label", 200))
     scored = table.where("doc_id >= 300").select("label", quality_score(model, F.col("text")).alias("score")).collect()
     assert np.mean([(r.score > 0.5) == (r.label == 1) for r in scored]) > 0.95
     odd = spark.createDataFrame([(None,), ("",), ("a" * 200_000,)], "text string")
@@ -138,7 +139,7 @@ def test_quality_separates_held_out_texts(spark):
 @pytest.mark.parametrize("labels", [[], [None], [1, 1]])
 def test_quality_without_both_classes(spark, labels):
     table = spark.createDataFrame([(i, "some text", x) for i, x in enumerate(labels)], "doc_id long, text string, label int")
-    model = fit_quality(table)
+    model = fit_quality(labelled_sample(table, table, "label", 200))
     assert spark.range(1).select(quality_score(model, F.lit("some text"))).first()[0] >= 0.5
 
 

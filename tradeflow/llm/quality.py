@@ -1,7 +1,7 @@
 """A text quality classifier that learns its own subword vectors.
 
-Every word and every run of three or four bytes within a word (characters, for
-ASCII) is hashed to a row of a vector table.  A document is the average of its
+Every word, every pair of neighbouring words and every run of three or four bytes
+within a word (characters, for ASCII) is hashed to a row of a vector table.  A document is the average of its
 rows, and a softmax layer turns that into class probabilities.  Table and layer
 are learned together by stochastic gradient descent in numpy.
 
@@ -34,15 +34,13 @@ _SPACE_VALUE = np.uint64(0x2545F4914F6CDD1D)
 
 def feature_rows(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Table row and text number of every feature of the texts in ``data``.
-    Row 0 stands for the text itself, so none is without a feature, and row 1
-    for each word that repeats the word before it."""
+    Row 0 stands for the text itself, so none is without a feature."""
     rows, texts = [np.zeros(len(bounds) - 1, np.int64)], [np.arange(len(bounds) - 1)]
     hashes, at, _ = W.word_hashes(data, bounds, _CASED)
-    rows.append((hashes % np.uint64(ROWS - 2)).astype(np.int64) + 2)
-    texts.append(at)
-    again = at[1:][(hashes[1:] == hashes[:-1]) & (at[1:] == at[:-1])]
-    rows.append(np.ones(len(again), np.int64))
-    texts.append(again)
+    same = at[1:] == at[:-1]
+    pairs = W.mix(hashes[:-1] * np.uint64(3) + hashes[1:])[same]
+    rows += [(h % np.uint64(ROWS - 1)).astype(np.int64) + 1 for h in (hashes, pairs)]
+    texts += [at, at[1:][same]]
     space = _SPACE[data]
     coded = np.where(space, _SPACE_VALUE, _CASED[data])
     owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
@@ -57,7 +55,7 @@ def feature_rows(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
             if 0 < i < size - 1:
                 whole &= ~space[i:n + i]
         total = (total ^ total >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
-        rows.append(((total[whole] >> np.uint64(32)) % np.uint64(ROWS - 2)).astype(np.int64) + 2)
+        rows.append(((total[whole] >> np.uint64(32)) % np.uint64(ROWS - 1)).astype(np.int64) + 1)
         texts.append(owner[:n][whole])
     return np.concatenate(rows), np.concatenate(texts)
 
@@ -99,29 +97,22 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 own, count = np.unique(rows[order[cuts[i]:cuts[i + 1]]], return_counts=True)
                 examples.append((own, (count / count.sum()).astype(np.float32),
                                  labels[low + i].as_py(), weights[low + i].as_py()))
-    yield pa.RecordBatch.from_arrays([pa.array([train(examples).tobytes()], pa.binary())], ["model"])
+    if examples:
+        most = max(weight for *_, weight in examples)
+        examples = [(*example, weight / most) for *example, weight in examples]
+        yield pa.RecordBatch.from_arrays([pa.array([train(examples).tobytes()], pa.binary())], ["model"])
 
 
-def fit_quality(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> np.ndarray:
-    """Train on ``labelled`` (columns doc_id, text and label, 0 or 1).
+def fit_quality(sample: DataFrame) -> np.ndarray:
+    """Train on documents with ``doc_id``, ``text``, ``label`` (0 or 1) and ``weight``.
 
-    One task trains on at most ``training_rows`` documents of each class, those
-    with the smallest hash of their doc_id.  Each class weighs as much as it has
-    rows in the whole table.  Null labels are left out.  With no labelled rows
-    every text scores 0.5, with one class every text leans towards it.
+    One task reads them all, so the sample must be bounded (see
+    ``samples.labelled_sample``).  With no rows every text scores 0.5, with one class
+    every text leans towards it.
     """
-    known = labelled.where(F.col("label").isin(0, 1)).select("doc_id", "text", F.col("label").cast("int").alias("label"))
-    counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
-    most = max([min(n, training_rows) for n in counts.values()], default=1)
-    samples = [known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)
-               .withColumn("weight", F.lit(min(1.0, n / max(counts.values()) * most / min(n, training_rows))))
-               for label, n in sorted(counts.items())]
-    if not samples:
-        return np.zeros(ROWS, np.float32)
-    sample = samples[0] if len(samples) == 1 else samples[0].unionByName(samples[1])
-    model = (sample.coalesce(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id").select("text", "label", "weight")
-             .mapInArrow(_fit, "model binary").collect()[0]["model"])
-    return np.frombuffer(model, np.float32)
+    found = (sample.coalesce(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id").select("text", "label", "weight")
+             .mapInArrow(_fit, "model binary").collect())
+    return np.frombuffer(found[0]["model"], np.float32) if found else np.zeros(ROWS, np.float32)
 
 
 def quality_score(model: np.ndarray, text: Column) -> Column:

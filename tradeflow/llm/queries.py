@@ -11,7 +11,7 @@ from tradeflow.llm.collocations import collocations
 from tradeflow.llm.decontaminate import benchmark_matches
 from tradeflow.llm.license_scan import scan_licenses
 from tradeflow.llm.near_duplicates import near_duplicate_groups
-from tradeflow.llm.quality import fit_quality, quality_score
+from tradeflow.llm.quality import TRAINING_ROWS as QUALITY_ROWS, fit_quality, quality_score
 from tradeflow.llm.samples import labelled_sample
 from tradeflow.llm.shards import assign_shards
 from tradeflow.llm.source_mix import mix_sources, words_taken
@@ -62,8 +62,7 @@ def held_out(doc_id: Column) -> Column:
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     """A quality classifier trained on the labelled documents of the other folds."""
-    labelled = labels.where(~held_out(F.col("doc_id"))).select("doc_id", F.col("quality").alias("label"))
-    return fit_quality(docs.select("doc_id", "text").join(labelled, "doc_id"))
+    return fit_quality(labelled_sample(docs, labels, "quality", QUALITY_ROWS, keep=~held_out(F.col("doc_id"))))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
