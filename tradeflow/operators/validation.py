@@ -89,6 +89,21 @@ def check_trade_loads(loads: DataFrame, trade_ids: DataFrame) -> DataFrame:
                         reason.alias("reason"))
 
 
+def check_trade_messages(trades: DataFrame) -> DataFrame:
+    """Parsed trade messages with trimmed codes and ``reason``: why the trade table
+    can't hold one, NULL for an accepted message.
+
+    The reason is that of an unreadable value, else the first column, in table order,
+    that is absent or too long.  Only times and dates may be absent.
+    """
+    typed = {c: rtrim_spaces(c) if c in TRADE_CODE_LENGTHS else F.col(c) for c in TRADE_COLUMNS}
+    bad = [F.when(typed[c].isNull() | (F.length(typed[c]) > TRADE_CODE_LENGTHS[c]) if c in TRADE_CODE_LENGTHS
+                  else typed[c].isNull(), F.lit(c))
+           for c in TRADE_COLUMNS if c not in ("tradeTime", "tradedate")]
+    others = [c for c in trades.columns if c not in TRADE_COLUMNS]
+    return trades.select(*others, *[v.alias(c) for c, v in typed.items()], F.coalesce("corrupt_reason", *bad).alias("reason"))
+
+
 def accepted_loads(checked: DataFrame) -> DataFrame:
     """Checked load lines that pass every rule, typed."""
     return checked.where(F.col("reason").isNull()).select("load_line", *TRADE_COLUMNS)

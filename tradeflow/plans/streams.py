@@ -18,13 +18,14 @@ from tradeflow.operators.lookup import TRADE_SIDES, units_as_of
 from tradeflow.operators.ranking import DEFAULT_BUCKET_SPAN, sequence_numbers
 from tradeflow.operators.totals import daily_amount_by_card_type
 from tradeflow.plans.clearing import trades, unit_map
-from tradeflow.schemas import CARD_TOPIC, TRADE_COLUMNS, TRADE_TOPIC
+from tradeflow.schemas import CARD_TOPIC, TRADE, TRADE_COLUMNS, TRADE_TOPIC
 from tradeflow.session import new_run_folder
 from tradeflow.sinks.tables import path_exists
 from tradeflow.sinks.topics import latest_per_key
 from tradeflow.sources.tables import read_table, stream_table
 from tradeflow.sources.topics import read_topic_log
 from tradeflow.streaming import clearing as SC
+from tradeflow.streaming import loading as SL
 from tradeflow.streaming import text as ST
 from tradeflow.streaming.runner import drain, start_batches, start_files, write_batch
 
@@ -245,6 +246,16 @@ def clearing_run(spark: SparkSession, tables_dir: str,
     return SC.published_records(spark, f"{run}/out")
 
 
+def trade_message_load(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:
+    """Load the trade stream into a typed trade table, each trade once, with
+    unusable messages and reused ids set aside.  Returns the table."""
+    run = run_folder or new_run_folder(spark, "trade_message_load")
+    drain([SL.start_trade_load(_trade_stream(spark, tables_dir), trades(spark, tables_dir), f"{run}/out", f"{run}/checkpoint")])
+    if not path_exists(spark, f"{run}/out/trade_detail"):
+        return spark.createDataFrame([], TRADE)
+    return SL.loaded_trades(spark, f"{run}/out")
+
+
 def paced_schedule(rows: DataFrame, per_trigger: int, order_cols: list[str],
                    bucket: Column) -> DataFrame:
     """The micro-batch each row is released in when at most ``per_trigger``
