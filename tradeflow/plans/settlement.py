@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradeflow.operators import clearing as C
+from tradeflow.operators import lots as K
 from tradeflow.operators import netting as N
+from tradeflow.operators import validation as V
 from tradeflow.plans.clearing import _ENRICHED_SQL, enriched
+from tradeflow.plans.tables import positions
 
 
 def booking_unit_netting(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -14,6 +18,14 @@ def booking_unit_netting(spark: SparkSession, tables_dir: str) -> DataFrame:
     return N.net_circles(N.bilateral_debts(enriched(spark, tables_dir)))
 
 
+def stock_book_lots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each position sold matched with what it bought, first in, first out, with
+    the gain on each match and the lots still open."""
+    legs = C.clearing_legs(enriched(spark, tables_dir), columns=[
+        "securityId", "investorId", "bookUnit", "tradeTime", "id", "tradePrice", "tradeVolume"])
+    return K.match_lots(K.position_lots(legs, V.loadable_positions(positions(spark, tables_dir))))
+
+
 # What the jobs above return, stated in SQL over the stored tables (DuckDB).
 BILATERAL_DEBTS_SQL = f"""
 WITH d AS (
