@@ -54,13 +54,13 @@ def test_given_trades(spark, scale):
     lots = K.position_lots(legs, V.loadable_positions(PT.positions(spark, tables)))
     got = PN.stock_book_lots(spark, tables).collect()
     assert shown(map(tuple, got)) == shown(plain_match(as_lots(lots)))
-    # What is left agrees with the booked balance.
+    # Bought less sold is the booked balance, matched volume aside.
     left = defaultdict(Decimal)
-    for r in got:
-        left[r.securityId, r.investorId, r.stockBookUnit] += 0 if r.matched else -r.volume if r.bought_time is None and r.sold_id else r.volume
-    booked = {(r.securityId, r.investorId, r.stockBookUnit): r.remainingBalance for r in PT.position_booking(spark, tables).collect()}
-    opened = {(r.securityId, r.investorId, r.stockBookUnit) for r in got if not r.matched and r.bought_id is None and r.sold_id is None}
-    assert all(left[k] == v for k, v in booked.items() if k not in opened)
+    for key, side, _, _, _, _, volume in as_lots(lots):
+        left[key] += volume if side == "bought" else -volume
+    booked = PT.position_booking(spark, tables).where("remainingBalance <> 0").collect()
+    assert {k: v for k, v in left.items() if v} == {
+        (r.securityId, r.investorId, r.stockBookUnit): r.remainingBalance for r in booked}
 
 
 @pytest.mark.parametrize("block_lots", [1, 7, 20_000])

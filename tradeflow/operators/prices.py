@@ -45,3 +45,36 @@ def value_positions(positions: DataFrame, bars: DataFrame) -> DataFrame:
             .join(carried, ["securityId", "_day"], "left")
             .select(*positions.columns, "price", "price_date",
                     (F.col("remainingBalance") * F.col("price")).alias("market_value")))
+
+
+def value_messages(positions: DataFrame, trades: DataFrame, max_age_minutes: int) -> DataFrame:
+    """Position messages with ``price``, ``price_time`` and ``market_value``: the price of
+    the latest trade of their security, by broker time, that is neither after them nor
+    more than ``max_age_minutes`` before.
+
+    Of trades at one time the one with the higher partition, then offset, counts.
+    Pad spaces of securities are ignored.  Messages without such a trade, or without a
+    security, keep their row, with NULLs.  Time is cut into slots as long as the maximum
+    age, and each trade is put in its slot and the next, so a position looks at its own
+    slot only and a busy security spreads over tasks by time.
+    """
+    if max_age_minutes < 1:
+        raise ValueError("max_age_minutes must be positive")
+    age = max_age_minutes * 60_000_000
+    slot = F.floor(F.unix_micros("timestamp") / F.lit(age))
+    place = ["timestamp", "partition", "offset"]
+    prices = (trades.where("securityId is not null and tradePrice is not null")
+              .select(rtrim_spaces("securityId").alias("_security"), F.explode(F.array(slot, slot + 1)).alias("_slot"),
+                      *place, F.struct(F.col("tradePrice").alias("price"), F.col("timestamp").alias("at")).alias("_trade")))
+    asked = positions.select(rtrim_spaces("securityId").alias("_security"), slot.alias("_slot"), *place,
+                             F.struct(*[c for c in positions.columns if c not in place]).alias("_position"))
+    so_far = (Window.partitionBy("_security", "_slot").orderBy("timestamp", F.col("_position").isNotNull(), "partition", "offset")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = (asked.unionByName(prices, allowMissingColumns=True)
+             .withColumn("_last", F.last("_trade", ignorenulls=True).over(so_far)).where("_position is not null"))
+    fresh = F.unix_micros("timestamp") - F.unix_micros("_last.at") <= age
+    price = F.when(fresh, F.col("_last.price"))
+    return found.select("partition", "offset", *[F.col(f"_position.{c}").alias(c) for c in (
+        "securityId", "investorId", "stockBookUnit", "remainingBalance")], price.alias("price"),
+        F.when(fresh, F.col("_last.at")).alias("price_time"),
+        (F.col("_position.remainingBalance") * price).cast("decimal(35,4)").alias("market_value"))

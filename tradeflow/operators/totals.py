@@ -7,6 +7,8 @@ shuffle carries one row per key and task.  Sums of money are exact decimals.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, functions as F
 
 from tradeflow.functions.money import clear_net
@@ -89,3 +91,21 @@ def daily_amount_by_card_type(payments: DataFrame) -> DataFrame:
     return (payments.groupBy(F.to_date("transaction_datetime").alias("transaction_date"), "transaction_card_type")
             .agg(F.sum("transaction_amount").alias("total_transaction_amount"),
                  F.count(F.lit(1)).alias("payments")))
+
+
+def totals_by_level(legs: DataFrame, columns: Sequence[str] = ("tradedate", "bookUnit", "securityId")) -> DataFrame:
+    """Volumes and clearing amounts of every combination of ``columns``, with ``level``
+    naming the columns that a row is for ('all' for none).
+
+    A column outside a row's level is NULL, and so is a group whose value is NULL; the
+    level tells them apart.  Legs are added up at the finest level first, so the
+    eight-fold expansion starts from groups and not from legs.
+    """
+    finest = legs.groupBy(*columns).agg(
+        F.count(F.lit(1)).alias("legs"), F.sum("tradeVolume").alias("net_volume"), F.sum(F.abs("tradeVolume")).alias("gross_volume"),
+        F.sum("clearNet").alias("net_clear_net"), F.sum(F.abs("clearNet")).alias("gross_clear_net"))
+    chosen = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in columns])
+    sums = {"legs": "long", "net_volume": "decimal(27,2)", "gross_volume": "decimal(27,2)",
+            "net_clear_net": "decimal(38,4)", "gross_clear_net": "decimal(38,4)"}
+    return (finest.cube(*columns).agg(chosen.alias("level"), *[F.sum(c).cast(t).alias(c) for c, t in sums.items()])
+            .select(F.when(F.col("level") == "", "all").otherwise(F.col("level")).alias("level"), *columns, *sums))

@@ -15,10 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types a
 
 from tradeflow.operators import messages as M
 from tradeflow.operators.lookup import TRADE_SIDES, units_as_of
+from tradeflow.operators.prices import value_messages
 from tradeflow.operators.ranking import DEFAULT_BUCKET_SPAN, sequence_numbers
+from tradeflow.operators.sessions import trade_sessions
 from tradeflow.operators.totals import daily_amount_by_card_type
 from tradeflow.plans.clearing import trades, unit_map
-from tradeflow.schemas import CARD_TOPIC, TRADE, TRADE_COLUMNS, TRADE_TOPIC
+from tradeflow.schemas import CARD_TOPIC, STOCK_BOOK_TOPIC, TRADE, TRADE_COLUMNS, TRADE_TOPIC
 from tradeflow.session import new_run_folder
 from tradeflow.sinks.tables import path_exists
 from tradeflow.sinks.topics import latest_per_key
@@ -92,14 +94,14 @@ def card_payment_totals(spark: SparkSession, tables_dir: str,
                           ["transaction_card_type"])
 
 
-def _first_delivery_state(spark: SparkSession, tables_dir: str, job: str,
-                          run_folder: str | None) -> DataFrame:
+def _first_delivery_state(spark: SparkSession, tables_dir: str, job: str, run_folder: str | None,
+                          values: tuple[str, ...] = ("securityId", "tradeVolume")) -> DataFrame:
     """Per trade id, the earliest delivery and the delivery count, from the
     stream's checkpointed state."""
     run = run_folder or new_run_folder(spark, job)
     drain([SC.start_first_deliveries(_trade_stream(spark, tables_dir), f"{run}/ids",
-                                     f"{run}/checkpoint")])
-    return latest_per_key(_read_batches(spark, f"{run}/ids", SC.FIRST_DELIVERY_SCHEMA), ["id"])
+                                     f"{run}/checkpoint", values)])
+    return latest_per_key(_read_batches(spark, f"{run}/ids", SC.first_delivery_schema(values)), ["id"])
 
 
 def trade_message_dedup(spark: SparkSession, tables_dir: str,
@@ -119,6 +121,30 @@ def deduplicated_security_totals(spark: SparkSession, tables_dir: str,
                  F.count(F.lit(1)).alias("trades")))
 
 
+def investor_trade_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30,
+                            run_folder: str | None = None) -> DataFrame:
+    """Each investor's runs of trades without a pause of more than ``gap_minutes``,
+    counting each trade id once, however late it arrives."""
+    ids = _first_delivery_state(spark, tables_dir, "investor_trade_sessions", run_folder,
+                                ("investorId", "counterpartyInvestorId", "tradeVolume", "tradeTime"))
+    return trade_sessions(ids.select("first.*"), gap_minutes)
+
+
+def position_feed_valuation(spark: SparkSession, tables_dir: str, max_age_minutes: int = 60,
+                            run_folder: str | None = None) -> DataFrame:
+    """Each position message at the latest price its security traded at in the
+    ``max_age_minutes`` before it, counting each trade id once.
+
+    Both topics are read as streams.  Their outputs are matched when the result is
+    read, so a price that arrives late still reaches the positions after it."""
+    run = run_folder or new_run_folder(spark, "position_feed_valuation")
+    traded = _first_delivery_state(spark, tables_dir, "position_feed_valuation", f"{run}/trades", ("securityId", "tradePrice"))
+    held = M.parse_stock_book_messages(read_topic_log(spark, tables_dir, stream=True, topic=STOCK_BOOK_TOPIC),
+                                       ("partition", "offset", "timestamp"))
+    held = _stream_to_files(spark, held, "position_feed_valuation", f"{run}/positions")
+    return value_messages(held, traded.select("first.*"), max_age_minutes)
+
+
 def card_payment_daily_totals(spark: SparkSession, tables_dir: str,
                               run_folder: str | None = None) -> DataFrame:
     """Payment total and count per card type and day of payment.  Days never

@@ -249,22 +249,19 @@ def published_records(spark: SparkSession, out_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, found, spark.createDataFrame([], RECORD_SCHEMA))
 
 
-FIRST_DELIVERY_SCHEMA = T.StructType([
-    T.StructField("id", T.LongType()),
-    T.StructField("first", T.StructType([
-        T.StructField("timestamp", T.TimestampType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("securityId", T.StringType()),
-        T.StructField("tradeVolume", ENRICHED["tradeVolume"].dataType)])),
-    T.StructField("deliveries", T.LongType())])
-
-
-def start_first_deliveries(records: DataFrame, out_dir: str, checkpoint: str, *,
+def first_delivery_schema(values: tuple[str, ...]) -> T.StructType:
+    """What :func:`start_first_deliveries` writes for these trade columns."""
+    first = [T.StructField("timestamp", T.TimestampType()), *_POSITION, *[ENRICHED[c] for c in values]]
+    return T.StructType([T.StructField("id", T.LongType()), T.StructField("first", T.StructType(first)),
+                         T.StructField("deliveries", T.LongType())])
+
+
+def start_first_deliveries(records: DataFrame, out_dir: str, checkpoint: str,
+                           values: tuple[str, ...] = ("securityId", "tradeVolume"), *,
                            trigger: str | None = "available_now") -> StreamingQuery:
     """Per trade id, the earliest delivery so far (by broker time, then
-    partition, then offset) with its security and volume, and the number of
-    deliveries, kept in the checkpointed state store.
+    partition, then offset) with the trade columns ``values``, and the number
+    of deliveries, kept in the checkpointed state store.
 
     Every change is written to ``<out_dir>/batch=<id>``; the latest row per
     id across batches is the current state.  Messages without an id share one
@@ -272,8 +269,7 @@ def start_first_deliveries(records: DataFrame, out_dir: str, checkpoint: str, *,
     """
     parsed = parse_trade_messages(records)
     state = (parsed.groupBy("id")
-             .agg(F.min(F.struct("timestamp", "partition", "offset", "securityId",
-                                 "tradeVolume")).alias("first"),
+             .agg(F.min(F.struct("timestamp", "partition", "offset", *values)).alias("first"),
                   F.count(F.lit(1)).alias("deliveries")))
     return start_batches(state, lambda b, i: write_batch(b.where("id is not null"), out_dir, i), checkpoint,
                          mode="update", trigger=trigger)
