@@ -77,6 +77,23 @@ def test_license_places_match_a_word_by_word_scan(spark):
     assert rows[7].labels == "bsd"
 
 
+def test_standard_file_headers_are_labelled(spark):
+    gpl = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General "
+           "Public License as published by the Free Software Foundation, either version {} of the License, or (at your "
+           "option) any later version.")
+    headers = {"gpl-3": gpl.format("", 3), "gpl-2": gpl.format("", 2), "lgpl": gpl.format("Lesser ", 3), "agpl-3": gpl.format("Affero ", 3),
+               "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+                      "hereby granted", "": "the GNU General Store is under public licence, free software, version 3"}
+    # Columns with names that the scan uses for its own steps.
+    files = spark.createDataFrame([(f"# code\n{t}\n# more", want, 1, "x", 2, 3) for want, t in headers.items()],
+                                  "text string, words string, hits int, others string, matches int, begins int")
+    found = scan_licenses(files)
+    assert found.columns[:6] == files.columns
+    rows = found.collect()
+    assert [r.labels for r in rows] == [r.words for r in rows]
+    assert all(r.score > 0.9 for r in rows if r.words[:3] == "gpl")
+
+
 def test_benchmark_passages_are_found_with_other_numbers_and_names(spark):
     question = ("A farmer named Ada sells 12 crates of apples and then 12 crates of pears to the market, "
                 "how many crates does the farmer sell on that day")
