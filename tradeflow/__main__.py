@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from tradeflow.plans import book, clearing, messages, streams, tables, text
+from tradeflow.plans import book, clearing, messages, settlement, streams, tables, text
 
-PLAN_MODULES = (book, clearing, messages, tables, text, streams)
+PLAN_MODULES = (book, clearing, messages, settlement, tables, text, streams)
 HELPERS = {"trades", "unit_map", "enriched", "positions", "loads", "lines", "topic",
            "paced_schedule", "as_of_units"}
 
