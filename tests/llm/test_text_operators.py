@@ -109,6 +109,15 @@ def test_benchmark_passages_are_found_with_other_numbers_and_names(spark):
     assert got == {1: [8], 2: [8], 3: [8], 7: [8]}
 
 
+def test_a_slot_holds_a_decimal_or_a_name_of_several_words(spark):
+    question = "Tell me how far a train from Paris gets in 4 hours at full speed"
+    other = question.replace("Paris", "New York").replace("4", "1,203.5")
+    texts = [question, other, other.replace("gets", "came"), f"We asked: {other}, and more.", question.replace("Paris", "paris, france")]
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOCS)
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    assert sorted(r.doc_id for r in benchmark_matches(docs, items).collect()) == [0, 1, 3]
+
+
 def test_a_repeated_value_must_stay_repeated_within_a_window(spark):
     items = spark.createDataFrame([(1, "we paid 12 coins for bread and then 12 coins for the milk")], "item_id long, text string")
     texts = ["we paid 31 coins for bread and then 31 coins for the milk", "we paid 31 coins for bread and then 12 coins for the milk"]

@@ -37,6 +37,7 @@ _DIGIT = np.zeros(256, bool)
 _DIGIT[48:58] = True
 _ENDS_SENTENCE = np.zeros(256, bool)
 _ENDS_SENTENCE[np.frombuffer(b".!?:;\n\"", np.uint8)] = True
+_IN_NUMBERS = np.frombuffer(b".,", np.uint8)
 _MIXER = np.array([0x9E3779B97F4A7C15 * (2 * i + 1) % (1 << 64) for i in range(64)], dtype=np.uint64)
 
 
@@ -48,7 +49,8 @@ def _unit_hashes() -> np.ndarray:
 def template_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Template word, original word, text number and whether it is a slot, for
     every word.  A name is a capitalised word that does not open a sentence and
-    isn't in capitals throughout; a unit is a unit word right after a number."""
+    isn't in capitals throughout; a unit is a unit word right after a number.  A
+    decimal or grouped number counts as one word, and so do neighbouring names."""
     # W.PLAIN lower-cases A-Z; this does the same for accented Latin letters.
     accented = (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97)
     folded = data.copy()
@@ -66,7 +68,16 @@ def template_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np
     unit[1:] &= number[:-1] & (rows[1:] == rows[:-1])
     unit[:1] = False
     template = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, words)))
-    return template, words, rows, number | unit | name
+    # Words that a single point, comma or space parts from one of their kind.
+    gap = data[np.maximum(start - 1, 0)]
+    parts = np.zeros(len(words), bool)
+    parts[1:] = (rows[1:] == rows[:-1]) & (W.PLAIN[data[start[1:] - 2]] != 0)
+    parts[1:] &= (number[1:] & number[:-1] & np.isin(gap[1:], _IN_NUMBERS)) | (name[1:] & name[:-1] & (gap[1:] == 32))
+    first = np.flatnonzero(~parts)
+    place = np.arange(len(words)) - first[np.cumsum(~parts) - 1]
+    # A word by itself keeps its hash.
+    whole = np.add.reduceat(words * (np.uint64(1) + place.astype(np.uint64) * _MIXER[1]), first)
+    return template[first], whole, rows[first], (number | unit | name)[first]
 
 
 def _windows(data: np.ndarray, bounds: np.ndarray, sizes: set[int] | None,
