@@ -149,3 +149,18 @@ def test_chat_layouts_give_the_same_turns(spark):
     for r in conversation_digests(formatted).collect():
         assert r.turns_sha256 == hashlib.sha256(whole.encode()).hexdigest()
         assert (r.loss_chars, r.loss_sha256) == (len(texts[1]), hashlib.sha256(texts[1].encode()).hexdigest())
+
+
+def test_stray_items_and_texts_in_parts(spark):
+    # Chat records made up for the test.
+    parts = '[{"type": "text", "text": "look"}, "here", {"type": "image", "url": "x"}]'
+    records = ['{"messages": [{"role": "user", "content": "hi"}, "stray", null, {"role": 5, "content": {"a": 1}}]}',
+               '{"messages": [{"role": "user", "content": ' + parts + '}]}',
+               '{"prompt": ["a", "b"], "completion": 7}', '{"prompt": "half \\ud83d of a sign"}', "[" * 100_000]
+    table = spark.createDataFrame([(i, 0, r) for i, r in enumerate(records)], "conv_id long, turn long, record string")
+    rows = canonical_turns(table).orderBy("conv_id", "part").collect()
+    assert [(r.conv_id, r.role, r.text) for r in rows[:-1]] == [
+        (0, "user", "hi"), (0, None, "stray"), (0, None, "null"), (0, "5", '{"a": 1}'),
+        (1, "user", 'look\nhere\n{"type": "image", "url": "x"}'), (2, "user", "a\nb"), (2, "assistant", "7"),
+        (3, "user", "half ? of a sign")]
+    assert [r.layout is None for r in rows] == [False, True, True, False, False, False, False, False, True]

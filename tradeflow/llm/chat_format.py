@@ -53,17 +53,29 @@ LAYOUTS = (
 
 
 def field_paths(value: object, path: str = "") -> Iterator[str]:
-    """Nested field paths of a parsed record, lists marked by ``[]``."""
+    """Nested field paths of a parsed record, lists marked by ``[]``.  A list has its
+    own path as well, since a text may come as a list of parts."""
     if isinstance(value, dict):
         for name, inner in value.items():
             yield from field_paths(inner, f"{path}.{name}" if path else name)
     elif isinstance(value, list):
+        yield path
         for inner in value:
             yield from field_paths(inner, f"{path}[]")
     else:
         yield path
 
 
+def spoken(value: object) -> str:
+    """A field's text.  The parts of a list are joined by line ends, each one a text or
+    an object with a ``text``; anything else is given as JSON.  Half of a surrogate
+    pair, which UTF-8 can't hold, becomes a question mark."""
+    if isinstance(value, list):
+        return "\n".join(spoken(part.get("text", part) if isinstance(part, dict) else part) for part in value)
+    text = value if isinstance(value, str) else json.dumps(value, ensure_ascii=False)
+    return text if text.isascii() else text.encode("utf-8", "replace").decode()
+
+
 def fingerprint(paths: set[str]) -> str:
     return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()
 
@@ -75,7 +87,7 @@ def canonical_turns(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -
     turns from 0, ``turn`` orders the records of one conversation.  Fields that no
     layout knows are ignored.  A null or missing text is empty.  A record that isn't
     JSON or fits no layout gives one row with a null layout and the record as
-    text, so that nothing is lost unseen.
+    text, and so does a stray item among its turns, so that nothing is lost unseen.
     """
     known = set().union(*[layout.paths() for layout in layouts])
     by_fingerprint = {fingerprint(layout.paths()): layout for layout in layouts}
@@ -83,7 +95,7 @@ def canonical_turns(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -
     def turns(record: str | None) -> Iterator[tuple[str | None, str, str | None]]:
         try:
             parsed = json.loads(record or "")
-        except ValueError:
+        except (ValueError, RecursionError):
             parsed = None
         name = fingerprint(known & set(field_paths(parsed)))
         layout = by_fingerprint.get(name)
@@ -91,9 +103,13 @@ def canonical_turns(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -
             yield None, record or "", None
             return
         for item in parsed[layout.each] if layout.each else [parsed]:
+            if not isinstance(item, dict):
+                yield None, spoken(item), None
+                continue
             for role, texts in layout.turns:
                 role = item.get(role[1:]) if role.startswith(".") else role
-                found = [str(item[t]) for t in texts if item.get(t) is not None]
+                role = None if role is None else spoken(role)
+                found = [spoken(item[t]) for t in texts if item.get(t) is not None]
                 yield layout.roles.get(role, role), "\n\n".join(t for t in found if t), name
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
