@@ -4,7 +4,10 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from tradeflow.sources.tables import id_range_predicates
+from tradeflow.schemas import UNIT_MAP
+from tradeflow.sinks.console import preview
+from tradeflow.sources.tables import from_rows, id_range_predicates
+from tradeflow.sources.text import read_lines
 from tradeflow.sources.topics import select_topics
 
 
@@ -54,3 +57,17 @@ def test_stream_reads_one_table_only(spark, scratch):
              .trigger(availableNow=True).start())
     query.awaitTermination()
     assert spark.table("one_table").count() == 5
+
+
+def test_text_files_give_one_row_per_line(spark, scratch):
+    with open(f"{scratch}/lines.txt", "w", encoding="utf-8", newline="") as f:
+        f.write("first  line\n\n tab\there \r\nlast é")
+    assert [r.value for r in read_lines(spark, f"{scratch}/lines.txt").collect()] == ["first  line", "", " tab\there ", "last é"]
+
+
+def test_local_rows_keep_their_declared_types_and_can_be_shown(spark, capsys):
+    rows = from_rows(spark, [("tradeUnit:000001", "000007"), ("tradeUnit:000002", None)], UNIT_MAP)
+    assert rows.schema == UNIT_MAP and [r.value for r in rows.collect()] == ["000007", None]
+    preview(rows, rows=1)
+    shown = capsys.readouterr().out
+    assert "key: string" in shown and "tradeUnit:000001" in shown and "tradeUnit:000002" not in shown

@@ -112,10 +112,10 @@ def load_trades(spark: SparkSession, loads: DataFrame, trade_table: str,
         _rename(spark, staging, prepared)
     accepted = spark.read.parquet(f"{prepared}/accepted")
     rejected = spark.read.parquet(f"{prepared}/rejected")
-    # A trading day spreads over several tasks.  Sorted files let readers skip
-    # row groups when filtering by security or investor.
+    # Adaptive execution gives a trading day as many tasks as its size needs.  Sorted
+    # files let readers skip row groups when filtering by security or investor.
     rows = (accepted.drop("load_line").withColumn("load_id", F.lit(load_id))
-            .repartition("tradedate", F.pmod("id", F.lit(8))).sortWithinPartitions("securityId", "investorId"))
+            .hint("rebalance", "tradedate").sortWithinPartitions("securityId", "investorId"))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("tradedate", "load_id").parquet(trade_table))
     (rejected.withColumn("load_id", F.lit(load_id)).write.mode("overwrite")
