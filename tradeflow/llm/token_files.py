@@ -19,7 +19,7 @@ import json
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -36,10 +36,12 @@ SAMPLE_CHARS = 4096
 INDEX_ENTRY = np.dtype([("doc_id", "<i8"), ("offset", "<i8"), ("start", "<i8")])
 # Words whose ids one task keeps at hand.
 KNOWN_WORDS = 1_500_000
-LINES_AT_ONCE = 10_000
+WORDS_AT_ONCE = 10_000
+CHARS_AT_ONCE = 1 << 20
 _SPACE = re.compile(r"\s")
 # White space that can share a token with a line feed beside it.
 _OTHER_SPACE = re.compile(r"[^\S\n]")
+_NEITHER_SPACE_NOR_FEED = re.compile(r"[^\S \n]")
 # White space across a place where the text would be cut (see ``WordCodec``).
 _LOOSE_SPACE = re.compile(r"\s (?:\s|$)")
 
@@ -57,44 +59,77 @@ class WordCodec:
         self.end = np.array([end_id], "<u4").tobytes()
         self.known: dict[str, bytes] = {}
         self.line_feed = np.frombuffer(self._ids("\n"), "<u4")[0]
+        # Tokens that begin with a space, which byte-level vocabularies write as "Ġ".
+        tokens = self.tokenizer.get_vocab()
+        self.spaced = np.zeros(max(tokens.values()) + 1, bool)
+        self.spaced[[i for token, i in tokens.items() if token[:1] == "Ġ"]] = True
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
+    def _learn_joined(self, words: list[str], between: str) -> None:
+        """Encode words without inner white space as one text, which is much faster
+        than one by one.  A line feed between them is always a token of its own.
+        Words that begin with a space need none: only their first tokens do so too."""
+        for low in range(0, len(words), WORDS_AT_ONCE):
+            part = words[low:low + WORDS_AT_ONCE]
+            ids = np.frombuffer(self._ids(between.join(part)), "<u4")
+            cuts = np.flatnonzero(ids == self.line_feed if between else self.spaced[ids])
+            begins = np.concatenate([[0], cuts + 1]) if between else cuts
+            ends = np.concatenate([cuts if between else cuts[1:], [len(ids)]])
+            data = ids.tobytes()
+            self.known.update(zip(part, [data[b:e] for b, e in zip((begins * 4).tolist(), (ends * 4).tolist())], strict=True))
+
     def _learn(self, words: set[str]) -> None:
-        """Encode new words.  Those without inner white space go through the
-        tokenizer as the lines of one text, which is much faster than one by one:
-        a line feed between them is always a token of its own."""
+        """Encode new words, those without inner white space together."""
         # A line feed within a word stands between pieces in the same way if the
         # word has no other white space, such as the carriage return of a line end.
         broken = {w: w.split("\n") for w in words
                   if "\n" in w and "\n\n" not in w and not _OTHER_SPACE.search(w, w[0] == " ")}
         pieces = {p for parts in broken.values() for p in parts if p and p not in self.known}
-        lines = [w for w in words.union(pieces) if w.removeprefix(" ") and not _SPACE.search(w, w[0] == " ")]
-        for low in range(0, len(lines), LINES_AT_ONCE):
-            part = lines[low:low + LINES_AT_ONCE]
-            ids = np.frombuffer(self._ids("\n".join(part)), "<u4")
-            cuts = np.flatnonzero(ids == self.line_feed)
-            begins, ends = np.concatenate([[0], cuts + 1]) * 4, np.concatenate([cuts, [len(ids)]]) * 4
-            data = ids.tobytes()
-            self.known.update(zip(part, [data[b:e] for b, e in zip(begins.tolist(), ends.tolist())], strict=True))
+        words_and_pieces = words | pieces
+        # Most texts have no white space but spaces, which lie between words, and
+        # line feeds; one search then spares one for every word.
+        if _NEITHER_SPACE_NOR_FEED.search("".join(words_and_pieces)):
+            lines = [w for w in words_and_pieces if w not in ("", " ") and not _SPACE.search(w, w[0] == " ")]
+        else:
+            lines = [w for w in words_and_pieces if "\n" not in w and w not in ("", " ")]
+        self._learn_joined([w for w in lines if w[0] == " "], "")
+        self._learn_joined([w for w in lines if w[0] != " "], "\n")
         for word in words.difference(lines):
             parts = [self.known.get(p) if p else b"" for p in broken.get(word, ())]
             whole = parts and None not in parts and word[0] not in "\n" and word[:2] != " \n"
             self.known[word] = self.line_feed.tobytes().join(parts) if whole else self._ids(word)
 
     def encode(self, text: str) -> np.ndarray:
-        """Ids of the whole text and the end id."""
-        if _LOOSE_SPACE.search(text):
-            return np.frombuffer(self._ids(text) + self.end, "<u4")
-        first, *rest = text.split(" ")
-        words = [first, *[" " + w for w in rest]]
-        new = set(words).difference(self.known)
+        """Ids of one whole text and the end id."""
+        return next(self._encode_group([text]))
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """Ids of each whole text and the end id.  Texts are taken in groups of
+        about ``CHARS_AT_ONCE`` characters, whose new words are encoded together."""
+        group, size = [], 0
+        for text in texts:
+            group.append(text)
+            size += len(text)
+            if size >= CHARS_AT_ONCE:
+                yield from self._encode_group(group)
+                group, size = [], 0
+        yield from self._encode_group(group)
+
+    def _encode_group(self, texts: list[str]) -> Iterator[np.ndarray]:
+        cut = []
+        for text in texts:
+            first, *rest = text.split(" ")
+            cut.append(None if _LOOSE_SPACE.search(text) else [first, *[" " + w for w in rest]])
+        new = set().union(*filter(None, cut)).difference(self.known)
         if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known, new = {}, set(words)
+            self.known, new = {}, set().union(*filter(None, cut))
         if new:
             self._learn(new)
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)) + self.end, "<u4")
+        for text, words in zip(texts, cut):
+            ids = b"".join(map(self.known.__getitem__, words)) if words else self._ids(text)
+            yield np.frombuffer(ids + self.end, "<u4")
 
 
 @lru_cache(maxsize=1)
@@ -109,7 +144,8 @@ def train_dictionary(docs: DataFrame, tokenizer_file: str, end_id: int, id_bytes
     too few to train on."""
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = word_codec(tokenizer_file, end_id)
-        samples = [codec.encode(t).astype(f"<u{id_bytes}").tobytes() for b in batches for t in b.column(0).to_pylist()]
+        texts = (t for b in batches for t in b.column(0).to_pylist())
+        samples = [ids.astype(f"<u{id_bytes}").tobytes() for ids in codec.encode_all(texts)]
         try:
             trained = zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
         except (zstandard.ZstdError, ValueError):
@@ -146,9 +182,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         index, offset, start, out = [], 0, 0, None
         for batch in batches:
             ids, texts = batch.columns
-            for doc_id, text in zip(ids.to_pylist(), texts):
+            for doc_id, tokens in zip(ids.to_pylist(), codec.encode_all(text.as_py() or "" for text in texts)):
                 out = out or store.open_output_stream(f"{folder}/{name}.tok")
-                tokens = codec.encode(text.as_py() or "")
                 frame = packer.compress(tokens.astype(f"<u{id_bytes}").tobytes())
                 out.write(frame)
                 index.append((doc_id, offset, start))
