@@ -101,6 +101,21 @@ def test_top_k_matches_a_full_scan(spark):
             (i, scores[i]) for i in best]
 
 
+def test_top_k_merges_blocks(spark, monkeypatch):
+    monkeypatch.setattr("tradeflow.llm.top_k.BLOCK_ROWS", 50)
+    monkeypatch.setattr("tradeflow.llm.top_k.QUERY_ROWS", 8)
+    whole = np.random.default_rng(4).integers(-9, 9, (300, 5)).astype(float)
+    whole[0] = 0  # every other row ties
+    vectors = spark.createDataFrame(list(enumerate(whole.tolist())), "vec_id long, vector array<double>")
+    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in top_k(vectors, F.col("vec_id") % 10 == 0, 6).collect()}
+    want = {}
+    for q in range(0, 300, 10):
+        scores = whole @ whole[q]
+        best = [i for i in np.lexsort((np.arange(300), -scores)) if i != q][:6]
+        want |= {(q, rank): (i, scores[i]) for rank, i in enumerate(best, 1)}
+    assert got == want
+
+
 def test_warc_round_trip(spark, scratch):
     register_warc(spark)
     pages = spark.createDataFrame([(1, "http://a/\r\nX: y", "same"), (2, "http://b", "same"), (3, "http://c", None),

@@ -6,6 +6,9 @@ that adds most, and keeps for every candidate the sum of what it has seen.  What
 is unseen lies between the list's worst value and the value just read, which
 bounds each score from both sides.  Reading stops when few enough candidates can
 still reach the k-th best lower bound; their scores are then resolved exactly.
+
+Queries read to the same depths, so one matrix product per depth gives the bounds
+of all queries that are still reading.
 """
 
 from __future__ import annotations
@@ -17,7 +20,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 BLOCK_ROWS = 4096
-QUERY_ROWS = 512
+QUERY_ROWS = 8192
+# Queries whose bounds a task holds at once.
+QUERIES_AT_ONCE = 256
+# Parts of the lists after which a query may stop reading.
+DEPTHS = (0.25, 0.5, 1)
 
 
 class SortedLists:
@@ -26,35 +33,46 @@ class SortedLists:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         order = np.argsort(ids, kind="stable")
         self.ids, self.vectors = ids[order], vectors[order]
-        self.lists = np.argsort(self.vectors, axis=0, kind="stable")
-
-    def top(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best candidates other than ``own_id``, and of
-        none that is surely not among them; ties go to the smaller id."""
-        n, _ = self.vectors.shape
-        used = np.flatnonzero(query)
-        weights = query[used]
-        # Each list from its best end, as contributions to the score.
-        lists = np.where(weights > 0, self.lists[::-1, used], self.lists[:, used])
-        gains = self.vectors[lists, used] * weights
-        worst = gains[-1] if n else gains
-        seen_sum, unseen = np.zeros(n), np.ones((n, len(used)), bool)
-        alive = self.ids != own_id
-        depth, step = 0, max(64, n // 8)
-        columns = np.arange(len(used))
-        while depth < n and alive.sum() > 4 * k and len(used):
-            rows = lists[depth:depth + step]
-            seen_sum += np.bincount(rows.ravel(), gains[depth:depth + step].ravel(), n)
-            unseen[rows, columns] = False
-            depth += len(rows)
-            lower = seen_sum + unseen @ worst
-            upper = seen_sum + unseen @ gains[depth - 1]
-            kth = np.partition(lower[alive], -k)[-k]
-            alive &= upper >= kth
-        left = np.flatnonzero(alive)
-        scores = self.vectors[left] @ query
-        best = np.lexsort((self.ids[left], -scores))[:k]
-        return self.ids[left][best], scores[best]
+        lists = np.argsort(self.vectors, axis=0, kind="stable")
+        self.values = np.take_along_axis(self.vectors, lists, axis=0)
+        self.places = np.argsort(lists, axis=0)
+
+    def bounds(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """Smallest and largest value that each component can have after the first
+        ``depth`` entries of its list: read from the top in the left half of the
+        columns, for positive weights, and from the bottom in the right half."""
+        from_top, from_bottom = self.places >= len(self.ids) - depth, self.places < depth
+        known = lambda top, bottom: np.hstack([np.where(from_top, self.vectors, top), np.where(from_bottom, self.vectors, bottom)])
+        least, most = self.values[0], self.values[-1]
+        return known(least, self.values[depth - 1]), known(self.values[-depth], most)
+
+    def top(self, queries: np.ndarray, own_ids: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each query its place, and ids and scores of the k best candidates
+        other than its own id; ties go to the smaller id."""
+        n = len(self.ids)
+        weights = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)])
+        reading = np.arange(len(queries))
+        for depth in sorted({max(1, int(n * part)) for part in DEPTHS}):
+            low, high = self.bounds(depth)
+            going_on = []
+            for begin in range(0, len(reading), QUERIES_AT_ONCE):
+                asked = reading[begin:begin + QUERIES_AT_ONCE]
+                # With a negative weight the largest value gives the lowest score.
+                half = queries.shape[1]
+                worst = np.hstack([low[:, :half], high[:, half:]])
+                best = np.hstack([high[:, :half], low[:, half:]])
+                own = own_ids[asked, None] == self.ids
+                lower = np.where(own, -np.inf, weights[asked] @ worst.T)
+                kth = np.partition(lower, -min(k, n), axis=1)[:, -min(k, n), None]
+                alive = (weights[asked] @ best.T >= kth) & ~own
+                done = (alive.sum(axis=1) <= 4 * k) | (depth == n)
+                going_on.append(asked[~done])
+                for place, rows in zip(asked[done], alive[done]):
+                    left = np.flatnonzero(rows)
+                    scores = self.vectors[left] @ queries[place]
+                    first = np.lexsort((self.ids[left], -scores))[:k]
+                    yield place, self.ids[left][first], scores[first]
+            reading = np.concatenate(going_on) if going_on else reading[:0]
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
@@ -89,10 +107,11 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
         if len(asked) and len(rows):
             width = max(map(len, [*asked["query"], *rows["vector"]]))
             lists = SortedLists(rows["vec_id"].to_numpy(), matrix(rows["vector"], width))
-            for query_id, query in zip(asked["query_id"], matrix(asked["query"], width)):
-                ids, scores = lists.top(query, query_id, k)
-                found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids, "score": scores.astype(np.int64)}))
-        return pd.concat(found) if found else pd.DataFrame({c: pd.Series(dtype="int64") for c in ("query_id", "vec_id", "score")})
+            query_ids = asked["query_id"].to_numpy()
+            for place, ids, scores in lists.top(matrix(asked["query"], width), query_ids, k):
+                found.append((np.full(len(ids), query_ids[place]), ids, scores.astype(np.int64)))
+        columns = map(np.concatenate, zip(*found)) if found else [np.zeros(0, np.int64)] * 3
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), columns)))
 
     keys = ["query_block", "rows_block"]
     best = asked.groupBy(*keys).cogroup(candidates.groupBy(*keys)).applyInPandas(
