@@ -33,6 +33,7 @@ CASES = [
     (PT.trade_table_load, PT.TRADE_TABLE_LOAD_SQL),
     (PT.trade_id_assign, PT.TRADE_ID_ASSIGN_SQL),
     (PT.trade_id_violations, PT.TRADE_ID_VIOLATIONS_SQL),
+    (PT.trade_table_repair, PT.TRADE_TABLE_REPAIR_SQL),
     (PT.position_key_violations, PT.POSITION_KEY_VIOLATIONS_SQL),
     (PT.stock_book_load, PT.STOCK_BOOK_LOAD_SQL),
     (PT.position_flag_check, PT.POSITION_FLAG_CHECK_SQL),

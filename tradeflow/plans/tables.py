@@ -8,6 +8,7 @@ from tradeflow.functions.jsonenc import json_value
 from tradeflow.operators import clearing as C
 from tradeflow.operators import lookup as L
 from tradeflow.operators import positions as P
+from tradeflow.operators import repair as R
 from tradeflow.operators import validation as V
 from tradeflow.plans.clearing import enriched, trades
 from tradeflow.schemas import STOCK_BOOK_COLUMNS, STOCK_BOOK_TOPIC, TRADE_COLUMNS, TRADE_TOPIC
@@ -86,6 +87,24 @@ def trade_id_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.trade_id_violations(trades(spark, tables_dir))
 
 
+def trade_table_repair(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Rewrite the trade table so that every trade is there once, under an id of its own.
+
+    The repaired table replaces the one below ``target`` (default: a new work folder)
+    as a whole.  Beside it, ``renumbered`` lists old and new ids and ``repair_report``
+    says how many repeated rows were dropped.  Returns the repaired table."""
+    target = target or new_run_folder(spark, "trade_table_repair")
+    stored = trades(spark, tables_dir)
+    replace_versioned(spark, R.repaired_trades(stored), f"{target}/trade_detail")
+    repaired = read_current_version(spark, f"{target}/trade_detail")
+    repaired.where(~F.col("id").eqNullSafe(F.col("old_id"))).select("old_id", "id").write.mode(
+        "overwrite").parquet(f"{target}/renumbered")
+    count = lambda rows: rows.select(F.count(F.lit(1))).scalar()
+    spark.range(1).select(count(stored).alias("stored_rows"), count(repaired).alias("trades")).withColumn(
+        "repeats_dropped", F.col("stored_rows") - F.col("trades")).write.mode("overwrite").parquet(f"{target}/repair_report")
+    return repaired
+
+
 def position_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stock book keys held by more than one row, after trimming pad spaces."""
     return V.position_key_violations(positions(spark, tables_dir))
@@ -269,6 +288,27 @@ WITH d AS (
 SELECT id, CAST(sum(n) AS BIGINT) AS "rows", count(*) AS distinct_rows
 FROM d GROUP BY id HAVING sum(n) > 1"""
 
+_TRADE_ORDER_SQL = """tradeTime NULLS LAST, securityId NULLS LAST, investorId NULLS LAST, tradeUnit NULLS LAST,
+  counterpartyInvestorId NULLS LAST, counterpartyTradeUnit NULLS LAST, tradePrice NULLS LAST,
+  tradeVolume NULLS LAST, tradeType NULLS LAST, tradedate NULLS LAST"""
+
+TRADE_TABLE_REPAIR_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT id AS old_id, rtrim(securityId, ' ') AS securityId, rtrim(investorId, ' ') AS investorId,
+         rtrim(tradeUnit, ' ') AS tradeUnit, rtrim(counterpartyInvestorId, ' ') AS counterpartyInvestorId,
+         rtrim(counterpartyTradeUnit, ' ') AS counterpartyTradeUnit, tradePrice, tradeVolume,
+         rtrim(tradeType, ' ') AS tradeType, tradeTime, tradedate
+  FROM trade_detail),
+r AS (
+  SELECT *, old_id IS NOT NULL
+         AND row_number() OVER (PARTITION BY old_id ORDER BY {_TRADE_ORDER_SQL}) = 1 AS keeps
+  FROM d)
+SELECT CASE WHEN keeps THEN old_id
+            ELSE (SELECT coalesce(max(id), 0) FROM trade_detail)
+                 + row_number() OVER (PARTITION BY keeps ORDER BY old_id NULLS LAST, {_TRADE_ORDER_SQL})
+       END AS id, *  EXCLUDE (keeps)
+FROM r"""
+
 _TRIMMED_BOOK_SQL = """
   SELECT rtrim(securityId, ' ') AS securityId, rtrim(investorId, ' ') AS investorId,
          rtrim(stockBookUnit, ' ') AS stockBookUnit, remainingBalance, remainingBalanceBefore,
