@@ -3,9 +3,10 @@
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from tradeflow.llm.collocations import collocations
+from tradeflow.llm.collocations import _count_keys, collocations
 from tradeflow.llm.work import WorkFolder
 
 LOWER = {c: c + 32 for c in range(65, 91)}
@@ -64,3 +65,13 @@ def test_given_documents(spark, odd_dir):
 
 def test_no_documents(spark):
     assert mined(spark, []) == []
+
+
+def test_tasks_hand_over_small_batches():
+    # A batch as large as a task's input would be held by the task and by its reader.
+    texts = pa.array([" ".join(f"w{i}" for i in range(at, at + 1000)) for at in range(0, 400_000, 1000)])
+    batch = pa.record_batch([pa.array(["en"] * len(texts)), texts], names=["lang", "text"])
+    counted = list(_count_keys(iter([batch, batch])))
+    assert max(b.num_rows for b in counted) <= 1 << 17
+    assert sum(b.num_rows for b in counted) == 400_000 + 400 * 999
+    assert {n for b in counted for n in b["n"].to_pylist()} == {2}

@@ -35,7 +35,10 @@ _IS_BREAK = np.zeros(256, bool)
 _IS_BREAK[np.frombuffer(_BREAKS, np.uint8)] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_CHUNK = 4 << 20
+# Bytes of text read at once.  Hashing them takes some forty times as much memory.
+_CHUNK = 2 << 20
+# Hashes counted at once, and rows that a task hands over at once.
+_KEYS, _ROWS = 4_000_000, 1 << 17
 _FIRST, _SECOND = np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F)
 
 
@@ -76,20 +79,28 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Words, list[str]
 
 def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of the words and pairs of neighbours, by hash."""
-    held, size = [], 0
-
-    def flush() -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
+    held, size = np.empty(_KEYS, np.uint64), 0
+
+    def counted() -> Iterator[pa.RecordBatch]:
+        keys = held[:size]
+        keys.sort()
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        counts = np.diff(first, append=size)
+        for i in range(0, len(first), _ROWS):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys[first[i:i + _ROWS]].view(np.int64)), pa.array(counts[i:i + _ROWS])], ["key", "n"])
 
     for words, _, _ in _read(batches):
-        held += [words.word_keys, words.pair_keys[words.joined]]
-        size += len(held[-2]) + len(held[-1])
-        if size > 4_000_000:
-            yield flush()
-            held, size = [], 0
-    if held:
-        yield flush()
+        for keys in (words.word_keys, words.pair_keys[words.joined]):
+            while len(keys):
+                taken = keys[:_KEYS - size]
+                held[size:size + len(taken)] = taken
+                size, keys = size + len(taken), keys[len(taken):]
+                if size == _KEYS:
+                    yield from counted()
+                    size = 0
+    if size:
+        yield from counted()
 
 
 def _frequent_keys(texts: DataFrame, least: int, work: WorkFolder) -> np.ndarray:
