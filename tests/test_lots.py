@@ -81,3 +81,11 @@ def test_a_busy_position_spreads_over_blocks(spark, block_lots):
     lots = K.position_lots(legs, opening)
     want = plain_match(as_lots(lots))
     assert len(want) > 600 and shown(map(tuple, K.match_lots(lots, block_lots).collect())) == shown(want)
+
+
+def test_positions_with_few_lots_are_shuffled_once(spark, tiny_dir, scratch):
+    PN.stock_book_lots(spark, tiny_dir, scratch)
+    matches = K.match_lots(spark.read.parquet(f"{scratch}/lots"))
+    assert matches.collect()
+    plan = matches._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("Exchange hashpartitioning(securityId") == 1

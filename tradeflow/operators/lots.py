@@ -2,9 +2,12 @@
 
 Lots of one side follow each other, so each covers a stretch of the position's total
 volume on that side: the n-th hundredth sold belongs to the n-th hundredth bought.  Two
-lots match where their stretches overlap.  Running totals are taken within a day and
-shifted by the days before, and stretches meet in blocks of volume, so that even a
-position with very many trades spreads over tasks.
+lots match where their stretches overlap.
+
+Most positions have few lots and are matched whole, after one shuffle.  In busy ones,
+running totals are taken within a day and shifted by the days before, and stretches
+meet in blocks of volume, so that even a position with very many trades spreads over
+tasks.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ from tradeflow.schemas import STOCK_BOOK_KEY
 
 # Lots of a position that meet in one block, on average.
 BLOCK_LOTS = 20_000
+# Groups in which positions are counted to find busy ones.
+GROUPS = 1 << 17
 LOT = ["time", "id", "price"]
 _VOLUME = "decimal(27,2)"
 
@@ -67,13 +72,30 @@ def _stretches(lots: DataFrame) -> DataFrame:
             .select(*side, *LOT, (end - F.col("volume")).cast(_VOLUME).alias("begin"), end.alias("end")))
 
 
-def match_lots(lots: DataFrame, block_lots: int = BLOCK_LOTS) -> DataFrame:
-    """Matches between lots bought and sold, and what is left of each lot:
-    ``matched, bought_time, bought_id, bought_price, sold_..., volume, gain``.
+def _shares(pieces: DataFrame, *within: str) -> DataFrame:
+    """Volume between neighbouring ends and the lots that cover it.  ``pieces`` reach
+    from ``floor`` up to their ``end``, in each position and ``within``."""
+    # Going down from the top, the last lot seen on a side is the one that covers the
+    # stretch below each end.
+    down = Window.partitionBy(*STOCK_BOOK_KEY, *within).orderBy(F.desc("end"))
+    lot = F.struct(*LOT)
+    covering = lambda side: F.last(F.when(F.col("side") == side, lot), ignorenulls=True).over(down)
+    below = F.coalesce(F.lead("end").over(down), F.col("floor"))
+    return pieces.select(*STOCK_BOOK_KEY, covering("bought").alias("bought"), covering("sold").alias("sold"),
+                         (F.col("end") - below).cast(_VOLUME).alias("volume")).where("volume > 0")
 
-    ``lots`` is what :func:`position_lots` gives.  ``gain`` is the volume times the
-    difference in price, exact, NULL where a price is missing.
-    """
+
+def _whole_shares(lots: DataFrame) -> DataFrame:
+    """Shares of positions that one task can hold: one shuffle serves all steps."""
+    so_far = (Window.partitionBy(*STOCK_BOOK_KEY, "side").orderBy(F.desc("opens"), *[F.asc_nulls_last(c) for c in LOT])
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ends = lots.repartition(*STOCK_BOOK_KEY).select(
+        *STOCK_BOOK_KEY, "side", *LOT, F.sum("volume").over(so_far).cast(_VOLUME).alias("end"), F.lit(0).cast(_VOLUME).alias("floor"))
+    return _shares(ends)
+
+
+def _block_shares(lots: DataFrame, block_lots: int) -> DataFrame:
+    """Shares of busy positions, which are cut into blocks of volume."""
     lots = _stretches(lots)
     # Blocks of a position are equally wide, and as many as its lots need.
     sizes = (lots.groupBy(*[F.col(c).alias(f"_{c}") for c in STOCK_BOOK_KEY])
@@ -84,16 +106,26 @@ def match_lots(lots: DataFrame, block_lots: int = BLOCK_LOTS) -> DataFrame:
     pieces = placed.withColumn("block", F.explode(blocks))
     floor = (F.col("block") * F.col("width")).cast(_VOLUME)
     pieces = pieces.withColumns({"floor": floor, "end": F.least(F.col("end"), (floor + F.col("width")).cast(_VOLUME))})
-    # Going down from the top of a block, the last lot seen on a side is the one that
-    # covers the stretch below each end.
-    down = Window.partitionBy(*STOCK_BOOK_KEY, "block").orderBy(F.desc("end"))
-    lot = F.struct(*LOT)
-    covering = lambda side: F.last(F.when(F.col("side") == side, lot), ignorenulls=True).over(down)
-    below = F.coalesce(F.lead("end").over(down), F.col("floor"))
-    shares = pieces.select(*STOCK_BOOK_KEY, covering("bought").alias("bought"), covering("sold").alias("sold"),
-                           (F.col("end") - below).alias("volume")).where("volume > 0")
+    # Lots that share volume on both sides of a block's edge are one match.
+    return (_shares(pieces, "block").groupBy(*STOCK_BOOK_KEY, "bought", "sold")
+            .agg(F.sum("volume").cast(_VOLUME).alias("volume")))
+
+
+def match_lots(lots: DataFrame, block_lots: int = BLOCK_LOTS) -> DataFrame:
+    """Matches between lots bought and sold, and what is left of each lot:
+    ``matched, bought_time, bought_id, bought_price, sold_..., volume, gain``.
+
+    ``lots`` is what :func:`position_lots` gives; it is read several times, so store it
+    if it is large.  ``gain`` is the volume times the difference in price, exact, NULL
+    where a price is missing.
+    """
+    # Positions are counted in groups, which are few.  A group with more than
+    # ``block_lots`` lots may hold a busy position; its others are matched alike.
+    lots = lots.withColumn("_group", F.pmod(F.xxhash64(*STOCK_BOOK_KEY), F.lit(GROUPS)))
+    busy = F.broadcast(lots.groupBy("_group").agg(F.count(F.lit(1)).alias("_lots")).where(F.col("_lots") > block_lots).select("_group"))
+    shares = (_whole_shares(lots.join(busy, "_group", "left_anti"))
+              .unionByName(_block_shares(lots.join(busy, "_group", "left_semi").drop("_group"), block_lots)))
     price = F.col("sold.price") - F.col("bought.price")
-    return (shares.groupBy(*STOCK_BOOK_KEY, "bought", "sold").agg(F.sum("volume").cast(_VOLUME).alias("volume"))
-            .select(*STOCK_BOOK_KEY, (F.col("bought").isNotNull() & F.col("sold").isNotNull()).alias("matched"),
-                    *[F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in ("bought", "sold") for c in LOT],
-                    "volume", (F.col("volume") * price).cast("decimal(38,4)").alias("gain")))
+    return shares.select(*STOCK_BOOK_KEY, (F.col("bought").isNotNull() & F.col("sold").isNotNull()).alias("matched"),
+                         *[F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in ("bought", "sold") for c in LOT],
+                         "volume", (F.col("volume") * price).cast("decimal(38,4)").alias("gain"))

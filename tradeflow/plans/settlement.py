@@ -23,12 +23,14 @@ def booking_unit_netting(spark: SparkSession, tables_dir: str) -> DataFrame:
     return N.net_circles(N.bilateral_debts(enriched(spark, tables_dir)))
 
 
-def stock_book_lots(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stock_book_lots(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:
     """What each position sold matched with what it bought, first in, first out, with
     the gain on each match and the lots still open."""
     legs = C.clearing_legs(enriched(spark, tables_dir), columns=[
         "securityId", "investorId", "bookUnit", "tradeTime", "id", "tradePrice", "tradeVolume"])
-    return K.match_lots(K.position_lots(legs, V.loadable_positions(positions(spark, tables_dir))))
+    run = run_folder or new_run_folder(spark, "stock_book_lots")
+    K.position_lots(legs, V.loadable_positions(positions(spark, tables_dir))).write.mode("overwrite").parquet(f"{run}/lots")
+    return K.match_lots(spark.read.parquet(f"{run}/lots"))
 
 
 def clearing_totals_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
