@@ -50,6 +50,25 @@ def test_one_circle_and_a_chain():
     assert without_circles([("A", "B", 1), ("B", "C", 2)]) == [1, 2] and without_circles([]) == []
 
 
+class Counted(int):
+    """An amount that counts how often something is taken off one."""
+    times = 0
+
+    def __sub__(self, other):
+        Counted.times += 1
+        return Counted(int(self) - int(other))
+
+
+def test_work_grows_with_the_debts():
+    rng = random.Random(7)
+    pairs = {tuple(sorted(rng.sample(range(1500), 2))) for _ in range(30000)}
+    debts = [(*rng.sample(pair, 2), Counted(rng.randrange(1, 10**6))) for pair in sorted(pairs)]
+    Counted.times = 0
+    left = without_circles(debts)
+    assert Counted.times < 5 * len(debts)
+    assert balances(debts, left) == balances(debts, [a for *_, a in debts]) and not has_circle(debts, left)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_given_trades(spark, scale):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], scale)

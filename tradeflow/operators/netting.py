@@ -7,6 +7,7 @@ comes off all of them, and no unit's balance changes.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from decimal import Context, Decimal
 
 import pyarrow as pa
@@ -39,6 +40,64 @@ def bilateral_debts(enriched: DataFrame) -> DataFrame:
 def without_circles(debts: list[tuple[str, str, int]]) -> list[int]:
     """What is left of each debt (payer, receiver, amount) once no circle remains.
 
+    Only what units owe in balance has to be paid.  It is sent along the debts by short
+    ways, and what no way needs ran in circles.  Ways that together form a circle are rare
+    and are cancelled one by one.
+    """
+    paid = _balances_paid(debts)
+    used = [i for i, amount in enumerate(paid) if amount]
+    for i, amount in zip(used, _cancelled([(*debts[i][:2], paid[i]) for i in used])):
+        paid[i] = amount
+    return paid
+
+
+def _balances_paid(debts: list[tuple[str, str, int]]) -> list[int]:
+    """The part of each debt that is needed to pay every unit's balance.
+
+    ``steps`` is how far a unit is at least from one that is still to receive money.  It
+    only grows, so a unit's debts are looked through once for every step.  What isn't sent
+    yet always leads on to such a unit, since the debts as a whole settle all balances.
+    """
+    payers, receivers, left = (list(column) for column in zip(*debts)) if debts else ([], [], [])
+    balance: dict[str, int] = defaultdict(int)
+    out: dict[str, list[int]] = defaultdict(list)
+    for i, payer in enumerate(payers):
+        balance[payer] += left[i]
+        balance[receivers[i]] -= left[i]
+        out[payer].append(i)
+    steps = dict.fromkeys(balance, 0)
+    closer: dict[str, list[int]] = {unit: [] for unit in balance}
+    for start in balance:
+        path, unit = [], start
+        while balance[start] > 0:
+            if balance[unit] < 0:
+                amount = min(balance[start], -balance[unit], min(left[i] for i in path))
+                for i in path:
+                    left[i] -= amount
+                balance[start] -= amount
+                balance[unit] += amount
+                path, unit = [], start
+                continue
+            ways, here = closer[unit], steps[unit]
+            while ways and not (left[ways[-1]] and steps[receivers[ways[-1]]] < here):
+                ways.pop()
+            if ways:
+                path.append(ways[-1])
+                unit = receivers[ways[-1]]
+                continue
+            out[unit] = still_open = [i for i in out[unit] if left[i]]
+            far = [steps[receivers[i]] for i in still_open]
+            nearest = min(far)
+            closer[unit] = [i for i, n in zip(still_open, far) if n == nearest]
+            steps[unit] = nearest + 1
+            if path:
+                unit = payers[path.pop()]
+    return [amount - rest for (_, _, amount), rest in zip(debts, left)]
+
+
+def _cancelled(debts: list[tuple[str, str, int]]) -> list[int]:
+    """What is left of each debt after cancelling circle by circle.
+
     A walk follows open debts.  Where it meets itself, the circle's least debt comes
     off all of it; where it can't go on, the unit is done, for no circle leads through
     it.  Each debt is followed once for every circle it is part of.
