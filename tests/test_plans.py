@@ -5,6 +5,7 @@ import re
 from tradeflow.operators.messages import parse_trade_messages
 from tradeflow.plans import clearing as PC
 from tradeflow.plans import messages as PM
+from tradeflow.plans import settlement as PN
 from tradeflow.plans import tables as PT
 from tradeflow.plans.streams import as_of_units
 from tradeflow.sources.tables import read_table
@@ -37,6 +38,18 @@ def test_totals_aggregate_partially_before_the_shuffle(spark, tiny_dir):
         assert "partial_" in p and "Exchange hashpartitioning" in p
 
 
+def test_totals_by_level_add_up_longs(spark, tiny_dir):
+    summed = re.findall(r"sum\(([^ ]*)\)", plan(PN.clearing_totals_by_level(spark, tiny_dir)))
+    assert summed and all(re.fullmatch(r"\w+#\d+L", s) for s in summed)
+
+
+def test_totals_by_level_shuffle_the_legs_once(spark, tiny_dir):
+    report = PN.clearing_totals_by_level(spark, tiny_dir)
+    report.collect()
+    final = plan(report).split("Initial Plan")[0]
+    assert "ReusedExchange" in final and len(read_schema(final, "trade_detail")) == 1
+
+
 def test_row_numbering_windows_are_bucketed(spark, tiny_dir):
     for df in (PT.trade_id_assign(spark, tiny_dir), PM.message_chunks(spark, tiny_dir)):
         p = plan(df)

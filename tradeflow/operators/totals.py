@@ -8,10 +8,11 @@ shuffle carries one row per key and task.  Sums of money are exact decimals.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame, functions as F
 
-from tradeflow.functions.money import clear_net
+from tradeflow.functions.money import clear_net, join_parts, whole_parts
 from tradeflow.operators.lookup import checked_map
 from tradeflow.schemas import UNIT_KEY_PREFIX
 
@@ -98,14 +99,27 @@ def totals_by_level(legs: DataFrame, columns: Sequence[str] = ("tradedate", "boo
     naming the columns that a row is for ('all' for none).
 
     A column outside a row's level is NULL, and so is a group whose value is NULL; the
-    level tells them apart.  Legs are added up at the finest level first, so the
-    eight-fold expansion starts from groups and not from legs.
+    level tells them apart.  Legs are added up at the finest level first, and the other
+    levels start from its groups.  There may be nearly as many of these as legs, so they
+    aren't grouped again for their own level, and amounts are added up as whole numbers
+    that become decimals again at the end.
     """
-    finest = legs.groupBy(*columns).agg(
-        F.count(F.lit(1)).alias("legs"), F.sum("tradeVolume").alias("net_volume"), F.sum(F.abs("tradeVolume")).alias("gross_volume"),
-        F.sum("clearNet").alias("net_clear_net"), F.sum(F.abs("clearNet")).alias("gross_clear_net"))
-    chosen = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in columns])
-    sums = {"legs": "long", "net_volume": "decimal(27,2)", "gross_volume": "decimal(27,2)",
+    sums = {"net_volume": "decimal(27,2)", "gross_volume": "decimal(27,2)",
             "net_clear_net": "decimal(38,4)", "gross_clear_net": "decimal(38,4)"}
-    return (finest.cube(*columns).agg(chosen.alias("level"), *[F.sum(c).cast(t).alias(c) for c, t in sums.items()])
-            .select(F.when(F.col("level") == "", "all").otherwise(F.col("level")).alias("level"), *columns, *sums))
+    parts, totals = {}, {}
+    for name, column in (("volume", "tradeVolume"), ("clear_net", "clearNet")):
+        money = legs.schema[column].dataType
+        signed = whole_parts(column, money.precision, money.scale)
+        for total, values in ((f"net_{name}", signed), (f"gross_{name}", [F.abs(p) for p in signed])):
+            own = {f"{total}_{i}": p for i, p in enumerate(values)}
+            parts |= own
+            totals[total] = join_parts(list(own), money.scale)
+    finest = (legs.select(*columns, *[p.alias(n) for n, p in parts.items()]).groupBy(*columns)
+              .agg(F.count(F.lit(1)).alias("legs"), *[F.sum(n).alias(n) for n in parts]))
+    subtotals = [list(some) for size in range(len(columns)) for some in combinations(columns, size)]
+    chosen = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in columns])
+    coarser = finest.groupingSets(subtotals, *columns).agg(
+        chosen.alias("level"), *[F.sum(n).alias(n) for n in ("legs", *parts)])
+    return (coarser.unionByName(finest.withColumn("level", F.lit(",".join(columns))))
+            .select(F.when(F.col("level") == "", "all").otherwise(F.col("level")).alias("level"), *columns, "legs",
+                    *[totals[total].cast(t).alias(total) for total, t in sums.items()]))
